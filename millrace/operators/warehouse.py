@@ -113,13 +113,3 @@ def available_in_tier(dim: DataFrame, tier: str = "budget") -> DataFrame:
     return (dim.filter((F.col("price_tier") == tier) & F.col("is_available"))
             .select("product_id", "product_name", "price", "stock_quantity", "category"))
 
-
-def equipment_staging(equipment: DataFrame, as_of: str) -> DataFrame:
-    """Installed equipment as of a date, with age in days and age category."""
-    a = F.lit(as_of).cast("date")
-    age = F.datediff(a, F.col("installation_date")).cast("int")
-    return (equipment
-            .filter(F.col("installation_date").isNotNull() & (F.col("installation_date") <= a))
-            .select("equipment_id", "equipment_type", "location", "installation_date",
-                    "manufacturer", "model", age.alias("age_days"),
-                    bands.age_category(age).alias("age_category")))
