@@ -44,18 +44,19 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(values)
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str,
+def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str],
                      sort_within: list | None = None, compression: str = "snappy") -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay.
 
     Rows are clustered by partition value before the write so that each task writes few
     files, and optionally sorted within each file (for min/max statistics on the sort keys).
     """
-    out = df.repartition(partition_col)
+    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+    out = df.repartition(*cols)
     if sort_within:
-        out = out.sortWithinPartitions(partition_col, *sort_within)
+        out = out.sortWithinPartitions(*cols, *sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", compression).partitionBy(partition_col).parquet(path))
+     .option("compression", compression).partitionBy(*cols).parquet(path))
 
 
 def write_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
