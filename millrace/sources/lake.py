@@ -130,8 +130,12 @@ def table_inventory(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
         meta = df.select(F.col("_metadata.file_path").alias("fp"),
                          F.col("_metadata.file_size").alias("fs"))
         per_file = meta.groupBy("fp").agg(F.count(F.lit(1)).alias("n"), F.first("fs").alias("fs"))
-        folder = F.regexp_extract("fp", r"^(.*)/[^/]+$", 1)
-        is_part = F.regexp_extract(folder, r"/([^/=]+=[^/]*)$", 1) != ""
+        folder = F.regexp_replace(F.regexp_extract("fp", r"^(.*)/[^/]+$", 1), "^file:", "")
+        root = path.rstrip("/")
+        if root.startswith("file:"):
+            root = root[len("file:"):]
+        # Folders below the table's own folder are its partitions.
+        is_part = folder.startswith(root + "/")
         parts.append(per_file.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
