@@ -103,19 +103,19 @@ def materialize(store: OnlineStore, features: DataFrame, now: str, ttl: int,
     return store.read()
 
 
-def _published(spark: SparkSession, data_dir: str, root: str | None) -> OnlineStore:
+def published_store(spark: SparkSession, data_dir: str, root: str | None) -> OnlineStore:
     store = OnlineStore(spark, root or f"{scratch_path(spark, 'online')}/store")
     materialize(store, EP.snapshot_at(spark, data_dir), PUBLISH_TIME, TTL)
     return store
 
 
 def online_feature_materialize(spark, data_dir, root: str | None = None):
-    return _published(spark, data_dir, root).read()
+    return published_store(spark, data_dir, root).read()
 
 
 def online_lookup(spark, data_dir, ids: list[str] | None = None, now: str = READ_TIME,
                   root: str | None = None):
-    store = _published(spark, data_dir, root)
+    store = published_store(spark, data_dir, root)
     if ids is None:
         id_frame = (read_table(spark, data_dir, "equipment").select("equipment_id")
                     .unionByName(spark.createDataFrame([("EQ-NOPE",)], "equipment_id string")))
@@ -125,16 +125,16 @@ def online_lookup(spark, data_dir, ids: list[str] | None = None, now: str = READ
 
 
 def online_entities(spark, data_dir, now: str = READ_TIME, root: str | None = None):
-    return S.entities(_published(spark, data_dir, root).read(), ts_utc(now))
+    return S.entities(published_store(spark, data_dir, root).read(), ts_utc(now))
 
 
 def online_stats(spark, data_dir, now: str = READ_TIME, root: str | None = None):
-    return S.stats(_published(spark, data_dir, root).read(), ts_utc(now))
+    return S.stats(published_store(spark, data_dir, root).read(), ts_utc(now))
 
 
 def online_purge(spark, data_dir, prefix: str = S.KEY_PREFIX, root: str | None = None):
     """Add one foreign entry, then delete every key under ``prefix`` as a new version."""
-    store = _published(spark, data_dir, root)
+    store = published_store(spark, data_dir, root)
     other = spark.createDataFrame([("other:1", "{}")], "key string, value string").select(
         "key", "value", ts_utc("2026-10-02 00:00:00").alias("expires_at"))
     store.write(S.merge(store.read(), other))
@@ -172,10 +172,10 @@ def online_store_replay(spark, data_dir, root: str | None = None):
 
 # ---------------------------------------------------------------- reference SQL
 
-_STORE_DATES_SQL = ("SELECT CAST(x AS DATE) AS a FROM (VALUES ('2026-08-02'), ('2026-09-01'), "
+STORE_DATES_SQL = ("SELECT CAST(x AS DATE) AS a FROM (VALUES ('2026-08-02'), ('2026-09-01'), "
                     "('2026-10-01')) v(x)")
 
-FEATURES_AS_OF_SQL = EP.features_sql(_STORE_DATES_SQL, """
+FEATURES_AS_OF_SQL = EP.features_sql(STORE_DATES_SQL, """
 SELECT equipment_id, feature_date, equipment_type, age_category, equipment_age_days,
        days_since_maintenance, maintenance_count_30d, failure_count_90d, avg_downtime_hours_90d,
        total_repair_cost_90d, avg_severity_score_90d, equipment_type_risk_score, risk_tier
@@ -183,14 +183,14 @@ FROM feats WHERE feature_date <= DATE '2026-09-20'
 QUALIFY row_number() OVER (PARTITION BY equipment_id ORDER BY feature_date DESC) = 1""")
 
 FEATURE_DATES_SQL = EP.features_sql(
-    _STORE_DATES_SQL, "SELECT DISTINCT feature_date FROM feats ORDER BY feature_date")
+    STORE_DATES_SQL, "SELECT DISTINCT feature_date FROM feats ORDER BY feature_date")
 
-FEATURE_STORE_STATS_SQL = EP.features_sql(_STORE_DATES_SQL, """
+FEATURE_STORE_STATS_SQL = EP.features_sql(STORE_DATES_SQL, """
 SELECT count(*) AS total_rows, count(DISTINCT equipment_id) AS unique_equipment,
        count(DISTINCT feature_date) AS unique_dates, min(feature_date) AS earliest_date,
        max(feature_date) AS latest_date FROM feats""")
 
-FEATURE_FRESHNESS_CHECK_SQL = EP.features_sql(_STORE_DATES_SQL, """
+FEATURE_FRESHNESS_CHECK_SQL = EP.features_sql(STORE_DATES_SQL, """
 SELECT equipment_id, feature_date FROM feats WHERE feature_date <> DATE '2026-10-01'""")
 
 ONLINE_ENTITIES_SQL = EP.features_sql(

@@ -21,7 +21,7 @@ from millrace.operators import feature_store as S
 from millrace.operators import ml as M
 from millrace.plans import equipment as EP
 from millrace.plans import features as FP
-from millrace.session import scratch_path
+from millrace.session import scratch_path, shared_path
 from millrace.sources import lake
 from millrace.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def latest_features(spark: SparkSession, data_dir: str, store: str | None = None
 
 
 def dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, M.Vocabulary]:
-    latest = latest_features(spark, data_dir).persist()
+    latest = latest_features(spark, data_dir)
     labels = E.failure_labels(latest, read_table(spark, data_dir, "failure_history"))
     vocab = M.Vocabulary.learn(latest)
     return M.training_matrix(latest, labels, vocab), vocab
@@ -122,21 +122,31 @@ def train_run(spark: SparkSession, data_dir: str, registry: RunRegistry) -> tupl
     run = registry.next_run()
     registry.save(run, model, vocab, metrics, M.confusion_matrix(scored),
                   importances_frame(spark, model, vocab))
+    scored.unpersist()
+    split.unpersist()
     reloaded, _ = registry.load(run)
     return run, M.score(reloaded, test, ["equipment_id", "label"])
 
 
-def _registry(spark: SparkSession, root: str | None) -> RunRegistry:
-    return RunRegistry(spark, root or f"{scratch_path(spark, 'models')}/runs")
+def _registry(spark: SparkSession, data_dir: str, root: str | None) -> RunRegistry:
+    """The run registry of models trained on ``data_dir`` (shared within the session)."""
+    return RunRegistry(spark, root or f"{shared_path(spark, 'models', data_dir)}/runs")
+
+
+def newest_or_train(spark: SparkSession, data_dir: str, registry: RunRegistry) -> int:
+    """The newest saved run, training one first when the registry has none."""
+    runs = registry.runs()
+    return runs[-1] if runs else train_run(spark, data_dir, registry)[0]
 
 
 def failure_model_train(spark, data_dir, registry_root: str | None = None):
-    return train_run(spark, data_dir, _registry(spark, registry_root))[1]
+    return train_run(spark, data_dir, _registry(spark, data_dir, registry_root))[1]
 
 
 def feature_importance(spark, data_dir, n: int = 10, registry_root: str | None = None):
-    registry = _registry(spark, registry_root)
-    run, _ = train_run(spark, data_dir, registry)
+    """The top ``n`` input features of the newest trained model."""
+    registry = _registry(spark, data_dir, registry_root)
+    run = newest_or_train(spark, data_dir, registry)
     imp = spark.read.parquet(f"{registry.path(run)}/feature_importance")
     return imp.orderBy(F.desc("importance"), F.asc("feature")).limit(n)
 
@@ -160,9 +170,9 @@ def score_online(spark: SparkSession, store: DataFrame, now: str,
 
 def failure_risk_scoring(spark, data_dir, registry_root: str | None = None,
                          store_root: str | None = None):
-    registry = _registry(spark, registry_root)
-    train_run(spark, data_dir, registry)
-    store = FP._published(spark, data_dir, store_root).read()
+    registry = _registry(spark, data_dir, registry_root)
+    newest_or_train(spark, data_dir, registry)
+    store = FP.published_store(spark, data_dir, store_root).read()
     return score_online(spark, store, FP.READ_TIME, registry)
 
 
@@ -198,3 +208,87 @@ def classification_report(spark, data_dir):
 
 def roc_auc(spark, data_dir):
     return M.auc_frame(spark, M.roc_auc(heuristic_scored(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Latest stored snapshot per equipment with its label and the heuristic score, and the
+# confusion cells of predicting failure when that score exceeds 0.5.
+_SCORED_CTES = """
+, latest AS (
+  SELECT * FROM feats QUALIFY row_number() OVER (PARTITION BY equipment_id
+                                                 ORDER BY feature_date DESC) = 1
+), scored AS (
+  SELECT equipment_id, failure_count_90d,
+         CASE WHEN equipment_id IN (SELECT equipment_id FROM failure_history
+                                    WHERE equipment_id IS NOT NULL) THEN 1 ELSE 0 END AS label,
+         least(0.3 * failure_count_90d, 1.0)::DOUBLE AS p
+  FROM latest
+), cells AS (
+  SELECT count_if(label = 0 AND p <= 0.5) AS tn, count_if(label = 0 AND p > 0.5) AS fp,
+         count_if(label = 1 AND p <= 0.5) AS fn, count_if(label = 1 AND p > 0.5) AS tp
+  FROM scored
+), rates AS (
+  SELECT *,
+    CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1,
+    CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r1,
+    CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0,
+    CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0
+  FROM cells
+), f AS (
+  SELECT *,
+    CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1_1,
+    CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f1_0,
+    tn + fp AS s0, tp + fn AS s1
+  FROM rates
+)
+"""
+
+
+def _scored_sql(select: str) -> str:
+    return FP.EP.features_sql(FP.STORE_DATES_SQL, _SCORED_CTES + select)
+
+
+CONFUSION_MATRIX_SQL = _scored_sql("SELECT tn, fp, fn, tp FROM cells")
+
+CLASSIFICATION_METRICS_SQL = _scored_sql("""
+SELECT CASE WHEN tn + fp + fn + tp = 0 THEN 0.0 ELSE (tp + tn) / (tn + fp + fn + tp) END
+         AS accuracy,
+       p1 AS precision, r1 AS recall, f1_1 AS f1
+FROM f""")
+
+CLASSIFICATION_REPORT_SQL = _scored_sql("""
+SELECT * FROM (
+  SELECT '0' AS class_name, p0 AS precision, r0 AS recall, f1_0 AS f1, s0 AS support FROM f
+  UNION ALL SELECT '1', p1, r1, f1_1, s1 FROM f
+  UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, s0 + s1 FROM f
+  UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1 * s1) / (s0 + s1),
+                   (f1_0 * s0 + f1_1 * s1) / (s0 + s1), s0 + s1 FROM f
+) WHERE (SELECT s0 > 0 AND s1 > 0 FROM f)""")
+
+ROC_AUC_SQL = _scored_sql("""
+, by_p AS (SELECT p, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM scored GROUP BY p)
+SELECT CASE WHEN (SELECT sum(pos) FROM by_p) = 0 OR (SELECT sum(neg) FROM by_p) = 0 THEN 0.5
+       ELSE sum(a.pos * (coalesce((SELECT sum(b.neg) FROM by_p b WHERE b.p < a.p), 0) + 0.5 * a.neg))
+            / ((SELECT sum(pos) FROM by_p) * (SELECT sum(neg) FROM by_p)) END::DOUBLE AS auc
+FROM by_p a""")
+
+CLASS_BALANCE_SQL = _scored_sql("""
+, n AS (SELECT count_if(label = 0) AS n0, count_if(label = 1) AS n1 FROM scored)
+SELECT 0 AS label, n0 AS count, CASE WHEN n0 + n1 = 0 THEN 0.0 ELSE n0 / (n0 + n1) END AS share,
+       n0 / greatest(n1, 1) AS pos_weight FROM n
+UNION ALL
+SELECT 1, n1, CASE WHEN n0 + n1 = 0 THEN 0.0 ELSE n1 / (n0 + n1) END, n0 / greatest(n1, 1) FROM n""")
+
+HEURISTIC_RISK_ADVICE_SQL = FP.EP.features_sql(FP.EP.SNAPSHOT_DATES_SQL, """
+, h AS (SELECT *, least(0.3 * failure_count_90d, 1.0) AS p FROM feats)
+SELECT equipment_id, round(p, 3)::DOUBLE AS failure_probability, risk_tier,
+       CASE WHEN p >= 0.7 THEN 'URGENT: Schedule immediate maintenance inspection'
+            WHEN p >= 0.4 THEN 'Schedule maintenance within 1 week'
+            WHEN p >= 0.2 THEN 'Monitor closely, schedule routine maintenance'
+            ELSE 'Continue normal operations, routine monitoring' END AS recommendation,
+       {'equipment_age_days': equipment_age_days, 'failure_count_90d': failure_count_90d,
+        'days_since_maintenance': days_since_maintenance, 'equipment_type': equipment_type,
+        'risk_tier': risk_tier} AS features_used,
+       'heuristic' AS score_source
+FROM h""")

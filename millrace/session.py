@@ -59,3 +59,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "millrace", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def shared_path(spark: SparkSession, name: str, key: str) -> str:
+    """A stable folder under the checkpoint root for ``name`` and ``key`` (such as an input).
+
+    Jobs of one session that work on the same input share it, for example a model registry
+    that a training job fills and a scoring job reads.
+    """
+    import hashlib
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    return os.path.join(root, "millrace", f"{name}-{digest}")
