@@ -73,4 +73,4 @@ def as_decimal(v: Column, name: str, spec: str = "decimal(38,10)") -> Column:
 
 def issues_array(*items: Column) -> Column:
     """Ordered issue list from optional entries (null entries are dropped)."""
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    return F.array_compact(F.array(*items))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from millrace.functions import json_fields as J
 from millrace.functions import stream_rules as R
 from millrace.functions.numeric import pct_half_up
-from millrace.session import use_utc
+from millrace.session import spread, use_utc
 from millrace.sources import lake
 from millrace.sources.tables import SCHEMAS
 
@@ -49,12 +49,14 @@ def check_batch(batch: DataFrame, memory: DataFrame | None = None,
     lacking either string get their own key, so they never collide (and never form a hot key).
     """
     v = J.parse(F.col("value"))
-    p = batch.select("*", v.alias("_v"))
-    pair = R.dedup_key(F.col("_v"))
+    p = spread(batch).select("*", v.alias("_v"))
+    p = p.select("*", *R.field_columns(F.col("_v"), F.col("value")))
+    paired, sensor, stamp = R.dedup_pair()
     own = F.concat_ws(":", F.lit("#"), F.col("msg_partition"), F.col("msg_offset"))
-    p = p.select("*", pair.isNotNull().alias("_paired"),
-                 F.coalesce(pair.s, own).alias("pair_sensor"),
-                 F.coalesce(pair.t, F.lit("")).alias("pair_time"))
+    p = p.select("*", paired.alias("_paired"),
+                 F.when(paired, sensor).otherwise(own).alias("pair_sensor"),
+                 F.when(paired, stamp).otherwise(F.lit("")).alias("pair_time"),
+                 R.event_time().alias("event_time"), R.missing_issues().alias("missing"))
     w = Window.partitionBy("pair_sensor", "pair_time").orderBy(*arrival_order())
     p = p.select("*", F.lag("ingest_ts").over(w).alias("_prev_here"))
     if memory is not None:
@@ -66,11 +68,11 @@ def check_batch(batch: DataFrame, memory: DataFrame | None = None,
     prev = F.coalesce(F.col("_prev_here"), F.col("_prev_before"))
     dup = F.col("_paired") & prev.isNotNull() & (
         F.col("ingest_ts") <= prev + F.expr(f"INTERVAL {int(horizon_hours)} HOURS"))
-    issues, ts, _ = R.message_issues(F.col("_v"), F.col("value"), F.col("ingest_ts"))
-    return p.select(
-        "key", "value", "msg_partition", "msg_offset", "ingest_ts", "pair_sensor", "pair_time",
-        "_paired", "_v", dup.alias("is_duplicate"),
-        F.when(~dup, issues).alias("issues"), ts.alias("event_time"))
+    fields = [c for c in p.columns if c[:2] in ("k_", "t_", "n_")] + ["is_obj", "missing"]
+    p = p.select("key", "value", "msg_partition", "msg_offset", "ingest_ts", "pair_sensor",
+                 "pair_time", "_paired", "event_time", *fields, dup.alias("is_duplicate"))
+    return p.select("*", F.when(~F.col("is_duplicate"), R.message_issues(F.col("ingest_ts")))
+                    .alias("issues"))
 
 
 def validated(checked: DataFrame) -> DataFrame:
@@ -81,13 +83,12 @@ def validated(checked: DataFrame) -> DataFrame:
 
 def accepted_readings(checked: DataFrame) -> DataFrame:
     ok = checked.filter(~F.col("is_duplicate") & (F.size("issues") == 0))
-    return ok.select(*R.reading_columns(F.col("_v"), F.col("value"), F.col("event_time")))
+    return ok.select(*R.reading_columns())
 
 
 def rejects(checked: DataFrame) -> DataFrame:
     bad = checked.filter(~F.col("is_duplicate") & (F.size("issues") > 0))
-    sid = F.when(J.kind(F.col("_v"), "sensor_id") == "string",
-                 F.try_variant_get(F.col("_v"), "$.sensor_id", "string"))
+    sid = F.when(R.k("sensor_id") == "string", R.t("sensor_id"))
     return bad.select(
         "msg_partition", "msg_offset",
         F.coalesce(F.col("event_time"), F.col("ingest_ts")).alias("time"),
