@@ -318,3 +318,42 @@ def rejection_reason_share(quarantine: DataFrame, now: str = "2026-10-01 00:00:0
     return (counts.select("issues", "count", pct_half_up(F.col("count"), total, 2)
                           .alias("percentage"))
             .orderBy(F.desc("count"), F.asc("issues")))
+
+
+# ---------------------------------------------------------------- trends and health
+
+
+def sensor_daily_rollup(fct: DataFrame) -> DataFrame:
+    """Per sensor and UTC day: readings, measure means (2 dp) and extremes, anomalies."""
+    return (fct.groupBy("sensor_id", "reading_date")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 avg_half_up("temperature", 2).alias("avg_temp"),
+                 F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"),
+                 avg_half_up("humidity", 2).alias("avg_humidity"),
+                 avg_half_up("pressure", 2).alias("avg_pressure"),
+                 _count_if(F.col("is_anomaly")).alias("anomaly_count"),
+                 _count_if(F.col("is_valid_reading")).alias("valid_readings"))
+            .orderBy("sensor_id", "reading_date"))
+
+
+def equipment_sensor_health(fct: DataFrame, sensors: DataFrame, since: Column) -> DataFrame:
+    """Per equipment: its listed sensors, and their readings, valid share and anomalies since ``since``.
+
+    Readings are aggregated per sensor before the join, so a sensor holding a large share of
+    the readings becomes one row on the probe side instead of a hot join key.
+    """
+    per_sensor = (fct.filter(F.col("reading_timestamp") >= since).groupBy("sensor_id")
+                  .agg(F.count(F.lit(1)).alias("readings"),
+                       _count_if(F.col("is_valid_reading")).alias("valid"),
+                       _count_if(F.col("is_anomaly")).alias("anomalies")))
+    listed = sensors.filter(F.col("equipment_id").isNotNull()).select("sensor_id", "equipment_id")
+    j = listed.join(per_sensor, "sensor_id", "left")
+    agg = j.groupBy("equipment_id").agg(
+        F.count(F.lit(1)).alias("sensors"),
+        F.count_if(F.col("readings") > 0).cast("bigint").alias("reporting_sensors"),
+        F.coalesce(F.sum("readings"), F.lit(0)).cast("bigint").alias("readings"),
+        F.coalesce(F.sum("valid"), F.lit(0)).cast("bigint").alias("valid_readings"),
+        F.coalesce(F.sum("anomalies"), F.lit(0)).cast("bigint").alias("anomaly_count"))
+    return (agg.select("*", pct_half_up(F.col("valid_readings"), F.col("readings"), 2, None)
+                       .alias("valid_pct"))
+            .orderBy("equipment_id"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.numeric import ts_utc
 from millrace.operators import dashboard as dash
 from millrace.operators import warehouse as wh
 from millrace.session import scratch_path
@@ -128,6 +129,15 @@ def distinct_sensors(spark, data_dir):
     return dash.distinct_sensors(_fact(spark, data_dir))
 
 
+def sensor_daily_rollup(spark, data_dir):
+    return dash.sensor_daily_rollup(_fact(spark, data_dir))
+
+
+def equipment_sensor_health(spark, data_dir, since: str = "2026-09-30 00:00:00"):
+    return dash.equipment_sensor_health(_fact(spark, data_dir),
+                                        read_table(spark, data_dir, "sensors"), ts_utc(since))
+
+
 # ---------------------------------------------------------------- raw reading history
 
 
@@ -456,3 +466,29 @@ WITH recent AS (
 SELECT issues, count, {_pct('count', '(SELECT count(*) FROM recent)', 2)} AS percentage
 FROM g ORDER BY count DESC, issues
 """
+
+SENSOR_DAILY_ROLLUP_SQL = FACT_SQL + f"""
+SELECT sensor_id, reading_date, count(*) AS readings, {_mean('temperature', 2)} AS avg_temp,
+       min(temperature) AS min_temp, max(temperature) AS max_temp,
+       {_mean('humidity', 2)} AS avg_humidity, {_mean('pressure', 2)} AS avg_pressure,
+       count_if(is_anomaly) AS anomaly_count, count_if(is_valid_reading) AS valid_readings
+FROM fv GROUP BY sensor_id, reading_date ORDER BY sensor_id, reading_date
+"""
+
+EQUIPMENT_SENSOR_HEALTH_SQL = FACT_SQL + """
+, per_sensor AS (
+  SELECT sensor_id, count(*) AS readings, count_if(is_valid_reading) AS valid,
+         count_if(is_anomaly) AS anomalies
+  FROM fv WHERE reading_timestamp >= TIMESTAMPTZ '2026-09-30 00:00:00+00' GROUP BY sensor_id
+), agg AS (
+  SELECT s.equipment_id, count(*) AS sensors, count_if(p.readings > 0) AS reporting_sensors,
+         coalesce(sum(p.readings), 0)::BIGINT AS readings,
+         coalesce(sum(p.valid), 0)::BIGINT AS valid_readings,
+         coalesce(sum(p.anomalies), 0)::BIGINT AS anomaly_count
+  FROM sensors s LEFT JOIN per_sensor p ON s.sensor_id = p.sensor_id
+  WHERE s.equipment_id IS NOT NULL GROUP BY s.equipment_id
+)
+SELECT *, CASE WHEN readings = 0 THEN NULL
+          ELSE round((100.0 * valid_readings / readings)::DECIMAL(38,10), 2)::DOUBLE END AS valid_pct
+FROM agg ORDER BY equipment_id
+"""

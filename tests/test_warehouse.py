@@ -40,6 +40,8 @@ CASES = [
     (W.rejection_reason_share, W.REJECTION_REASON_SHARE_SQL, True),
     (W.sensor_fact_build, W.SENSOR_FACT_BUILD_SQL, False),
     (W.product_dimension_build, W.PRODUCT_DIMENSION_BUILD_SQL, False),
+    (W.sensor_daily_rollup, W.SENSOR_DAILY_ROLLUP_SQL, True),
+    (W.equipment_sensor_health, W.EQUIPMENT_SENSOR_HEALTH_SQL, True),
 ]
 
 
