@@ -113,3 +113,23 @@ def available_in_tier(dim: DataFrame, tier: str = "budget") -> DataFrame:
     return (dim.filter((F.col("price_tier") == tier) & F.col("is_available"))
             .select("product_id", "product_name", "price", "stock_quantity", "category"))
 
+
+
+def top_distinct(df: DataFrame, n: int, order: list) -> DataFrame:
+    """The first ``n`` distinct rows of ``df`` in ``order``, without de-duplicating all of it.
+
+    Takes the first ``m`` rows (a per-task top-k, no full shuffle), removes repeats among
+    them, and doubles ``m`` until ``n`` distinct rows remain or the input is exhausted. The
+    first ``m`` rows hold every distinct row ranked above the ``m``-th, so the answer is exact.
+    """
+    m = max(n, 1) * 2
+    total = None
+    while True:
+        head = df.orderBy(*order).limit(m)
+        distinct = head.dropDuplicates()
+        if distinct.count() >= n:
+            return distinct.orderBy(*order).limit(n)
+        total = df.count() if total is None else total
+        if m >= total:
+            return distinct.orderBy(*order).limit(n)
+        m *= 2

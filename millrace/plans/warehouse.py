@@ -118,7 +118,10 @@ def hourly_sensor_pattern(spark, data_dir):
 
 
 def latest_readings(spark, data_dir, n: int = 10):
-    return dash.latest_readings(_fact(spark, data_dir), n)
+    """The newest readings; only the newest rows are de-duplicated, never the whole history."""
+    readings = read_table(spark, data_dir, "sensor_readings").select(*wh.READING_COLUMNS)
+    newest = wh.top_distinct(readings, n, [F.desc("time"), F.asc("sensor_id")])
+    return dash.latest_readings(wh.sensor_fact(newest, RUN_TIME, RUN_ID), n)
 
 
 def sensor_time_series(spark, data_dir, sensor: str | None = None):
@@ -126,7 +129,8 @@ def sensor_time_series(spark, data_dir, sensor: str | None = None):
 
 
 def distinct_sensors(spark, data_dir):
-    return dash.distinct_sensors(_fact(spark, data_dir))
+    """Sensor ids of the fact; repeats do not change the set, so no row de-duplication runs."""
+    return dash.distinct_sensors(read_table(spark, data_dir, "sensor_readings"))
 
 
 def sensor_daily_rollup(spark, data_dir):
