@@ -204,3 +204,16 @@ def load_masters(spark: SparkSession, tables: dict[str, tuple[DataFrame, str, st
         report.append((name, inserted, total - inserted - rejected_n, rejected_n))
     return spark.createDataFrame(
         report, "table_name string, inserted bigint, skipped bigint, rejected bigint")
+
+
+class SuiteFailed(RuntimeError):
+    """Raised when a suite run at error severity has failing checks."""
+
+
+def require_passing(report: DataFrame) -> DataFrame:
+    """Fail the run when any check of ``report`` failed (every check is at error severity)."""
+    failed = [r.check_name for r in report.filter(F.col("status") == "fail")
+              .select("check_name").collect()]
+    if failed:
+        raise SuiteFailed("failing checks: " + ", ".join(sorted(failed)))
+    return report

@@ -153,3 +153,20 @@ def jdbc_extract(spark: SparkSession, url: str, table: str, split_col: str,
     """Read a relational table in ``partitions`` parallel range scans over ``split_col``."""
     return spark.read.jdbc(url, table, column=split_col, lowerBound=lower, upperBound=upper,
                            numPartitions=partitions, properties=properties or {})
+
+
+def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> DataFrame:
+    """Publish a model as a session view (``kind='view'``) or a fully rebuilt table.
+
+    A view is re-planned on every read (staging models); a table is written to ``path`` and
+    read back (marts), so readers never see a half-written table of the same run.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind != "table" or not path:
+        raise ValueError("a table needs kind='table' and a path")
+    write_table(df, path)
+    out = df.sparkSession.read.parquet(path)
+    out.createOrReplaceTempView(name)
+    return out
