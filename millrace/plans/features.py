@@ -16,7 +16,7 @@ from millrace.operators import checks as C
 from millrace.operators import equipment as E
 from millrace.operators import feature_store as S
 from millrace.plans import equipment as EP
-from millrace.session import checkpoint_root, scratch_path
+from millrace.session import checkpoint_root, scratch_path, shared_path
 from millrace.sources import lake
 from millrace.sources.tables import read_table
 
@@ -32,13 +32,22 @@ REPLAY_LAST = "2026-10-01"
 
 def build_offline_store(spark: SparkSession, data_dir: str, path: str,
                         dates: list[str] = STORE_DATES) -> DataFrame:
-    """Write the snapshots of ``dates`` (one plan for all dates) and open the store."""
-    EP.write_snapshots(EP.features_for(spark, data_dir, E.as_of_list(spark, dates)), path)
-    return EP.read_store(spark, path)
+    """Write the snapshots of ``dates`` the store lacks (one plan for all) and open the store."""
+    done = set(lake.partition_values(spark, path, "feature_date"))
+    todo = [d for d in dates if d not in done]
+    if todo:
+        EP.write_snapshots(EP.features_for(spark, data_dir, E.as_of_list(spark, todo)), path)
+    return EP.read_store(spark, path).filter(
+        F.col("feature_date").isin(*[F.lit(d).cast("date") for d in dates]))
+
+
+def store_path(spark: SparkSession, data_dir: str) -> str:
+    """The offline store of ``data_dir``, shared by the queries of one session."""
+    return f"{shared_path(spark, 'features', data_dir)}/offline"
 
 
 def _store(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
-    return build_offline_store(spark, data_dir, path or f"{scratch_path(spark, 'features')}/offline")
+    return build_offline_store(spark, data_dir, path or store_path(spark, data_dir))
 
 
 def features_as_of(spark, data_dir, as_of: str = QUERY_DATE, ids: list[str] | None = None,
@@ -104,8 +113,13 @@ def materialize(store: OnlineStore, features: DataFrame, now: str, ttl: int,
 
 
 def published_store(spark: SparkSession, data_dir: str, root: str | None) -> OnlineStore:
-    store = OnlineStore(spark, root or f"{scratch_path(spark, 'online')}/store")
-    materialize(store, EP.snapshot_at(spark, data_dir), PUBLISH_TIME, TTL)
+    """The online store after the default publication of ``data_dir``'s features.
+
+    Without ``root`` the store is shared by the queries of one session and published once.
+    """
+    store = OnlineStore(spark, root or f"{shared_path(spark, 'online', data_dir)}/store")
+    if root is not None or not store.versions():
+        materialize(store, EP.snapshot_at(spark, data_dir), PUBLISH_TIME, TTL)
     return store
 
 
@@ -134,7 +148,7 @@ def online_stats(spark, data_dir, now: str = READ_TIME, root: str | None = None)
 
 def online_purge(spark, data_dir, prefix: str = S.KEY_PREFIX, root: str | None = None):
     """Add one foreign entry, then delete every key under ``prefix`` as a new version."""
-    store = published_store(spark, data_dir, root)
+    store = published_store(spark, data_dir, root or f"{scratch_path(spark, 'online')}/store")
     other = spark.createDataFrame([("other:1", "{}")], "key string, value string").select(
         "key", "value", ts_utc("2026-10-02 00:00:00").alias("expires_at"))
     store.write(S.merge(store.read(), other))

@@ -21,7 +21,7 @@ from millrace.operators import feature_store as S
 from millrace.operators import ml as M
 from millrace.plans import equipment as EP
 from millrace.plans import features as FP
-from millrace.session import scratch_path, shared_path
+from millrace.session import shared_path
 from millrace.sources import lake
 from millrace.sources.tables import read_table
 
@@ -32,7 +32,7 @@ SCORE_INPUTS = ["equipment_id"] + M.NUMERIC_INPUTS + M.CATEGORICAL_INPUTS + [
 
 def latest_features(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The newest stored snapshot of every equipment in the offline store."""
-    s = FP.build_offline_store(spark, data_dir, store or f"{scratch_path(spark, 'features')}/offline")
+    s = FP.build_offline_store(spark, data_dir, store or FP.store_path(spark, data_dir))
     return S.features_as_of(s, LATEST, names=SCORE_INPUTS[1:])
 
 
