@@ -80,10 +80,22 @@ def test_landing_replaces_its_batch_and_rejects_empty_feeds(spark, small_dir, tm
     empty = feed.limit(0)
     with pytest.raises(ValueError):
         PP.land_batch(spark, empty, PP.ProductZones(root), "b-empty", PP.RUN_TIME)
+    with pytest.raises(ValueError):
+        PP.land_batch(spark, feed, PP.zones_over(small_dir, root), PP.RUN_BATCH, PP.RUN_TIME)
+
+
+def test_copied_zones_run_like_zones_in_place(spark, small_dir, tmp_path):
+    copied = PP.import_zones(spark, small_dir, str(tmp_path / "copy"))
+    in_place = PP.zones_over(small_dir, str(tmp_path / "place"))
+    a = PP.run_batch(spark, copied, PP.RUN_BATCH, PP.RUN_TIME).first()
+    b = PP.run_batch(spark, in_place, PP.RUN_BATCH, PP.RUN_TIME).first()
+    assert a == b
+    assert sorted(map(tuple, copied.read_clean(spark).collect()), key=str) == \
+        sorted(map(tuple, in_place.read_clean(spark).collect()), key=str)
 
 
 def test_daily_run_is_complete_and_idempotent(spark, small_dir, tmp_path):
-    zones = PP.import_zones(spark, small_dir, str(tmp_path / "zones"))
+    zones = PP.zones_over(small_dir, str(tmp_path / "zones"))
     before = {r.product_id: r for r in read_table(spark, small_dir, "clean_products").collect()}
     report = PP.run_batch(spark, zones, PP.RUN_BATCH, PP.RUN_TIME).first()
     assert report.validated == report.loaded + report.quarantined
