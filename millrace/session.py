@@ -41,13 +41,16 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is always read from the session.
-    Only where it is unset (local runs and tests) a private folder is made and registered.
+    On a cluster this setting names shared storage and is always read from the session; it
+    must be set there. Only in local mode, where it is unset (tests), a private folder is made.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder of the cluster")
         root = tempfile.mkdtemp(prefix="millrace-checkpoints-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root
