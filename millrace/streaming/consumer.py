@@ -217,6 +217,21 @@ def message_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parqu
     return reader.parquet(source_dir)
 
 
+def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """Messages of a Kafka topic from the earliest offset, in the consumer's record shape.
+
+    Needs the Kafka connector on the classpath; offsets are tracked by the query checkpoint.
+    """
+    use_utc(spark)
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", "earliest").load())
+    return raw.select(F.col("key").cast("string").alias("key"),
+                      F.col("value").cast("string").alias("value"),
+                      F.col("partition").alias("msg_partition"),
+                      F.col("offset").alias("msg_offset"),
+                      F.col("timestamp").alias("ingest_ts"))
+
+
 def run_consumer(spark: SparkSession, source_dir: str, tables: ConsumerTables,
                  pattern: str = "*.parquet", files_per_trigger: int | None = None,
                  horizon_hours: int = DEDUP_HORIZON_HOURS) -> None:
@@ -247,3 +262,22 @@ def read_counters(spark: SparkSession, tables: ConsumerTables) -> DataFrame:
         schema = ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS)
         return counter_report(spark.createDataFrame([], schema))
     return counter_report(spark.read.parquet(tables.counters))
+
+
+# Arrival-delay bands, in minutes of arrival after the event time (upper bounds, inclusive).
+DELAY_BANDS = [(0, "early_or_on_time"), (30, "within_30m"), (120, "30m_to_2h"),
+               (1440, "2h_to_24h")]
+
+
+def lateness_profile(checked: DataFrame) -> DataFrame:
+    """Per arrival hour: non-duplicate messages by delay band, and those without event time."""
+    delay = (F.unix_micros("ingest_ts") - F.unix_micros("event_time")) / F.lit(60_000_000)
+    band = F.when(F.col("event_time").isNull(), F.lit("no_event_time"))
+    for bound, name in DELAY_BANDS:
+        band = band.when(delay <= bound, F.lit(name))
+    band = band.otherwise(F.lit("over_24h"))
+    kept = checked.filter(~F.col("is_duplicate"))
+    return (kept.groupBy(F.date_trunc("hour", "ingest_ts").alias("arrival_hour"),
+                         band.alias("delay_band"))
+            .agg(F.count(F.lit(1)).alias("messages"))
+            .orderBy("arrival_hour", "delay_band"))

@@ -19,6 +19,7 @@ CASES = [
     (SP.sensor_stream_validation, SP.SENSOR_STREAM_VALIDATION_SQL),
     (SP.sensor_stream_rejects, SP.SENSOR_STREAM_REJECTS_SQL),
     (SP.sensor_stream_quality_counters, SP.SENSOR_STREAM_QUALITY_COUNTERS_SQL),
+    (SP.stream_lateness_profile, SP.STREAM_LATENESS_PROFILE_SQL),
 ]
 
 
