@@ -71,15 +71,20 @@ def feature_store_stats(store: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- online
 
 
-def publication(features: DataFrame, now: Column, ttl_seconds: int) -> DataFrame:
-    """One expiring JSON value per equipment from a feature snapshot."""
+def publication_value(now: Column) -> Column:
+    """The JSON value published for one feature row at ``now``."""
     payload = F.struct(*[F.col(c) for c in ONLINE_FEATURES],
                        F.date_format(now, ISO_INSTANT).alias("_updated_at"),
                        F.lit(SOURCE_TAG).alias("_source"))
+    return F.to_json(payload, {"ignoreNullFields": "false", "timestampFormat": ISO_INSTANT,
+                               "dateFormat": "yyyy-MM-dd"})
+
+
+def publication(features: DataFrame, now: Column, ttl_seconds: int) -> DataFrame:
+    """One expiring JSON value per equipment from a feature snapshot."""
     return features.select(
         F.concat(F.lit(KEY_PREFIX), F.col("equipment_id")).alias("key"),
-        F.to_json(payload, {"ignoreNullFields": "false", "timestampFormat": ISO_INSTANT,
-                            "dateFormat": "yyyy-MM-dd"}).alias("value"),
+        publication_value(now).alias("value"),
         (now + F.make_dt_interval(secs=F.lit(ttl_seconds))).alias("expires_at"))
 
 

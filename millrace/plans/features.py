@@ -16,7 +16,7 @@ from millrace.operators import checks as C
 from millrace.operators import equipment as E
 from millrace.operators import feature_store as S
 from millrace.plans import equipment as EP
-from millrace.session import checkpoint_root, scratch_path, shared_path
+from millrace.session import scratch_path, shared_path
 from millrace.sources import lake
 from millrace.sources.tables import read_table
 
@@ -160,21 +160,41 @@ def replay(spark: SparkSession, data_dir: str, store: OnlineStore, first: str, l
            ttl: int = DAILY_TTL, publish_hour: str = "05:00:00") -> list[str]:
     """Apply each day's publication in date order, one store version per day.
 
-    The snapshots of all days come from one feature plan and are cached once; days already
-    applied (named by their version tags) are skipped, so a stopped replay resumes at the
-    next unapplied date. Returns the dates applied by this call.
+    Sequential upserts have a closed form: after day ``d`` a key holds its latest publication
+    on or before ``d`` (or its value in the store the replay started from). So every pending
+    day's version comes from one plan -- publications of all days from one feature plan, each
+    paired with the later versions it reaches -- and is written in one job, one version folder
+    per day. Days already applied (named by their version tags) are skipped, so a stopped
+    replay resumes at the next unapplied date. Returns the dates applied by this call.
     """
     wanted = [r[0].isoformat() for r in E.as_of_dates(spark, first, last).collect()]
     done = store.applied_tags()
     todo = [d for d in wanted if d not in done]
     if not todo:
         return []
-    checkpoint_root(spark)
-    daily = EP.features_for(spark, data_dir, E.as_of_list(spark, todo)).checkpoint()
-    for day in todo:
-        snap = daily.filter(F.col("feature_date") == F.lit(day).cast("date"))
-        updates = S.publication(snap, ts_utc(f"{day} {publish_hour}"), ttl)
-        store.write(S.merge(store.read(), updates), tag=day)
+    versions = store.versions()
+    start = int(versions[-1].split("_")[0]) + 1 if versions else 1
+    names = spark.createDataFrame(
+        [(d, f"{start + i:05d}_{d}") for i, d in enumerate(todo)], "day string, v string") \
+        .select(F.col("day").cast("date").alias("day"), "v")
+
+    daily = EP.features_for(spark, data_dir, E.as_of_list(spark, todo))
+    now = F.to_utc_timestamp(F.concat(F.col("feature_date").cast("string"),
+                                      F.lit(" " + publish_hour)), "UTC")
+    pubs = daily.select("*", now.alias("_now")).select(
+        F.concat(F.lit(S.KEY_PREFIX), F.col("equipment_id")).alias("key"),
+        S.publication_value(F.col("_now")).alias("value"),
+        (F.col("_now") + F.make_dt_interval(secs=F.lit(ttl))).alias("expires_at"),
+        F.col("feature_date").alias("pub_day"))
+    base = store.read().select("key", "value", "expires_at",
+                               F.lit("0001-01-01").cast("date").alias("pub_day"))
+    every = base.unionByName(pubs)
+    reach = every.join(F.broadcast(names), F.col("pub_day") <= F.col("day"), "inner")
+    latest = reach.groupBy("v", "key").agg(
+        F.max_by(F.struct("value", "expires_at"), F.col("pub_day")).alias("_r"))
+    out = latest.select("key", F.col("_r.value").alias("value"),
+                        F.col("_r.expires_at").alias("expires_at"), "v")
+    lake.write_partitions(out, store.root, "v", sort_within=["key"])
     return todo
 
 

@@ -60,3 +60,23 @@ def test_replay_resumes_without_reapplying(spark, small_dir, tmp_path):
     assert FP.replay(spark, small_dir, store, "2026-09-28", "2026-10-01") == ["2026-09-30", "2026-10-01"]
     last = {json.loads(r.value)["feature_date"] for r in store.read().collect()}
     assert "2026-10-01" in last
+
+
+def test_replay_in_one_plan_equals_sequential_merges(spark, small_dir, tmp_path):
+    from millrace.functions.numeric import ts_utc
+    from millrace.operators import equipment as E
+    from millrace.operators import feature_store as S
+    from millrace.plans import equipment as EP
+    days = ["2026-09-20", "2026-09-21", "2026-09-22"]
+    seq = FP.OnlineStore(spark, str(tmp_path / "seq"))
+    for day in days:
+        snap = EP.features_for(spark, small_dir, E.as_of_list(spark, [day]))
+        seq.write(S.merge(seq.read(), S.publication(snap, ts_utc(f"{day} 05:00:00"), FP.DAILY_TTL)),
+                  tag=day)
+    one = FP.OnlineStore(spark, str(tmp_path / "one"))
+    FP.replay(spark, small_dir, one, days[0], days[-1])
+    assert one.versions() == seq.versions()
+    for v in seq.versions():
+        a = spark.read.parquet(f"{seq.root}/v={v}").collect()
+        b = spark.read.parquet(f"{one.root}/v={v}").select("key", "value", "expires_at").collect()
+        assert sorted(map(tuple, a)) == sorted(map(tuple, b))
