@@ -48,11 +48,13 @@ def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str],
                      sort_within: list | None = None, compression: str = "snappy") -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay.
 
-    Rows are clustered by partition value before the write so that each task writes few
-    files, and optionally sorted within each file (for min/max statistics on the sort keys).
+    Rows are clustered by partition value before the write (the ``rebalance`` hint: adaptive
+    execution splits a value holding a large share of the rows over several writer tasks and
+    merges small ones), so each partition gets few, similar-sized files; rows are optionally
+    sorted within each file for min/max statistics on the sort keys.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    out = df.repartition(*cols)
+    out = df.hint("rebalance", *cols)
     if sort_within:
         out = out.sortWithinPartitions(*cols, *sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -61,10 +63,11 @@ def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str],
 
 def write_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Publish a fully rebuilt table (the whole folder is replaced)."""
-    writer = df.write.mode("overwrite")
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+        df.hint("rebalance", partition_col).write.mode("overwrite") \
+            .partitionBy(partition_col).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def snapshot_export(df: DataFrame, lake_root: str, table: str, export_date: str,
