@@ -216,7 +216,7 @@ def feature_quality_checks(spark, data_dir, as_of: str = AS_OF):
         feats.unpersist()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 # The service timeline in SQL.
 TIMELINE_SQL = """

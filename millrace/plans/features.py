@@ -204,7 +204,7 @@ def online_store_replay(spark, data_dir, root: str | None = None):
     return S.live(store.read(), ts_utc(READ_TIME))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 STORE_DATES_SQL = ("SELECT CAST(x AS DATE) AS a FROM (VALUES ('2026-08-02'), ('2026-09-01'), "
                     "('2026-10-01')) v(x)")

@@ -95,7 +95,7 @@ def relational_table_extract(spark, data_dir, table: str = "raw_products",
     return out.select(F.spark_partition_id().alias("slice"), *out.columns)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 LAKE_EXPORT_RUN_SQL = """
 SELECT 'clean_products' AS table_name, DATE '2026-10-01' AS export_date, count(*) AS rows

@@ -210,7 +210,7 @@ def roc_auc(spark, data_dir):
     return M.auc_frame(spark, M.roc_auc(heuristic_scored(spark, data_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 # Latest stored snapshot per equipment with its label and the heuristic score, and the
 # confusion cells of predicting failure when that score exceeds 0.5.

@@ -222,7 +222,7 @@ def rejection_reason_share(spark, data_dir, now: str = DASHBOARD_NOW):
     return dash.rejection_reason_share(read_table(spark, data_dir, "quarantine_products"), now)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 # The reading fact in SQL: exact repeats once, UTC time parts, bands and flags.
 FACT_SQL = """

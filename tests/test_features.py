@@ -45,6 +45,7 @@ def test_purge_keeps_other_prefixes(spark, small_dir):
 
 def test_merge_keeps_unpublished_keys(spark, small_dir, tmp_path):
     store = FP.OnlineStore(spark, str(tmp_path / "store"))
+    # A made-up entry for the test, absent from every publication.
     seed = spark.createDataFrame([("equipment:GONE", "{}")], "key string, value string") \
         .selectExpr("key", "value", "timestamp'2026-12-01 00:00:00' AS expires_at")
     store.write(seed)

@@ -30,6 +30,7 @@ def test_materialize_view_and_table(spark, small_dir, tmp_path):
 
 
 def test_suite_gate(spark):
+    # Made-up suite reports for the test.
     ok = spark.createDataFrame([("a.b.not_null", 0, "pass")], "check_name string, failures bigint, status string")
     bad = spark.createDataFrame([("a.b.unique", 2, "fail")], "check_name string, failures bigint, status string")
     assert C.require_passing(ok).count() == 1
