@@ -92,3 +92,29 @@ def test_late_row_is_quarantined_not_dropped(spark, tmp_path):
     assert got[(1, 1)][1] == ["Late data: 120.0 minutes old",
                               "Temperature out of range: 99°C (expected -40 to 85)"]
     assert got[(1, 2)][1] == ["Malformed message"]
+
+
+def test_published_messages_are_read_back_by_the_consumer(spark, small_dir, tmp_path):
+    out = str(tmp_path / "published")
+    SP.sensor_stream_publish(spark, small_dir, out)
+    records = spark.read.parquet(out)
+    everything = C.check_batch(records)
+    checked = everything.filter(~F.col("is_duplicate"))
+    # Publishing happens now, long after the readings, so only lateness and the physical
+    # ranges may be reported; every message must parse with all fields and a valid time.
+    bad = checked.filter(F.exists("issues", lambda x: x.startswith("Missing")
+                                  | x.startswith("Invalid") | (x == "Malformed message")))
+    assert bad.count() == 0
+    # Repeated readings become re-sent messages, so values are compared over every message.
+    back = everything.select(F.col("event_time").alias("time"), R_reading("sensor_id"),
+                          F.col("n_temperature").cast("decimal(5,2)").alias("temperature"),
+                          F.col("n_humidity").cast("decimal(5,2)").alias("humidity"),
+                          F.col("n_pressure").cast("decimal(6,2)").alias("pressure"),
+                          R_reading("location"))
+    stored = read_table(spark, small_dir, "sensor_readings").select(*C.READING_COLUMNS)
+    assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+
+
+def R_reading(field: str):
+    """A published text field as read back (JSON null stays null)."""
+    return F.when(F.col(f"k_{field}") != "null", F.col(f"t_{field}")).alias(field)
