@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import ts_utc
 from millrace.operators import dashboard as dash
 from millrace.operators import warehouse as wh
-from millrace.session import scratch_path
+from millrace.session import scratch_path, shared_path
 from millrace.sources import lake
 from millrace.sources.tables import SCHEMAS, read_table, table_path
 
@@ -26,7 +26,20 @@ RUN_ID = "run_0001"
 DASHBOARD_NOW = "2026-10-01 00:00:00"
 
 
+def fact_path(spark: SparkSession, data_dir: str) -> str:
+    """Where ``sensor_fact_build`` publishes the fact of ``data_dir`` by default."""
+    return f"{shared_path(spark, 'marts', data_dir)}/fct_sensor_readings"
+
+
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading fact: the published table when there is one, else built in the plan.
+
+    Reading the published fact (partitioned by date) skips the removal of exact repeats, the
+    one full shuffle of the readings, and lets date filters prune partitions.
+    """
+    path = fact_path(spark, data_dir)
+    if lake.path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path).select(*wh.FACT_COLUMNS)
     return wh.sensor_fact(read_table(spark, data_dir, "sensor_readings"), RUN_TIME, RUN_ID)
 
 
@@ -40,13 +53,15 @@ def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_fact_build(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Build the reading fact and publish it as a fully rebuilt table partitioned by date.
 
+    By default it is published where the fact dashboards of the same input look for it.
+
     The readings folder holds only accepted readings (rejects live in their own table), and it
     is read with the declared schema. The published table is read back and returned.
     """
     readings = spark.read.schema(SCHEMAS["sensor_readings"]).parquet(
         table_path(data_dir, "sensor_readings"))
     fact = wh.sensor_fact(readings, RUN_TIME, RUN_ID)
-    out = f"{out_root or scratch_path(spark, 'marts')}/fct_sensor_readings"
+    out = f"{out_root}/fct_sensor_readings" if out_root else fact_path(spark, data_dir)
     lake.write_table(fact, out, partition_col="reading_date")
     return spark.read.parquet(out).select(*wh.FACT_COLUMNS)
 

@@ -80,3 +80,11 @@ def test_sensor_filter_is_exact(spark, small_dir):
     one = W.sensor_kpis(spark, small_dir, sensor="sensor_0000001").first()
     none = W.sensor_kpis(spark, small_dir, sensor="SENSOR_0000001").first()
     assert one.total_readings > 0 and none.total_readings == 0
+
+
+def test_dashboards_agree_before_and_after_the_fact_is_published(spark, mid_dir):
+    before = W.daily_quality(spark, mid_dir).collect()
+    kpis = W.quality_kpis(spark, mid_dir).collect()
+    W.sensor_fact_build(spark, mid_dir)
+    assert W.daily_quality(spark, mid_dir).collect() == before
+    assert W.quality_kpis(spark, mid_dir).collect() == kpis
