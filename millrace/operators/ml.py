@@ -47,11 +47,15 @@ class Vocabulary:
 
     @classmethod
     def learn(cls, df: DataFrame) -> "Vocabulary":
-        out = {}
-        for c in CATEGORICAL_INPUTS:
-            rows = df.select(c).filter(F.col(c).isNotNull()).distinct().collect()
-            out[c] = sorted((r[0] for r in rows), key=lambda s: s.encode("utf-8"))
-        return cls(out)
+        """Distinct non-null values of every categorical input, in one distributed pass."""
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("input"), F.col(c).alias("value"))
+                                    for c in CATEGORICAL_INPUTS]))
+        rows = (df.select(pairs.alias("p")).select("p.*").filter(F.col("value").isNotNull())
+                .distinct().collect())
+        out = {c: [] for c in CATEGORICAL_INPUTS}
+        for r in rows:
+            out[r.input].append(r.value)
+        return cls({c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()})
 
     def feature_names(self) -> list[str]:
         return NUMERIC_INPUTS + [f"{c}_{v}" for c in CATEGORICAL_INPUTS for v in self.values[c]]
