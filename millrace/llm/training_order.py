@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from millrace.session import scratch_path
 LENGTH, FILE_ROWS = 1024, 8192
 #: The pattern that splits a text for the rank files of this vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space followed by other characters: the pattern never joins characters across these.
+#: Pieces of white space and what follows: the pattern never joins characters of two of them.
 CHUNK, UNCLEAR = re.compile(r"\s*\S+|\s+"), re.compile("[\x1c-\x1f]")
+#: White space before a space, which the pattern does not split at that space.
+RUN = re.compile(r"[^\S ] |  ")
 ROUNDS = 6
 
 
@@ -36,28 +39,38 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Encoder(dict):
-    """Two-byte ids of each piece of text seen, remembered for up to ``limit`` pieces."""
+class Pieces(dict):
+    """Two-byte ids of each piece of text seen, put after ``prefix``, for up to ``limit`` pieces."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 500_000) -> None:
+    def __init__(self, encoding: tiktoken.Encoding, prefix: str = "", limit: int = 500_000) -> None:
         super().__init__()
-        self.limit = limit
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.end = np.uint16(len(ranks)).tobytes()
+        self.encoding, self.prefix, self.limit = encoding, prefix, limit
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self[piece] = np.array(self.encoding.encode_ordinary(piece), np.uint16).tobytes()
+        ids = self[piece] = array("H", self.encoding.encode_ordinary(self.prefix + piece)).tobytes()
         return ids
 
+
+class Encoder:
+    """Encodes whole texts as the vocabulary's pattern and ranks do, piece by piece."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.pieces, self.spaced = Pieces(self.encoding), Pieces(self.encoding, " ")
+        self.end = array("H", [len(ranks)]).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text and the end mark, which is the first id after the vocabulary."""
         if not text:
             return self.end
         if UNCLEAR.search(text):
-            return np.array(self.encoding.encode_ordinary(text), np.uint16).tobytes() + self.end
-        return b"".join(map(self.__getitem__, CHUNK.findall(text))) + self.end
+            return array("H", self.encoding.encode_ordinary(text)).tobytes() + self.end
+        if RUN.search(text):
+            return b"".join(map(self.pieces.__getitem__, CHUNK.findall(text))) + self.end
+        first, *rest = text.split(" ")
+        return self.pieces[first] + b"".join(map(self.spaced.__getitem__, rest)) + self.end
 
 
 def sequences(batches, ranks: dict[bytes, int], length: int):
