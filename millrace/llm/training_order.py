@@ -42,7 +42,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Pieces(dict):
     """Two-byte ids of each piece of text seen, put after ``prefix``, for up to ``limit`` pieces."""
 
-    def __init__(self, encoding: tiktoken.Encoding, prefix: str = "", limit: int = 500_000) -> None:
+    def __init__(self, encoding: tiktoken.Encoding, prefix: str = "", limit: int = 800_000) -> None:
         super().__init__()
         self.encoding, self.prefix, self.limit = encoding, prefix, limit
 
@@ -73,12 +73,19 @@ class Encoder:
         return self.pieces[first] + b"".join(map(self.spaced.__getitem__, rest)) + self.end
 
 
-def sequences(batches, ranks: dict[bytes, int], length: int):
+def kept_encoder(shared: dict) -> Encoder:
+    """The encoder of this Python worker, which later tasks find with all pieces it has seen."""
+    if "encoder" not in shared:
+        shared["encoder"] = Encoder(shared["ranks"])
+    return shared["encoder"]
+
+
+def sequences(batches, encoder: Encoder, length: int):
     """The stream of a partition's documents in sequences: lists of document ids, and bytes.
 
     The last sequence is filled up with end marks.
     """
-    encoder, stride = Encoder(ranks), 2 * length
+    stride = 2 * length
     stream, docs = bytearray(), []
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -121,9 +128,10 @@ def write_in_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int
     and empty texts are an end mark only. A repeated task writes the same files again.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     def count(batches):
-        rows = sum(1 for _ in sequences(batches, ranks, length))
+        rows = sum(1 for _ in sequences(batches, kept_encoder(shared.value), length))
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()),
                                           pa.array([rows], pa.int64())], names=["part", "rows"])
 
@@ -143,7 +151,7 @@ def write_in_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int
                 [pa.array(slots[numbers]), pa.array(start + numbers), pa.array(ids, pa.list_(pa.int64())),
                  pa.array(data, pa.binary())], names=["slot", "sequence", "doc_ids", "ids"])
 
-        for held, block in sequences(batches, ranks, length):
+        for held, block in sequences(batches, kept_encoder(shared.value), length):
             ids.append(held)
             data.append(block)
             at += 1
