@@ -125,23 +125,22 @@ def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42) -> D
     return ranked.select(*df.columns, side.alias("side"))
 
 
-ROWS_PER_TRAINING_TASK = 50_000
+#: Row sampling depends on the partitions, so their number is fixed and the model repeatable.
+TRAINING_PARTITIONS = 4
 
 
-def train_gbt(train: DataFrame, pos_weight: float) -> GBTClassificationModel:
+def train_gbt(train: DataFrame, pos_weight: float,
+              partitions: int = TRAINING_PARTITIONS) -> GBTClassificationModel:
     """Fit the boosted trees with positive rows weighted by ``pos_weight``.
 
     Every boosting round scans the training rows a few times, so they are cached once, in
-    partitions of about ``ROWS_PER_TRAINING_TASK`` rows: a small set stays in one task
-    instead of paying task overhead on every pass, a large one spreads over the cluster.
+    ``partitions`` tasks; a large cluster can ask for more.
     """
     data = train.select(array_to_vector("features").alias("features"),
                         F.col("label").cast("double").alias("label"),
                         F.when(F.col("label") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0))
                         .alias("weight"))
-    n = data.count()
-    parts = max(1, -(-n // ROWS_PER_TRAINING_TASK))
-    cached = data.repartition(parts).persist()
+    cached = data.repartition(partitions, "features").persist()
     try:
         gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                             **GBT_PARAMS)

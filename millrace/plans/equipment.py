@@ -202,8 +202,11 @@ def reasonable_values_check(spark, data_dir):
     return C.check_reasonable_values(snapshot_at(spark, data_dir))
 
 
-def feature_quality_checks(spark, data_dir, as_of: str = AS_OF):
-    """The declared test suite of the feature models, one row per check."""
+def feature_quality_checks(spark, data_dir, as_of: str = AS_OF, strict: bool = False):
+    """The declared test suite of the feature models, one row per check.
+
+    ``strict`` fails the run if any check fails.
+    """
     feats = snapshot_at(spark, data_dir, as_of).persist()
     try:
         equipment = read_table(spark, data_dir, "equipment")
@@ -211,7 +214,8 @@ def feature_quality_checks(spark, data_dir, as_of: str = AS_OF):
         tl = timeline(spark, data_dir)
         report = C.run_suite(C.feature_suite(feats, staged, tl, equipment, as_of,
                                              EQUIPMENT_TYPES))
-        return spark.createDataFrame(report.collect(), report.schema)
+        report = spark.createDataFrame(report.collect(), report.schema)
+        return C.require_passing(report) if strict else report
     finally:
         feats.unpersist()
 

@@ -8,7 +8,7 @@ complete version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import ts_utc
@@ -41,9 +41,14 @@ def build_offline_store(spark: SparkSession, data_dir: str, path: str,
         F.col("feature_date").isin(*[F.lit(d).cast("date") for d in dates]))
 
 
+def feature_input(spark: SparkSession, data_dir: str) -> str:
+    """The version of the tables that equipment features are computed from."""
+    return lake.input_version(spark, data_dir, ["equipment", "maintenance_history", "failure_history"])
+
+
 def store_path(spark: SparkSession, data_dir: str) -> str:
     """The offline store of ``data_dir``, shared by the queries of one session."""
-    return f"{shared_path(spark, 'features', data_dir)}/offline"
+    return f"{shared_path(spark, 'features', feature_input(spark, data_dir))}/offline"
 
 
 def _store(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
@@ -85,7 +90,7 @@ class OnlineStore:
         self.spark, self.root = spark, root
 
     def versions(self) -> list[str]:
-        return lake.partition_values(self.spark, self.root, "v")
+        return lake.committed_values(self.spark, self.root, "v")
 
     def read(self) -> DataFrame:
         versions = self.versions()
@@ -97,11 +102,14 @@ class OnlineStore:
     def applied_tags(self) -> set[str]:
         return {v.split("_", 1)[1] for v in self.versions() if "_" in v}
 
+    def next_number(self) -> int:
+        versions = lake.partition_values(self.spark, self.root, "v")
+        return int(versions[-1].split("_")[0]) + 1 if versions else 1
+
     def write(self, df: DataFrame, tag: str | None = None) -> None:
-        versions = self.versions()
-        n = int(versions[-1].split("_")[0]) + 1 if versions else 1
-        name = f"{n:05d}" + (f"_{tag}" if tag else "")
-        df.write.mode("error").parquet(f"{self.root}/v={name}")
+        path = f"{self.root}/v={self.next_number():05d}" + (f"_{tag}" if tag else "")
+        df.write.mode("error").parquet(path)
+        lake.commit(self.spark, path)
 
 
 def materialize(store: OnlineStore, features: DataFrame, now: str, ttl: int,
@@ -117,7 +125,7 @@ def published_store(spark: SparkSession, data_dir: str, root: str | None) -> Onl
 
     Without ``root`` the store is shared by the queries of one session and published once.
     """
-    store = OnlineStore(spark, root or f"{shared_path(spark, 'online', data_dir)}/store")
+    store = OnlineStore(spark, root or f"{shared_path(spark, 'online', feature_input(spark, data_dir))}/store")
     if root is not None or not store.versions():
         materialize(store, EP.snapshot_at(spark, data_dir), PUBLISH_TIME, TTL)
     return store
@@ -163,7 +171,7 @@ def replay(spark: SparkSession, data_dir: str, store: OnlineStore, first: str, l
     Sequential upserts have a closed form: after day ``d`` a key holds its latest publication
     on or before ``d`` (or its value in the store the replay started from). So every pending
     day's version comes from one plan -- publications of all days from one feature plan, each
-    paired with the later versions it reaches -- and is written in one job, one version folder
+    paired with the versions before the key's next one -- and is written in one job, one version folder
     per day. Days already applied (named by their version tags) are skipped, so a stopped
     replay resumes at the next unapplied date. Returns the dates applied by this call.
     """
@@ -172,8 +180,7 @@ def replay(spark: SparkSession, data_dir: str, store: OnlineStore, first: str, l
     todo = [d for d in wanted if d not in done]
     if not todo:
         return []
-    versions = store.versions()
-    start = int(versions[-1].split("_")[0]) + 1 if versions else 1
+    start = store.next_number()
     names = spark.createDataFrame(
         [(d, f"{start + i:05d}_{d}") for i, d in enumerate(todo)], "day string, v string") \
         .select(F.col("day").cast("date").alias("day"), "v")
@@ -189,12 +196,13 @@ def replay(spark: SparkSession, data_dir: str, store: OnlineStore, first: str, l
     base = store.read().select("key", "value", "expires_at",
                                F.lit("0001-01-01").cast("date").alias("pub_day"))
     every = base.unionByName(pubs)
-    reach = every.join(F.broadcast(names), F.col("pub_day") <= F.col("day"), "inner")
-    latest = reach.groupBy("v", "key").agg(
-        F.max_by(F.struct("value", "expires_at"), F.col("pub_day")).alias("_r"))
-    out = latest.select("key", F.col("_r.value").alias("value"),
-                        F.col("_r.expires_at").alias("expires_at"), "v")
+    following = F.lead("pub_day").over(Window.partitionBy("key").orderBy("pub_day"))
+    out = (every.withColumn("until", F.coalesce(following, F.lit("9999-12-31").cast("date")))
+           .join(F.broadcast(names), (F.col("pub_day") <= F.col("day")) & (F.col("day") < F.col("until")))
+           .select("key", "value", "expires_at", "v"))
     lake.write_partitions(out, store.root, "v", sort_within=["key"])
+    for i, day in enumerate(todo):
+        lake.commit(store.spark, f"{store.root}/v={start + i:05d}_{day}")
     return todo
 
 

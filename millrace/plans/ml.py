@@ -66,14 +66,14 @@ class RunRegistry:
         self.spark, self.root = spark, root
 
     def runs(self) -> list[int]:
-        return [int(r) for r in lake.partition_values(self.spark, self.root, "run")]
+        return [int(r) for r in lake.committed_values(self.spark, self.root, "run")]
 
     def path(self, run: int) -> str:
         return f"{self.root}/run={run:05d}"
 
     def next_run(self) -> int:
-        runs = self.runs()
-        return runs[-1] + 1 if runs else 1
+        runs = lake.partition_values(self.spark, self.root, "run")
+        return int(runs[-1]) + 1 if runs else 1
 
     def save(self, run: int, model: GBTClassificationModel, vocab: M.Vocabulary,
              metrics: DataFrame, confusion: DataFrame, importances: DataFrame) -> None:
@@ -84,6 +84,7 @@ class RunRegistry:
         metrics.write.parquet(f"{base}/metrics")
         confusion.write.parquet(f"{base}/confusion_matrix")
         importances.write.parquet(f"{base}/feature_importance")
+        lake.commit(self.spark, base)
 
     def load(self, run: int) -> tuple[GBTClassificationModel, M.Vocabulary]:
         base = self.path(run)
@@ -130,7 +131,7 @@ def train_run(spark: SparkSession, data_dir: str, registry: RunRegistry) -> tupl
 
 def _registry(spark: SparkSession, data_dir: str, root: str | None) -> RunRegistry:
     """The run registry of models trained on ``data_dir`` (shared within the session)."""
-    return RunRegistry(spark, root or f"{shared_path(spark, 'models', data_dir)}/runs")
+    return RunRegistry(spark, root or f"{shared_path(spark, 'models', FP.feature_input(spark, data_dir))}/runs")
 
 
 def newest_or_train(spark: SparkSession, data_dir: str, registry: RunRegistry) -> int:

@@ -28,7 +28,7 @@ DASHBOARD_NOW = "2026-10-01 00:00:00"
 
 def fact_path(spark: SparkSession, data_dir: str) -> str:
     """Where ``sensor_fact_build`` publishes the fact of ``data_dir`` by default."""
-    return f"{shared_path(spark, 'marts', data_dir)}/fct_sensor_readings"
+    return f"{shared_path(spark, 'marts', lake.input_version(spark, data_dir, ['sensor_readings']))}/fct_sensor_readings"
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "millrace",
@@ -33,7 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "millrace",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Every date, hour and ISO text the jobs derive from an instant is taken in UTC."""
+    """Take dates, hours and ISO texts in UTC, and the last of a repeated key in a JSON object."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -76,16 +77,3 @@ def shared_path(spark: SparkSession, name: str, key: str) -> str:
         root = root[len("file:"):]
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return os.path.join(root, "millrace", f"{name}-{digest}")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage at least one task per core.
-
-    A small input can arrive as one or two file splits; parsing JSON in them would then run on
-    one or two cores. Large inputs already have many more splits than cores and pass through
-    unchanged, so this adds a shuffle only where the data is small.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

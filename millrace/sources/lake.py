@@ -1,8 +1,7 @@
 """Dated lake snapshots, table writers and storage inventory.
 
-Every export is a ``export_date=YYYY-MM-DD`` partition of one folder per table. Writes use
-dynamic partition overwrite, so a same-day rerun replaces that day's files and never doubles
-them, while other days stay untouched.
+Every export is an ``export_date=YYYY-MM-DD`` folder of one folder per table. A same-day rerun
+replaces that day's folder, while other days stay untouched.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import use_utc
+from millrace.sources.tables import table_path
 
 EXPORTER_VERSION = "1.0.0"
 
@@ -44,6 +44,39 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(values)
 
 
+def input_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
+    """A text that changes with the name, size or change time of any file of ``tables``.
+
+    Stores derived from the tables are kept under it, so a changed input gets stores of its own.
+    """
+    parts = [data_dir]
+    for table in tables:
+        fs, hpath = _jvm_path(spark, table_path(data_dir, table))
+        files = fs.listFiles(hpath, True)
+        found = []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+        parts += sorted(found)
+    return "\n".join(parts)
+
+
+# Readers take only versions that hold this file; Spark's own marker is missing from some writes.
+COMMITTED = "_COMMITTED"
+
+
+def commit(spark: SparkSession, path: str) -> None:
+    """Mark a version folder as completely written."""
+    fs, hpath = _jvm_path(spark, f"{path}/{COMMITTED}")
+    fs.create(hpath, True).close()
+
+
+def committed_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Like ``partition_values``, without the folders that a stopped write has left."""
+    return [v for v in partition_values(spark, path, column)
+            if path_exists(spark, f"{path}/{column}={v}/{COMMITTED}")]
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str],
                      sort_within: list | None = None, compression: str = "snappy") -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay.
@@ -62,27 +95,22 @@ def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str],
 
 
 def write_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Publish a fully rebuilt table (the whole folder is replaced)."""
+    """Publish a fully rebuilt table: old partitions go, whatever the session's overwrite mode."""
     if partition_col:
-        df.hint("rebalance", partition_col).write.mode("overwrite") \
-            .partitionBy(partition_col).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+        df = df.hint("rebalance", partition_col)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(partition_col) if partition_col else writer).parquet(path)
 
 
 def snapshot_export(df: DataFrame, lake_root: str, table: str, export_date: str,
                     sort_cols: list | None = None) -> str:
     """Write ``df`` as the ``export_date`` snapshot of ``table`` under ``lake_root``.
 
-    ``sort_cols`` orders rows inside each file (products are written newest first).
+    The day's folder is replaced even if ``df`` has no rows. ``sort_cols`` orders rows over all
+    files (products are written newest first).
     """
     path = f"{lake_root.rstrip('/')}/{table}"
-    dated = df.withColumn("export_date", F.lit(export_date).cast("date"))
-    out = dated
-    if sort_cols:
-        out = out.sortWithinPartitions(*sort_cols)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("export_date").parquet(path))
+    write_table(df.orderBy(*sort_cols) if sort_cols else df, f"{path}/export_date={export_date}")
     return path
 
 

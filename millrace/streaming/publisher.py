@@ -7,9 +7,11 @@ ingest_ts)``, which the consumer reads back. Against a Kafka cluster the same ``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.sources.lake import write_table
+
 ISO_LOCAL_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -32,8 +34,14 @@ def to_records(messages: DataFrame, partitions: int, arrival) -> DataFrame:
                            arrival.alias("ingest_ts"))
 
 
-def publish_files(messages: DataFrame, path: str, partitions: int = 16) -> None:
-    to_records(messages, partitions, F.current_timestamp()).write.mode("append").parquet(path)
+def publish_files(messages: DataFrame, path: str, partitions: int = 16,
+                  arrival: Column | None = None) -> None:
+    """Write messages as they would have arrived: at ``arrival``, or at each reading's own time.
+
+    A rerun replaces the messages published to ``path`` before.
+    """
+    own_time = F.get_json_object("value", "$.timestamp").try_cast("timestamp")
+    write_table(to_records(messages, partitions, own_time if arrival is None else arrival), path)
 
 
 def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
