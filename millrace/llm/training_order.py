@@ -30,7 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pieces of white space and what follows: the pattern never joins characters of two of them.
 CHUNK, UNCLEAR = re.compile(r"\s*\S+|\s+"), re.compile("[\x1c-\x1f]")
 #: White space before a space, which the pattern does not split at that space.
-RUN = re.compile(r"[^\S ] |  ")
+RUNS = tuple(chr(c) + " " for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                    0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 ROUNDS = 6
 
 
@@ -67,7 +68,7 @@ class Encoder:
             return self.end
         if UNCLEAR.search(text):
             return array("H", self.encoding.encode_ordinary(text)).tobytes() + self.end
-        if RUN.search(text):
+        if any(run in text for run in RUNS):
             return b"".join(map(self.pieces.__getitem__, CHUNK.findall(text))) + self.end
         first, *rest = text.split(" ")
         return self.pieces[first] + b"".join(map(self.spaced.__getitem__, rest)) + self.end
