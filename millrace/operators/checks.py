@@ -151,6 +151,20 @@ def feature_suite(features: DataFrame, staged: DataFrame, timeline: DataFrame,
     ]
 
 
+def failed_feature_checks(equipment: DataFrame, suite: list[ModelTests], without: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``equipment`` with the names of the feature checks it fails, ascending.
+
+    ``suite`` is that of ``feature_suite``; checks named in ``without`` are left out.
+    """
+    model = suite[0]
+    failed = F.array_compact(F.array(*[F.when(t.failing, F.lit(t.name)) for t in model.row_tests
+                                       if t.name not in without]))
+    per_unit = model.model.select("equipment_id", failed.alias("failed")).groupBy("equipment_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("failed")))).alias("failed_checks"))
+    return equipment.select("equipment_id").join(per_unit, "equipment_id", "left").select(
+        "equipment_id", F.coalesce("failed_checks", F.array(F.lit("features.completeness"))).alias("failed_checks"))
+
+
 # ---------------------------------------------------------------- master data
 
 

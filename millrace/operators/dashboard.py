@@ -134,6 +134,24 @@ def latest_readings(fct: DataFrame, n: int = 10) -> DataFrame:
                     "location", "is_valid_reading"))
 
 
+def threshold_breaches(fact: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Readings outside their sensor's normal range or above its critical threshold.
+
+    The sensor's type names the measure to judge; sensors of other types give no rows.
+    """
+    kind = F.lower("sensor_type")
+    value = (F.when(kind == "temperature", F.col("temperature")).when(kind == "humidity", F.col("humidity"))
+             .when(kind == "pressure", F.col("pressure")).cast("decimal(6,2)"))
+    limits = ["normal_range_min", "normal_range_max", "critical_threshold"]
+    rows = fact.join(sensors.select("sensor_id", "equipment_id", "sensor_type", *limits), "sensor_id") \
+        .withColumn("value", value)
+    critical = F.coalesce(F.col("value") > F.col("critical_threshold"), F.lit(False))
+    outside = (F.col("value") < F.col("normal_range_min")) | (F.col("value") > F.col("normal_range_max"))
+    return rows.filter(critical | outside).select(
+        "reading_timestamp", "sensor_id", "equipment_id", "sensor_type", "value", *limits,
+        F.when(critical, "critical").otherwise("warning").alias("severity"))
+
+
 def sensor_time_series(fct: DataFrame, sensor: str | None = None) -> DataFrame:
     """Temperature and humidity over time in time order (a range-partitioned global sort)."""
     return (_for_sensor(fct, sensor)

@@ -226,6 +226,19 @@ def foreign_key_orphans(equipment: DataFrame, children: dict[str, tuple[DataFram
     return out
 
 
+def forecast_labels(features: DataFrame, failures: DataFrame, days: int) -> DataFrame:
+    """``features`` with ``label`` 1 where the equipment failed within ``days`` after the feature date.
+
+    A failure on the feature date itself does not count. Each equipment's distinct failure days
+    are gathered once, so no event is paired with the feature dates.
+    """
+    failed = (failures.filter("equipment_id is not null and failure_date is not null").groupBy("equipment_id")
+              .agg(F.collect_set(F.to_date("failure_date")).alias("_days")))
+    after = F.exists("_days", lambda d: (d > F.col("feature_date")) & (d <= F.date_add("feature_date", days)))
+    return (features.join(failed, "equipment_id", "left")
+            .withColumn("label", F.coalesce(after, F.lit(False)).cast("int")).drop("_days"))
+
+
 def failure_labels(features: DataFrame, failures: DataFrame) -> DataFrame:
     """Label 1 for equipment with any recorded failure (one semi-join-shaped left join)."""
     failed = failures.select("equipment_id").filter(F.col("equipment_id").isNotNull()) \

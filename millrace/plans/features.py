@@ -135,6 +135,28 @@ def online_feature_materialize(spark, data_dir, root: str | None = None):
     return published_store(spark, data_dir, root).read()
 
 
+def daily_feature_release(spark, data_dir, as_of: str = EP.AS_OF, root: str | None = None, strict: bool = False):
+    """Build the day's features and publish them to the online store only if no check fails.
+
+    Returns the checks that each equipment fails. ``strict`` fails the run if the day is held back.
+    """
+    run = root or scratch_path(spark, "release")
+    equipment = read_table(spark, data_dir, "equipment")
+    features = EP.snapshot_at(spark, data_dir, as_of).persist()
+    try:
+        suite = C.feature_suite(features, E.equipment_staging(equipment, as_of), EP.timeline(spark, data_dir),
+                                equipment, as_of, EP.EQUIPMENT_TYPES)
+        checked = C.failed_feature_checks(equipment, suite, without=("features.freshness",))
+        released = checked.filter(F.size("failed_checks") > 0).isEmpty()
+        if released:
+            materialize(OnlineStore(spark, f"{run}/store"), features, PUBLISH_TIME, TTL)
+        elif strict:
+            raise ValueError(f"features of {as_of} fail checks and are not published")
+    finally:
+        features.unpersist()
+    return checked.withColumn("released", F.lit(released))
+
+
 def online_lookup(spark, data_dir, ids: list[str] | None = None, now: str = READ_TIME,
                   root: str | None = None):
     store = published_store(spark, data_dir, root)

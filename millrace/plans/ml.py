@@ -11,6 +11,8 @@ the model's test metrics describe agreement with that label, not forecasting ski
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ from millrace.sources import lake
 from millrace.sources.tables import read_table
 
 LATEST = "9999-12-31"
+# Forecasts look this many days ahead, from feature dates on the first of each month.
+FORECAST_DAYS = 365
+FORECAST_MONTHS = ("2024-10-01", "2025-10-01")
+BACKTEST_MONTHS, BACKTEST_DATE = ("2023-10-01", "2024-10-01"), "2025-10-01"
 SCORE_INPUTS = ["equipment_id"] + M.NUMERIC_INPUTS + M.CATEGORICAL_INPUTS + [
     "feature_date"]
 
@@ -110,6 +116,14 @@ def importances_frame(spark: SparkSession, model: GBTClassificationModel,
                                  "feature string, importance double")
 
 
+def save_scored(spark: SparkSession, registry: RunRegistry, run: int, model: GBTClassificationModel,
+                vocab: M.Vocabulary, scored: DataFrame) -> None:
+    """Save a run with the records of its scored test side."""
+    metrics = M.classification_metrics(scored).crossJoin(
+        M.auc_frame(spark, M.roc_auc(scored)).withColumnRenamed("auc", "roc_auc"))
+    registry.save(run, model, vocab, metrics, M.confusion_matrix(scored), importances_frame(spark, model, vocab))
+
+
 def train_run(spark: SparkSession, data_dir: str, registry: RunRegistry) -> tuple[int, DataFrame]:
     """Train on the train side, save a new run with its records, score the test side."""
     data, vocab = dataset(spark, data_dir)
@@ -118,11 +132,8 @@ def train_run(spark: SparkSession, data_dir: str, registry: RunRegistry) -> tupl
     model = M.train_gbt(split.filter(F.col("side") == "train"), weight)
     test = split.filter(F.col("side") == "test")
     scored = M.score(model, test, ["equipment_id", "label"]).persist()
-    metrics = M.classification_metrics(scored).crossJoin(
-        M.auc_frame(spark, M.roc_auc(scored)).withColumnRenamed("auc", "roc_auc"))
     run = registry.next_run()
-    registry.save(run, model, vocab, metrics, M.confusion_matrix(scored),
-                  importances_frame(spark, model, vocab))
+    save_scored(spark, registry, run, model, vocab, scored)
     scored.unpersist()
     split.unpersist()
     reloaded, _ = registry.load(run)
@@ -177,6 +188,82 @@ def failure_risk_scoring(spark, data_dir, registry_root: str | None = None,
     return score_online(spark, store, FP.READ_TIME, registry)
 
 
+def equipment_risk_requests(spark, data_dir, ids: list[str] | None = None, now: str = FP.READ_TIME,
+                            registry_root: str | None = None, store_root: str | None = None):
+    """Failure probability and advice for the requested equipment, by default all under sensor watch.
+
+    Only the requested entries of the online store are scored. Ids without a live entry are
+    reported as not found.
+    """
+    registry = _registry(spark, data_dir, registry_root)
+    newest_or_train(spark, data_dir, registry)
+    wanted = (read_table(spark, data_dir, "sensors").select("equipment_id") if ids is None
+              else spark.createDataFrame([(i,) for i in ids], "equipment_id string"))
+    wanted = wanted.filter("equipment_id is not null").distinct()
+    keys = wanted.select(F.concat(F.lit(S.KEY_PREFIX), "equipment_id").alias("key"))
+    store = FP.published_store(spark, data_dir, store_root).read().join(keys, "key", "left_semi")
+    scored = score_online(spark, store, now, registry)
+    return wanted.join(scored, "equipment_id", "left").select(
+        "equipment_id", F.col("score_source").isNotNull().alias("found"), "failure_probability", "risk_tier",
+        "recommendation", "score_source")
+
+
+# ---------------------------------------------------------------- forecasts
+
+
+def month_starts(first: str, last: str) -> list[str]:
+    """The first of each month from ``first`` to ``last``, both included."""
+    day, end, out = dt.date.fromisoformat(first), dt.date.fromisoformat(last), []
+    while day <= end:
+        out.append(day.isoformat())
+        day = (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return out
+
+
+def forecast_rows(spark: SparkSession, data_dir: str, dates: list[str], days: int) -> DataFrame:
+    """Equipment features as of each date, labelled by whether a failure followed within ``days``."""
+    features = EP.features_for(spark, data_dir, E.as_of_list(spark, dates))
+    return E.forecast_labels(features, read_table(spark, data_dir, "failure_history"), days).select(
+        "equipment_id", "feature_date", *M.CATEGORICAL_INPUTS, *M.NUMERIC_INPUTS, "label")
+
+
+def failure_forecast_dataset(spark, data_dir, dates: list[str] | None = None, days: int = FORECAST_DAYS):
+    return forecast_rows(spark, data_dir, dates or month_starts(*FORECAST_MONTHS), days)
+
+
+def failure_forecast_backtest(spark, data_dir, test_date: str = BACKTEST_DATE, train_dates: list[str] | None = None,
+                              days: int = FORECAST_DAYS, registry_root: str | None = None):
+    """Train on past dates whose outcome is known on ``test_date``, and score both sides.
+
+    Each backtest is kept as a run of a registry of its own, with the test side's metrics; the
+    models that serve scores are not touched.
+    """
+    train_dates = train_dates or month_starts(*BACKTEST_MONTHS)
+    known = dt.date.fromisoformat(test_date) - dt.timedelta(days=days)
+    if dt.date.fromisoformat(max(train_dates)) > known:
+        raise ValueError(f"labels of feature dates after {known} are not known on {test_date}")
+    rows = forecast_rows(spark, data_dir, [*train_dates, test_date], days).persist()
+    try:
+        is_test = F.col("feature_date") == F.lit(test_date).cast("date")
+        train = rows.filter(~is_test)
+        vocab = M.Vocabulary.learn(train)
+        model = M.train_gbt(train.select(M.feature_array(vocab).alias("features"), "label"),
+                            M.class_balance(train).first().pos_weight)
+        vectors = rows.select("equipment_id", "feature_date", F.when(is_test, "test").otherwise("train").alias("side"),
+                              "label", M.feature_array(vocab).alias("features"))
+        scored = M.score(model, vectors, ["equipment_id", "feature_date", "side", "label"])
+        root = registry_root or f"{shared_path(spark, 'backtests', FP.feature_input(spark, data_dir))}/runs"
+        registry = RunRegistry(spark, root)
+        run = registry.next_run()
+        path = f"{registry.path(run)}/scored"
+        scored.write.parquet(path)
+    finally:
+        rows.unpersist()
+    scored = spark.read.schema(scored.schema).parquet(path)
+    save_scored(spark, registry, run, model, vocab, scored.filter("side = 'test'"))
+    return scored
+
+
 def heuristic_risk_advice(spark, data_dir):
     snap = EP.snapshot_at(spark, data_dir)
     return M.recommendations(snap, M.heuristic_probability(F.col("failure_count_90d")),

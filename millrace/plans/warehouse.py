@@ -43,6 +43,10 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.sensor_fact(read_table(spark, data_dir, "sensor_readings"), RUN_TIME, RUN_ID)
 
 
+def sensor_threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dash.threshold_breaches(_fact(spark, data_dir), read_table(spark, data_dir, "sensors"))
+
+
 def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.product_dimension(read_table(spark, data_dir, "clean_products"), RUN_TIME, RUN_ID)
 
