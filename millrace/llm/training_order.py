@@ -28,7 +28,7 @@ LENGTH, FILE_ROWS = 1024, 8192
 #: The pattern that splits a text for the rank files of this vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces of white space and what follows: the pattern never joins characters of two of them.
-CHUNK, UNCLEAR = re.compile(r"\s*\S+|\s+"), re.compile("[\x1c-\x1f]")
+CHUNK, UNCLEAR = re.compile(r"\s*\S+|\s+"), "\x1c\x1d\x1e\x1f"
 #: White space before a space, which the pattern does not split at that space.
 RUNS = tuple(chr(c) + " " for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
@@ -66,7 +66,7 @@ class Encoder:
         """The ids of a whole text and the end mark, which is the first id after the vocabulary."""
         if not text:
             return self.end
-        if UNCLEAR.search(text):
+        if any(mark in text for mark in UNCLEAR):
             return array("H", self.encoding.encode_ordinary(text)).tobytes() + self.end
         if any(run in text for run in RUNS):
             return b"".join(map(self.pieces.__getitem__, CHUNK.findall(text))) + self.end
