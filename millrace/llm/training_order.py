@@ -74,6 +74,24 @@ class Encoder:
         return self.pieces[first] + b"".join(map(self.spaced.__getitem__, rest)) + self.end
 
 
+    def count(self, text: str | None, sizes: dict[str, int], limit: int = 200_000) -> int:
+        """How many ids ``encode`` gives. ``sizes`` remembers those of up to ``limit`` words.
+
+        Only the number matters here, so all words that are not remembered are encoded at once.
+        """
+        if not text or any(mark in text for mark in UNCLEAR) or any(run in text for run in RUNS):
+            return len(self.encode(text)) // 2
+        first, *rest = text.split(" ")
+        known = list(map(sizes.get, rest))
+        total = 1 + len(self.encoding.encode_ordinary(first)) + sum(filter(None, known))
+        new = [word for word, size in zip(rest, known) if size is None]
+        if new and len(sizes) < limit:
+            for word in new:
+                sizes[word] = len(self.encoding.encode_ordinary(" " + word))
+            return total + sum(map(sizes.__getitem__, new))
+        return total + (len(self.encoding.encode_ordinary(" " + " ".join(new))) if new else 0)
+
+
 def kept_encoder(shared: dict) -> Encoder:
     """The encoder of this Python worker, which later tasks find with all pieces it has seen."""
     if "encoder" not in shared:
@@ -132,7 +150,9 @@ def write_in_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     def count(batches):
-        rows = sum(1 for _ in sequences(batches, kept_encoder(shared.value), length))
+        encoder, sizes = kept_encoder(shared.value), {}
+        ids = sum(encoder.count(text.as_py(), sizes) for batch in batches for text in batch.column("text"))
+        rows = -(-ids // length)
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()),
                                           pa.array([rows], pa.int64())], names=["part", "rows"])
 

@@ -211,3 +211,11 @@ def test_tokens_come_back_from_their_places(spark, words, tmp_path):
     ids = np.concatenate([np.fromfile(tmp_path / r.file, "<u2", 64, offset=r.offset) for r in placed])
     texts = [bytes(x[x < 256].astype(np.uint8)).decode() for x in np.split(ids, np.flatnonzero(ids == 256))]
     assert sorted(filter(None, texts)) == sorted(t for _, t, *_ in rows if t)
+
+
+def test_counting_agrees_with_encoding_whatever_is_remembered():
+    encoder = training_order.Encoder({bytes([i]): i for i in range(256)} | {b" a": 256, b"bc": 257})
+    texts = [None, "", " ", "a ", " a", "bc\n", "x \ny", "a  b", "é ñ  b", "it's 12 3,4 \n", "a\x1cb c", "a bc abc 's"] * 2
+    for limit in (0, 3, 100):
+        sizes = {}
+        assert [encoder.count(x, sizes, limit) for x in texts] == [len(encoder.encode(x)) // 2 for x in texts]
