@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import tiktoken
 from pyspark import TaskContext
@@ -27,11 +28,13 @@ from millrace.session import scratch_path
 LENGTH, FILE_ROWS = 1024, 8192
 #: The pattern that splits a text for the rank files of this vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces of white space and what follows: the pattern never joins characters of two of them.
-CHUNK, UNCLEAR = re.compile(r"\s*\S+|\s+"), "\x1c\x1d\x1e\x1f"
-#: White space before a space, which the pattern does not split at that space.
-RUNS = tuple(chr(c) + " " for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-                                    0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+#: What the pattern takes as white space, and such a character before a space. At any other space a
+#: new piece begins.
+WHITE = "".join(map(chr, (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                          0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+RUN = f"[{WHITE}] "
+#: Bytes of text encoded at once; a longer text is taken alone.
+BLOCK = 8_000_000
 ROUNDS = 6
 
 
@@ -40,60 +43,54 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Pieces(dict):
-    """Two-byte ids of each piece of text seen, put after ``prefix``, for up to ``limit`` pieces."""
-
-    def __init__(self, encoding: tiktoken.Encoding, prefix: str = "", limit: int = 800_000) -> None:
-        super().__init__()
-        self.encoding, self.prefix, self.limit = encoding, prefix, limit
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        ids = self[piece] = array("H", self.encoding.encode_ordinary(self.prefix + piece)).tobytes()
-        return ids
-
-
 class Encoder:
-    """Encodes whole texts as the vocabulary's pattern and ranks do, piece by piece."""
+    """Encodes whole texts as the vocabulary's pattern and ranks do, each distinct word of a block once."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.pieces, self.spaced = Pieces(self.encoding), Pieces(self.encoding, " ")
         self.end = array("H", [len(ranks)]).tobytes()
+        self.spaced = np.zeros(len(ranks), bool)
+        self.spaced[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text and the end mark, which is the first id after the vocabulary."""
-        if not text:
-            return self.end
-        if any(mark in text for mark in UNCLEAR):
-            return array("H", self.encoding.encode_ordinary(text)).tobytes() + self.end
-        if any(run in text for run in RUNS):
-            return b"".join(map(self.pieces.__getitem__, CHUNK.findall(text))) + self.end
-        first, *rest = text.split(" ")
-        return self.pieces[first] + b"".join(map(self.spaced.__getitem__, rest)) + self.end
+    def piece(self, text: str) -> bytes:
+        return array("H", self.encoding.encode_ordinary(text)).tobytes() if text else b""
 
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each whole text and the end mark, which is the first id after the vocabulary."""
+        texts = texts.fill_null("")
+        blocks = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BLOCK
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
+        for low, high in zip(cuts, cuts[1:]):
+            yield from self.encode_block(texts[low:high])
 
-    def count(self, text: str | None, sizes: dict[str, int], limit: int = 200_000) -> int:
-        """How many ids ``encode`` gives. ``sizes`` remembers those of up to ``limit`` words.
+    def encode_block(self, texts: pa.Array) -> Iterator[bytes]:
+        """``encode`` for texts without nulls.
 
-        Only the number matters here, so all words that are not remembered are encoded at once.
+        A text is its first word, its other words with the space before them, and a rest encoded by
+        itself: the white space at its end, or all of it where a space follows other white space.
         """
-        if not text or any(mark in text for mark in UNCLEAR) or any(run in text for run in RUNS):
-            return len(self.encode(text)) // 2
-        first, *rest = text.split(" ")
-        known = list(map(sizes.get, rest))
-        total = 1 + len(self.encoding.encode_ordinary(first)) + sum(filter(None, known))
-        new = [word for word, size in zip(rest, known) if size is None]
-        if new and len(sizes) < limit:
-            for word in new:
-                sizes[word] = len(self.encoding.encode_ordinary(" " + word))
-            return total + sum(map(sizes.__getitem__, new))
-        return total + (len(self.encoding.encode_ordinary(" " + " ".join(new))) if new else 0)
+        bodies = pc.if_else(pc.match_substring_regex(texts, RUN), "", pc.utf8_rtrim(texts, WHITE))
+        rests = pc.subtract(pc.binary_length(texts), pc.binary_length(bodies)).to_pylist()
+        split = pc.split_pattern(bodies, " ")
+        words = split.flatten().dictionary_encode()
+        # Only a first word can be empty, and first words are not looked up.
+        distinct = pc.if_else(pc.equal(words.dictionary, ""), "-", words.dictionary)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(distinct)], distinct), " ")[0].as_py()
+        ids = np.frombuffer(self.piece(" " + joined), np.uint16)
+        starts = np.flatnonzero(self.spaced[ids])
+        codes, offsets = words.indices.to_numpy(), split.offsets.to_numpy()
+        sizes = np.diff(starts, append=len(ids))[codes]
+        sizes[offsets[:-1]] = 0
+        ends = np.cumsum(sizes)
+        found = ids[np.repeat(starts[codes] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+        bounds = (2 * np.append(0, ends)[offsets]).tolist()
+        for i, (first, rest) in enumerate(zip(pc.list_element(split, 0).to_pylist(), rests)):
+            tail = self.piece(texts[i].as_py().encode()[-rest:].decode()) if rest else b""
+            yield self.piece(first) + found[bounds[i]:bounds[i + 1]] + tail + self.end
 
 
 def kept_encoder(shared: dict) -> Encoder:
-    """The encoder of this Python worker, which later tasks find with all pieces it has seen."""
+    """The encoder of this Python worker, which later tasks find ready."""
     if "encoder" not in shared:
         shared["encoder"] = Encoder(shared["ranks"])
     return shared["encoder"]
@@ -107,9 +104,9 @@ def sequences(batches, encoder: Encoder, length: int):
     stride = 2 * length
     stream, docs = bytearray(), []
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
             docs.append(doc_id)
-            stream += encoder.encode(text.as_py())
+            stream += ids
             at = 0
             while len(stream) - at >= stride:
                 yield docs, bytes(stream[at:at + stride])
@@ -150,8 +147,8 @@ def write_in_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     def count(batches):
-        encoder, sizes = kept_encoder(shared.value), {}
-        ids = sum(encoder.count(text.as_py(), sizes) for batch in batches for text in batch.column("text"))
+        encoder = kept_encoder(shared.value)
+        ids = sum(len(text) // 2 for batch in batches for text in encoder.encode(batch.column("text")))
         rows = -(-ids // length)
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()),
                                           pa.array([rows], pa.int64())], names=["part", "rows"])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ DOCS = "doc_id long, text string, source string, score string"
 
 @pytest.fixture(scope="module")
 def words():
-    random = np.random.default_rng(3)
+    rng = np.random.default_rng(3)
     names = np.array([f"w{i}" for i in range(400)])
-    return lambda n: list(random.choice(names, n))
+    return lambda n: list(rng.choice(names, n))
 
 
 def odd_rows():
@@ -213,9 +215,13 @@ def test_tokens_come_back_from_their_places(spark, words, tmp_path):
     assert sorted(filter(None, texts)) == sorted(t for _, t, *_ in rows if t)
 
 
-def test_counting_agrees_with_encoding_whatever_is_remembered():
-    encoder = training_order.Encoder({bytes([i]): i for i in range(256)} | {b" a": 256, b"bc": 257})
-    texts = [None, "", " ", "a ", " a", "bc\n", "x \ny", "a  b", "é ñ  b", "it's 12 3,4 \n", "a\x1cb c", "a bc abc 's"] * 2
-    for limit in (0, 3, 100):
-        sizes = {}
-        assert [encoder.count(x, sizes, limit) for x in texts] == [len(encoder.encode(x)) // 2 for x in texts]
+def test_texts_encoded_by_the_block_equal_texts_encoded_alone(monkeypatch):
+    encoder = training_order.Encoder({bytes([i]): i for i in range(256)} | {b" a": 256, b"bc": 257, b" \n": 258})
+    parts = ["a", "bc", " ", " ", " ", "  ", "\n", "\t", "'s", "'", "12", "-", "\x1c", "\xa0", "\u2003", "é", "漢", "?!"]
+    rng = random.Random(3)
+    texts = [None, "", " ", "a ", " a"] + ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    alone = [encoder.piece(text or "") + encoder.end for text in texts]
+    for size in (1, 100, 8_000_000):
+        monkeypatch.setattr(training_order, "BLOCK", size)
+        assert list(encoder.encode(pa.array(texts))) == alone
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
