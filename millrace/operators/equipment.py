@@ -10,7 +10,7 @@ as-of date reaches its row, so a backfill never sees the future.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import bands
@@ -102,69 +102,70 @@ def as_of_list(spark, dates: list[str]) -> DataFrame:
         F.col("d").cast("date").alias("as_of"))
 
 
-def _expanded_events(timeline: DataFrame, dates: DataFrame) -> DataFrame:
-    """Each event paired with every as-of date whose windows may hold it.
+def _daily_totals(timeline: DataFrame) -> DataFrame:
+    """Events of each equipment added up per day, so a busy one shrinks to a row per day."""
+    maint, fail = F.col("event_type") == "maintenance", F.col("event_type") == "failure"
+    day = F.unix_date("maintenance_date")
+    return (timeline.filter("equipment_id is not null and maintenance_date is not null")
+            .groupBy("equipment_id", day.alias("day")).agg(
+                F.count(F.lit(1)).alias("events"), F.count_if(maint).alias("services"),
+                F.count_if(fail).alias("failures"),
+                *[f(F.when(fail, F.col(c))).alias(f"{name}_{c}")
+                  for c in ["downtime_hours", "severity_weight"]
+                  for name, f in [("sum", F.sum), ("count", F.count)]],
+                F.sum(F.when(fail, F.col("maintenance_cost"))).alias("repair_cost")))
 
-    Maintenance events reach every later date (their date is the latest maintenance until a
-    newer one); failures reach the next ``RISK_DAYS`` days, the longest failure window. The
-    date frame is broadcast, so this is a map-side range join with no shuffle.
-    """
-    d, a = F.col("maintenance_date"), F.col("as_of")
-    is_maint = F.col("event_type") == "maintenance"
-    bounds = dates.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
-    ev = timeline.filter(F.col("equipment_id").isNotNull() & (d <= F.lit(bounds.hi))
-                         & (d >= F.date_sub(F.lit(bounds.lo), RISK_DAYS)))
-    reach = (a >= d) & (is_maint | (a <= F.date_add(d, RISK_DAYS)))
-    return ev.join(F.broadcast(dates), reach, "inner")
 
+def _with_window_stats(staged: DataFrame, timeline: DataFrame) -> DataFrame:
+    """``staged`` (equipment and ``as_of``) with each row's look-back figures.
 
-def _window_stats(expanded: DataFrame) -> DataFrame:
-    a, d = F.col("as_of"), F.col("maintenance_date")
-    maint = F.col("event_type") == "maintenance"
-    fail = F.col("event_type") == "failure"
-    fail90 = fail & (d >= F.date_sub(a, FAIL_DAYS))
-    in_year = d >= F.date_sub(a, RISK_DAYS)
-    return expanded.groupBy("equipment_id", "as_of").agg(
-        F.max(F.when(maint, d)).alias("recent_maintenance_date"),
-        F.count_if(maint & (d >= F.date_sub(a, MAINT_DAYS))).cast("bigint")
-        .alias("maintenance_count_30d"),
-        F.count_if(fail90).cast("bigint").alias("failure_count_90d"),
-        _mean(F.when(fail90, F.col("downtime_hours"))).alias("avg_downtime_hours_90d"),
-        F.sum(F.when(fail90, F.col("maintenance_cost"))).cast("decimal(20,2)")
-        .alias("total_repair_cost_90d"),
-        _mean(F.when(fail90, F.col("severity_weight"))).alias("avg_severity_score_90d"),
-        F.count_if(in_year).alias("events_365d"),
-        F.count_if(fail & in_year).alias("failures_365d"))
+    The rows lie among the daily totals of their equipment, and windows over days add up what
+    came before each: work grows with events plus rows, never with events times dates.
+    """
+    daily = _daily_totals(timeline)
+    rows = (staged.withColumn("day", F.unix_date("as_of"))
+            .unionByName(daily, allowMissingColumns=True))
+    by_day = Window.partitionBy("equipment_id").orderBy("day")
+
+    def total(column: str, days: int) -> Column:
+        kind = daily.schema[column].dataType
+        return F.sum(column).over(by_day.rangeBetween(-days, 0)).cast(kind)
+
+    def mean(column: str) -> Column:
+        count = total(f"count_{column}", FAIL_DAYS).cast("decimal(20,0)")
+        return F.try_divide(total(f"sum_{column}", FAIL_DAYS), count).cast("double")
+
+    last = F.max(F.when(F.col("services") > 0, F.col("day"))).over(
+        by_day.rangeBetween(Window.unboundedPreceding, 0))
+    return rows.select(
+        *staged.columns, F.date_from_unix_date(last).alias("last_maintenance_date"),
+        total("services", MAINT_DAYS).alias("maintenance_count_30d"),
+        total("failures", FAIL_DAYS).alias("failure_count_90d"),
+        mean("downtime_hours").alias("avg_downtime_hours_90d"),
+        total("repair_cost", FAIL_DAYS).cast("decimal(20,2)").alias("total_repair_cost_90d"),
+        mean("severity_weight").alias("avg_severity_score_90d"),
+        total("events", RISK_DAYS).alias("events_365d"),
+        total("failures", RISK_DAYS).alias("failures_365d")).filter("as_of is not null")
 
 
 def equipment_features(equipment: DataFrame, timeline: DataFrame, dates: DataFrame,
                        run_ts: Column) -> DataFrame:
     """The 18 equipment features for every as-of date in ``dates`` (column ``as_of``).
 
-    The date frame is bounded by the requested range and broadcast; the type-risk table has
-    one row per type and date, and adaptive execution broadcasts it when it is small.
+    Two frames are broadcast: the dates, bounded by the requested range, and the type risk, with
+    one row per date and type of the short list of equipment types.
     """
-    staged = _staged_over(equipment, F.broadcast(dates))
-    stats = _window_stats(_expanded_events(timeline, dates))
-    first = dates.agg(F.min("as_of")).first()[0]
-    older = (timeline.filter(F.col("equipment_id").isNotNull()
-                             & (F.col("event_type") == "maintenance")
-                             & (F.col("maintenance_date") < F.date_sub(F.lit(first), RISK_DAYS)))
-             .groupBy("equipment_id").agg(F.max("maintenance_date").alias("older_maintenance_date")))
-
-    per_unit = staged.join(stats, ["equipment_id", "as_of"], "left")
+    per_unit = _with_window_stats(_staged_over(equipment, F.broadcast(dates)), timeline)
     type_risk = (per_unit.groupBy("equipment_type", "as_of").agg(
         F.count_if(F.col("events_365d") > 0).alias("equipment_count"),
         F.coalesce(F.sum("failures_365d"), F.lit(0)).alias("total_failures"))
         .select("equipment_type", "as_of",
                 safe_ratio(F.col("total_failures"), F.col("equipment_count"))
                 .alias("equipment_type_risk_score")))
-    joined = (per_unit.join(older, "equipment_id", "left")
-              .join(type_risk, ["equipment_type", "as_of"], "left"))
+    joined = per_unit.join(F.broadcast(type_risk), ["equipment_type", "as_of"], "left")
 
     age = F.col("age_days")
-    last_maint = F.greatest(F.col("recent_maintenance_date"), F.col("older_maintenance_date"))
-    since = F.coalesce(F.datediff(F.col("as_of"), last_maint), age).cast("int")
+    since = F.coalesce(F.datediff("as_of", "last_maintenance_date"), age).cast("int")
     zero = F.lit(0)
     f90 = F.coalesce(F.col("failure_count_90d"), zero.cast("bigint"))
     return joined.select(
