@@ -114,22 +114,14 @@ def available_in_tier(dim: DataFrame, tier: str = "budget") -> DataFrame:
             .select("product_id", "product_name", "price", "stock_quantity", "category"))
 
 
+def top_distinct(df: DataFrame, n: int, column: str, step: Column, ties: list) -> DataFrame:
+    """The first ``n`` distinct rows by ``column`` descending, then ``ties``.
 
-def top_distinct(df: DataFrame, n: int, order: list) -> DataFrame:
-    """The first ``n`` distinct rows of ``df`` in ``order``, without de-duplicating all of it.
-
-    Takes the first ``m`` rows (a per-task top-k, no full shuffle), removes repeats among
-    them, and doubles ``m`` until ``n`` distinct rows remain or the input is exhausted. The
-    first ``m`` rows hold every distinct row ranked above the ``m``-th, so the answer is exact.
+    ``step`` rounds ``column`` down, such as to the minute. Each step in use holds at least one
+    distinct row, so the highest ``n`` steps hold the answer: one small aggregate finds where they
+    begin, and only rows from there on are read in full and freed of repeats.
     """
-    m = max(n, 1) * 2
-    total = None
-    while True:
-        head = df.orderBy(*order).limit(m)
-        distinct = head.dropDuplicates()
-        if distinct.count() >= n:
-            return distinct.orderBy(*order).limit(n)
-        total = df.count() if total is None else total
-        if m >= total:
-            return distinct.orderBy(*order).limit(n)
-        m *= 2
+    steps = df.select(step.alias("step")).distinct().orderBy(F.desc("step")).limit(n)
+    start = steps.agg(F.when(F.count("step") == n, F.min("step"))).first()[0]
+    head = df if start is None else df.filter(F.col(column) >= F.lit(start))
+    return head.dropDuplicates().orderBy(F.desc(column), *ties).limit(n)

@@ -139,7 +139,7 @@ def hourly_sensor_pattern(spark, data_dir):
 def latest_readings(spark, data_dir, n: int = 10):
     """The newest readings; only the newest rows are de-duplicated, never the whole history."""
     readings = read_table(spark, data_dir, "sensor_readings").select(*wh.READING_COLUMNS)
-    newest = wh.top_distinct(readings, n, [F.desc("time"), F.asc("sensor_id")])
+    newest = wh.top_distinct(readings, n, "time", F.date_trunc("minute", "time"), [F.asc("sensor_id")])
     return dash.latest_readings(wh.sensor_fact(newest, RUN_TIME, RUN_ID), n)
 
 
