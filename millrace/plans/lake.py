@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import ts_utc
 from millrace.plans import products as PP
-from millrace.session import scratch_path
+from millrace.session import scratch_path, shared_path
 from millrace.sources import lake
 from millrace.sources.tables import SCHEMAS, read_table
 
@@ -53,22 +53,29 @@ def lake_export_run(spark, data_dir, lake_root: str | None = None):
 
 
 def store_tables(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
-    """Store the operational tables with this project's writers; returns table -> folder."""
-    zones = PP.import_zones(spark, data_dir, f"{root}/zones")
+    """Store the operational tables that ``root`` lacks; returns table -> folder."""
+    zones = PP.ProductZones(f"{root}/zones")
+    if not lake.path_exists(spark, f"{zones.root}/{lake.COMMITTED}"):
+        PP.import_zones(spark, data_dir, zones.root)
+        lake.commit(spark, zones.root)
     paths = {"raw_products": zones.raw, "clean_products": zones.clean_version(1),
              "quarantine_products": zones.quarantine}
     for t, col in [("sensor_readings", "time"), ("sensor_readings_invalid", "time"),
                    ("sensor_events", "timestamp")]:
-        path = f"{root}/timeseries/{t}"
+        path = paths[t] = f"{root}/timeseries/{t}"
+        if lake.path_exists(spark, f"{path}/{lake.COMMITTED}"):
+            continue
         dated = read_table(spark, data_dir, t).withColumn("date", F.to_date(col))
         sort = ["sensor_id", col]
         lake.write_partitions(dated, path, "date", sort_within=sort)
-        paths[t] = path
+        lake.commit(spark, path)
     return paths
 
 
 def table_inventory(spark, data_dir, root: str | None = None):
-    paths = store_tables(spark, data_dir, root or scratch_path(spark, "stored"))
+    """Rows, bytes and partitions of the stored tables; the same input is stored only once."""
+    version = lake.input_version(spark, data_dir, INVENTORY_TABLES)
+    paths = store_tables(spark, data_dir, root or shared_path(spark, "stored", version))
     return lake.table_inventory(spark, {t: paths[t] for t in INVENTORY_TABLES})
 
 
