@@ -194,28 +194,26 @@ def load_masters(spark: SparkSession, tables: dict[str, tuple[DataFrame, str, st
     """
     report = []
     for name, (rows, key, order_col) in tables.items():
-        path = f"{root}/{name}"
+        path, aside = f"{root}/{name}", f"{root}/_rejected/{name}"
         target = (spark.read.schema(rows.schema).parquet(path) if lake.path_exists(spark, path)
                   else spark.createDataFrame([], rows.schema))
-        rejected = spark.createDataFrame([], rows.schema)
+        total, rejected = rows.count(), 0
         if name != "equipment" and "equipment_id" in rows.columns:
             parents = spark.read.parquet(f"{root}/equipment").select("equipment_id")
-            known = rows.join(parents.withColumn("_known", F.lit(True)), "equipment_id", "left")
-            orphan = F.col("equipment_id").isNotNull() & F.col("_known").isNull()
-            rejected = known.filter(orphan).select(*rows.columns)
-            rows = known.filter(~orphan).select(*rows.columns)
+            orphans = rows.filter("equipment_id is not null").join(parents, "equipment_id", "left_anti")
+            (orphans.select(*rows.columns, F.lit("unknown equipment_id").alias("reason"))
+             .write.mode("overwrite").parquet(aside))
+            rejected = spark.read.parquet(aside).count()
+            known = parents.withColumn("_known", F.lit(True))
+            rows = (rows.join(known, "equipment_id", "left")
+                    .filter("equipment_id is null or _known").select(*rows.columns))
         # The insert set is cut from its lineage before the append, so a recomputation can
         # never re-read the rows being appended to the same table.
         checkpoint_root(spark)
         new = insert_if_absent(target, rows, key, order_col).checkpoint()
         inserted = new.count()
         new.write.mode("append").parquet(path)
-        rejected_n = rejected.count()
-        if rejected_n:
-            (rejected.withColumn("reason", F.lit("unknown equipment_id"))
-             .write.mode("overwrite").parquet(f"{root}/_rejected/{name}"))
-        total = rows.count() + rejected_n
-        report.append((name, inserted, total - inserted - rejected_n, rejected_n))
+        report.append((name, inserted, total - inserted - rejected, rejected))
     return spark.createDataFrame(
         report, "table_name string, inserted bigint, skipped bigint, rejected bigint")
 
