@@ -17,6 +17,8 @@ after a stop without losing or repeating a micro-batch.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from millrace.sources.tables import SCHEMAS
 DEDUP_HORIZON_HOURS = 24
 READING_COLUMNS = ["time", "sensor_id", "temperature", "humidity", "pressure", "location"]
 REJECT_COLUMNS = ["msg_partition", "msg_offset", "time", "sensor_id", "raw_data", "issues"]
+ARRIVAL_COLUMNS = ["msg_partition", "msg_offset", "ingest_ts"]
 COUNTER_COLUMNS = ["processed", "valid", "duplicates", "missing_fields", "out_of_range",
                    "late_data", "other_errors"]
 MEMORY_SCHEMA = "pair_sensor string, pair_time string, last_arrival timestamp"
@@ -83,14 +86,14 @@ def validated(checked: DataFrame) -> DataFrame:
 
 def accepted_readings(checked: DataFrame) -> DataFrame:
     ok = checked.filter(~F.col("is_duplicate") & (F.size("issues") == 0))
-    return ok.select(*R.reading_columns())
+    return ok.select(*R.reading_columns(), *ARRIVAL_COLUMNS)
 
 
 def rejects(checked: DataFrame) -> DataFrame:
     bad = checked.filter(~F.col("is_duplicate") & (F.size("issues") > 0))
     sid = F.when(R.k("sensor_id") == "string", R.t("sensor_id"))
     return bad.select(
-        "msg_partition", "msg_offset",
+        *ARRIVAL_COLUMNS,
         F.coalesce(F.col("event_time"), F.col("ingest_ts")).alias("time"),
         F.coalesce(sid, F.lit("unknown")).alias("sensor_id"),
         F.col("value").alias("raw_data"), F.array_join("issues", ", ").alias("issues"))
@@ -163,13 +166,20 @@ class ConsumerTables:
 
 
 def _recent_memory(spark: SparkSession, tables: ConsumerTables, batch_id: int,
-                   since) -> DataFrame | None:
-    if not lake.path_exists(spark, tables.memory):
+                   since: datetime) -> DataFrame | None:
+    """Pairs that earlier micro-batches saw from ``since`` on.
+
+    Only the folders of those days are listed and read, so the work does not grow with the
+    stream's age. One day more covers the clock's time zone.
+    """
+    first = (since - timedelta(days=1)).date().isoformat()
+    days = [d for d in lake.partition_values(spark, tables.memory, "arrival_date") if d >= first]
+    if not days:
         return None
-    mem = spark.read.schema(MEMORY_SCHEMA + ", arrival_date date, batch_id bigint") \
-        .parquet(tables.memory)
+    mem = (spark.read.schema(MEMORY_SCHEMA + ", arrival_date date, batch_id bigint")
+           .option("basePath", tables.memory)
+           .parquet(*[f"{tables.memory}/arrival_date={d}" for d in days]))
     return mem.filter((F.col("batch_id") < batch_id)
-                      & (F.col("arrival_date") >= F.to_date(F.lit(since)) - 1)
                       & (F.col("last_arrival") >= F.lit(since))).select(
         "pair_sensor", "pair_time", "last_arrival")
 
@@ -257,6 +267,14 @@ def read_rejects(spark: SparkSession, tables: ConsumerTables) -> DataFrame:
     return spark.read.parquet(tables.rejects).select(*REJECT_COLUMNS)
 
 
+def read_arrivals(spark: SparkSession, tables: ConsumerTables) -> DataFrame:
+    """Where and when each message arrived that is not a re-send, accepted or not."""
+    sinks = [spark.read.parquet(path).select(*ARRIVAL_COLUMNS)
+             for path in (tables.readings, tables.rejects) if lake.path_exists(spark, path)]
+    empty = spark.createDataFrame([], "msg_partition int, msg_offset bigint, ingest_ts timestamp")
+    return reduce(DataFrame.unionByName, sinks, empty)
+
+
 def read_counters(spark: SparkSession, tables: ConsumerTables) -> DataFrame:
     if not lake.path_exists(spark, tables.counters):
         schema = ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS)

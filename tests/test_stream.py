@@ -59,6 +59,8 @@ def test_stream_over_batches_and_restart_equals_one_batch(spark, small_dir, tmp_
     once = SP.sensor_stream_quality_counters(spark, small_dir, str(tmp_path / "whole2")).first()
     assert counts == once
     assert counts.processed == read_table(spark, small_dir, "sensor_messages").count()
+    # Re-sends of messages from before the restart are still known.
+    assert_same(C.read_arrivals(spark, tables), SP.SENSOR_STREAM_DEDUP_SQL, small_dir)
 
 
 def test_retried_batch_does_not_double(spark, small_dir, tmp_path):
