@@ -1,10 +1,10 @@
 """Mix sources to target weights by pivotal dependent rounding.
 
 A source's target divided by its size is the number of copies that each of its documents should
-get, a whole part and a fraction. Rounding pairs two fractions at a time and moves mass between
-them at random until one is whole, so every document keeps its expected copies while the total
-hardly moves. Blocks of a source are rounded in parallel; the one fraction each leaves goes to the
-next level of a reduction tree.
+get, a whole part and a fraction. Rounding pairs two fractions at a time and moves words between
+them at random until one is whole, so every document keeps its expected copies and the source keeps
+its words. Blocks of a source are rounded in parallel; the one fraction each leaves goes to the next
+level of a reduction tree, where a draw rounds the last one.
 """
 
 from __future__ import annotations
@@ -17,42 +17,37 @@ from millrace.llm.common import read_table, small_side, written
 
 #: Documents that one task rounds at a time.
 BLOCK = 20_000
-#: Roundings that a block is tried with.
-TRIES = 8
+#: A source's last block is rounded anew until its words are this near to their target, as a share of
+#: it, or it has been tried this often.
+NEAR, TRIES = 0.002, 64
 #: A source is repeated at most this often.
 MOST_COPIES = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def pivotal_rounding(parts: np.ndarray, draws: np.ndarray) -> np.ndarray:
+def pivotal_rounding(parts: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Round fractions to 0 or 1, but for one that may stay a fraction.
 
-    The sum is kept, and each fraction is the expected value of its result. ``draws`` holds one
-    uniform number for each.
+    The sum of ``parts * sizes`` is kept, and each fraction is the expected value of its result.
+    ``sizes`` are above 0, and ``draws`` holds one uniform number for each.
     """
-    out = parts.astype(float)
-    open_one, eps = -1, 1e-9
-    for i, draw in enumerate(draws):
+    out, eps = parts.tolist(), 1e-9
+    left = -1
+    for i, (size, draw) in enumerate(zip(sizes.tolist(), draws.tolist())):
+        if left >= 0 and eps < out[i] < 1 - eps:
+            other = sizes[left]
+            gain = min((1 - out[left]) * other, out[i] * size)
+            loss = min(out[left] * other, (1 - out[i]) * size)
+            moved = gain if draw * (gain + loss) < loss else -loss
+            out[left] += moved / other
+            out[i] -= moved / size
+            if not eps < out[left] < 1 - eps:
+                out[left], left = round(out[left]), -1
         if not eps < out[i] < 1 - eps:
             out[i] = round(out[i])
-            continue
-        if open_one < 0:
-            open_one = i
-            continue
-        a, b = out[open_one], out[i]
-        total = a + b
-        if total < 1:
-            first_wins = draw * total < a
-            high, low = total, 0.0
-        else:
-            first_wins = draw * (2 - total) < 1 - b
-            high, low = 1.0, total - 1
-        out[open_one], out[i] = (high, low) if first_wins else (low, high)
-        still = [k for k in (open_one, i) if eps < out[k] < 1 - eps]
-        for k in {open_one, i} - set(still):
-            out[k] = round(out[k])
-        open_one = still[0] if still else -1
-    return out
+        elif left < 0:
+            left = i
+    return np.array(out, float)
 
 
 def with_targets(sources: DataFrame, weights: tuple[int, ...]) -> DataFrame:
@@ -86,15 +81,26 @@ def uniform(*columns: object) -> F.Column:
 
 
 def round_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Round one block, and keep that of ``TRIES`` results whose words are nearest to their target.
+    """Round one block, and keep the result whose words are nearest to their target.
 
-    Large documents come first, so that those that trade copies are of like size.
+    Large documents come first, so that those that trade copies are of like size. Where ``last``
+    is set, no level follows, and a draw rounds the fraction that is left.
     """
     rows = rows.sort_values(["size", "draw", "doc_id"], ascending=False, kind="stable")
     parts, sizes = rows["part"].to_numpy(), rows["size"].to_numpy()
+    target = sizes @ (rows["whole"].to_numpy() + parts)
     random = np.random.default_rng((rows["draw"].to_numpy() * 2**40).astype(np.int64))
-    tries = (pivotal_rounding(parts, draws) for draws in random.random((TRIES, len(rows))))
-    return rows.assign(part=min(tries, key=lambda out: abs(sizes @ (out - parts))))
+    best, least = parts, np.inf
+    for _ in range(TRIES):
+        out = pivotal_rounding(parts, np.maximum(sizes, 0.001), random.random(len(rows)))
+        if rows["last"].iloc[0]:
+            out = np.where(out % 1 > 0, random.random() < out, out)
+        error = abs(sizes @ (out - parts))
+        if error < least:
+            best, least = out, error
+        if least <= NEAR * target:
+            break
+    return rows.assign(part=best).drop(columns=["block", "last"])
 
 
 def planned_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
@@ -117,18 +123,16 @@ def planned_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed:
     while left:
         blocks = F.ceil(F.col("rows") / BLOCK)
         rows = (rows.withColumn("draw", uniform("doc_id", "size", F.lit(seed), F.lit(level)))
-                .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed + level)), blocks)))
-        fields = rows.drop("block").schema
-        rows = written(rows.groupBy("source", "block").applyInPandas(
-            lambda block: round_block(block.drop(columns="block")), fields), "rounded")
+                .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed + level)), blocks))
+                .withColumn("last", blocks == 1))
+        fields = rows.drop("block", "last").schema
+        rows = written(rows.groupBy("source", "block").applyInPandas(round_block, fields), "rounded")
         done.append(rows.where("part in (0, 1)"))
         rows = rows.where("part not in (0, 1)").drop("draw").withColumn("rows", blocks)
         left, level = 0 if left <= BLOCK else -(-left // BLOCK), level + 1
-    # One fraction of each source is left at the root of the tree; a last draw rounds it.
-    rest = rows.withColumn("part", (uniform("source", F.lit(seed)) < F.col("part")).cast("double"))
     for level_rows in done:
-        rest = rest.unionByName(level_rows.drop("draw"))
-    return rest.select("doc_id", "source", "size", "source_size", "target",
+        rows = rows.unionByName(level_rows.drop("draw"))
+    return rows.select("doc_id", "source", "size", "source_size", "target",
                        (F.col("whole") + F.col("part")).cast("int").alias("copies"))
 
 

@@ -90,15 +90,24 @@ def test_benchmark_passages_are_found_in_several_passes(spark, words, monkeypatc
         assert all((r.n_words, r.n, r["items"]) == plain(r.text) for r in rows)
 
 
-def test_rounding_keeps_sums_and_expected_copies():
+@pytest.mark.parametrize("sizes", [np.ones(9), np.array([900.0, 300, 40, 30, 20, 9, 5, 1, 0.001])])
+def test_rounding_keeps_words_and_expected_copies(sizes):
     random = np.random.default_rng(1)
     parts = random.random(9)
-    tries = np.array([mixing.pivotal_rounding(parts, random.random(9)) for _ in range(4000)])
-    assert np.allclose(tries.sum(axis=1), parts.sum())
+    tries = np.array([mixing.pivotal_rounding(parts, sizes, random.random(9)) for _ in range(4000)])
+    assert np.allclose(tries @ sizes, parts @ sizes)
     assert np.abs(tries.mean(axis=0) - parts).max() < 0.05
     assert ((tries > 0) & (tries < 1)).sum(axis=1).max() <= 1
 
 
+def test_mix_comes_near_the_target_of_a_source_with_one_large_document(spark, words):
+    rows = [(i, " ".join(words(5 + i % 30)), "ab"[i % 2]) for i in range(100)] + [(100, " ".join(words(900)), "a")]
+    plan = mixing.planned_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "ab":
+        own = [r for r in plan if r.source == source]
+        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) < 10
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark, words, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK", 50)  # several levels of the reduction tree
     rows = [(i, " ".join(words(5 + i % 30)), "abc"[i % 3], None) for i in range(600)] + odd_rows()
@@ -107,7 +116,7 @@ def test_mix_comes_near_its_targets_and_repeats(spark, words, monkeypatch):
     assert len(plan) == len(rows) and sorted(map(str, plan)) == sorted(map(str, mixing.planned_copies(docs).collect()))
     for source in "abc":
         own = [r for r in plan if r.source == source]
-        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) < 60
+        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) < 30
         assert max(r.copies for r in own) <= 3
     assert mixing.mix(docs).columns == docs.columns
     assert mixing.mix(docs.limit(0)).count() == 0
