@@ -108,7 +108,8 @@ def planned_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed:
 
     ``size`` is the number of words, 0 for a null text; rows without a source form a source of
     their own. The same rows and seed give the same copies. Documents of a source without any
-    words get no copy.
+    words get no copy. Where one document holds over a third of its source's words, whole copies can
+    miss the target by up to half of that document.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = written(docs.select(F.col("doc_id").cast("long"), "source", size.alias("size")), "sizes")

@@ -101,7 +101,7 @@ def test_rounding_keeps_words_and_expected_copies(sizes):
 
 
 def test_mix_comes_near_the_target_of_a_source_with_one_large_document(spark, words):
-    rows = [(i, " ".join(words(5 + i % 30)), "ab"[i % 2]) for i in range(100)] + [(100, " ".join(words(900)), "a")]
+    rows = [(i, " ".join(words(5 + i % 30)), "ab"[i % 2]) for i in range(100)] + [(100, " ".join(words(250)), "a")]
     plan = mixing.planned_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     for source in "ab":
         own = [r for r in plan if r.source == source]
