@@ -201,6 +201,28 @@ def test_personal_data_by_place_and_redaction(spark):
     assert "1111" not in personal_data.redacted(docs).first().text
 
 
+def test_other_ways_to_write_personal_data_are_found_however_frequent(spark):
+    """Addresses and numbers are made up for the test."""
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    rows = []
+    for i in range(1200):
+        name, phone = "".join(rng.choices("abcdefgh", k=rng.randint(3, 9))), f"({digits(3)}) 555-{digits(4)}"
+        if i % 6 == 0:
+            rows.append((i, f"write to {name}@mail.example.com or ring +1 {phone} today", None, None))
+        elif i % 6 == 1:
+            rows.append((i, f"look (at) {name} on 20{digits(2)}-0{rng.randint(1, 9)}-1{digits(1)} for item {digits(8)} today", None, None))
+        else:
+            rows.append((i, f"write to {name} (at) mail.example.com, or ring {phone} today",
+                         f"{name} (at) mail.example.com", phone))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, address_in string, phone_in string")
+    found = personal_data.personal_data(docs).collect()
+    for kind, wanted in (("address", "address_in"), ("number", "phone_in")):
+        hits = [r[wanted] in [x.value for x in r[kind]] for r in found if r[wanted]]
+        assert sum(hits) >= 0.95 * len(hits)
+        assert not [x.value for r in found if not r[wanted] for x in r[kind]]
+
+
 def test_preferences_share_their_longest_prompt(spark):
     """The turns are made up for the test."""
     turns = "conv_id long, turn long, role string, text string"
