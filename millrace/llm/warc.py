@@ -1,7 +1,8 @@
 """Web archives: one compressed WARC record per page, and a reader that survives damage.
 
 The reader checks every record. Where a check fails it searches for the next compressed member or
-version line that starts a valid record, goes on there, and reports the bytes between as a gap.
+version line that starts a valid record, goes on there, and reports the bytes between as a gap. It
+does so within the unpacked content of a member too, and keeps what a damaged member holds before its break.
 """
 
 from __future__ import annotations
@@ -52,15 +53,34 @@ def record(page: dict, payload: bytes) -> bytes:
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def member(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the compressed member at ``start`` and where it ends; raises if it is damaged."""
-    unpack, out, at = zlib.decompressobj(31), [], start
+def member(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """The content of the compressed member at ``start``, where it ends, and what broke it off, if anything.
+
+    A failing call gives no output, so the stretch before a break is unpacked again in smaller steps.
+    """
+    unpack, out, at, step = zlib.decompressobj(31), [], start, 65536
     while not unpack.eof:
         if at >= len(data):
-            raise ValueError("compressed member is cut off")
-        out.append(unpack.decompress(data[at:at + 65536]))
-        at += 65536
-    return b"".join(out), min(at, len(data)) - len(unpack.unused_data)
+            return b"".join(out), len(data), "compressed member is cut off"
+        before = unpack.copy()
+        try:
+            out.append(unpack.decompress(data[at:at + step]))
+            at += step
+        except zlib.error as error:
+            if step == 1:
+                return b"".join(out), at, str(error)
+            unpack, step = before, step // 16
+    return b"".join(out), min(at, len(data)) - len(unpack.unused_data), None
+
+
+def packed_size(data: bytes, start: int, size: int) -> int:
+    """Bytes of the compressed member at ``start`` that hold the first ``size`` bytes of its content."""
+    unpack, at = zlib.decompressobj(31), start
+    while size > 0:
+        piece = data[at:at + 65536]
+        size -= len(unpack.decompress(piece, size))
+        at += len(piece) - len(unpack.unconsumed_tail) - len(unpack.unused_data)
+    return at - start
 
 
 def parsed(data: bytes, start: int) -> tuple[dict, int]:
@@ -89,32 +109,70 @@ def parsed(data: bytes, start: int) -> tuple[dict, int]:
             "payload": None if kind == "revisit" else payload}, end + 4
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """Every valid record of an archive file, and a ``gap`` for each stretch that holds none."""
+def unpacked_records(content: bytes) -> Iterator[tuple[int, dict]]:
+    """Every valid record of a member's content and a ``gap`` for each stretch without one, with their ends."""
     at, bad_from, problem = 0, None, None
-    while at < len(data):
+    while at < len(content):
         try:
-            if data.startswith(GZIP, at):
-                content, end = member(data, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    fields, inner = parsed(content, inner)
-                    found.append(fields)
-            else:
-                fields, end = parsed(data, at)
-                found = [fields]
-        except (ValueError, zlib.error) as error:
+            fields, end = parsed(content, at)
+        except ValueError as error:
             if bad_from is None:
                 bad_from, problem = at, str(error)
-            following = START.search(data, at + 1)
-            at = following.start() if following else len(data)
+            following = content.find(VERSION, at + 1)
+            at = following if following >= 0 else len(content)
             continue
         if bad_from is not None:
-            yield {"record_type": "gap", "offset": bad_from, "end": at, "problem": problem}
+            yield at, {"record_type": "gap", "problem": f"{problem} (unpacked bytes {bad_from} to {at})"}
             bad_from = None
-        for fields in found:
-            yield fields | {"offset": at, "end": end}
+        yield end, fields
+        at = end
+    if bad_from is not None:
+        yield at, {"record_type": "gap", "problem": f"{problem} (unpacked bytes {bad_from} to {at})"}
+
+
+def salvage(data: bytes) -> Iterator[dict]:
+    """Every valid record of an archive file, and a ``gap`` for each stretch that holds none.
+
+    Records and gaps within a compressed member have the member's place.
+    """
+    at, bad_from, problem = 0, None, None
+    while at < len(data):
+        found, broken, end = [], None, at + 1
+        if data.startswith(GZIP, at):
+            content, member_end, broken = member(data, at)
+            found = list(unpacked_records(content))
+            last = max((size for size, fields in found if "problem" not in fields), default=0)
+            failed = broken or (found[0][1]["problem"] if found and not last else None)
+            if broken:
+                # What follows the last valid record belongs to the break.
+                found = [x for x in found if x[0] <= last]
+                # Without its last byte, as the call for that one would run on into the break.
+                end = at + packed_size(data, at, last - 1) if last else at + 1
+            else:
+                end = member_end
+            if last:
+                failed = None
+        else:
+            try:
+                fields, end = parsed(data, at)
+                found, failed = [(end, fields)], None
+            except ValueError as error:
+                failed = str(error)
+        if failed:
+            if bad_from is None:
+                bad_from, problem = at, failed
+        else:
+            if bad_from is not None:
+                yield {"record_type": "gap", "offset": bad_from, "end": at, "problem": problem}
+                bad_from = None
+            for _, fields in found:
+                yield fields | {"offset": at, "end": end}
+            if broken:
+                bad_from, problem = end, broken
         at = end
+        if bad_from is not None:
+            following = START.search(data, at)
+            at = following.start() if following else len(data)
     if bad_from is not None:
         yield {"record_type": "gap", "offset": bad_from, "end": len(data), "problem": problem}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 import random
 import re
 import zlib
@@ -188,6 +190,25 @@ def test_archives_are_read_past_damage(spark, tmp_path):
     assert {x["page_id"] for x in found if x["record_type"] != "gap"} == set(range(8)) - {2}
 
 
+def test_one_damaged_record_costs_no_other_of_its_member():
+    """The pages and the damage are made up for the test."""
+    rng = random.Random(6)
+    bodies = [rng.randbytes(3000).hex().encode() for _ in range(8)]
+    records = [warc.record({"record_type": "response", "page_id": i, "refers_to": None, "url": "u", "payload_bytes": len(x),
+                            "payload_digest": hashlib.sha1(x).hexdigest()}, x) for i, x in enumerate(bodies)]
+    ids = lambda data: [x.get("page_id", "gap") for x in warc.salvage(data)]
+    bad = records[3].replace(bodies[3][:9], b"\0" * 9)
+    for level in (0, 6):
+        pack = lambda parts: gzip.compress(b"".join(parts), level, mtime=0)
+        assert ids(pack([*records[:3], bad, *records[4:6]]) + pack(records[6:])) == [0, 1, 2, "gap", 4, 5, 6, 7]
+        first = pack(records[:6])
+        cut = first[:len(first) * 3 // 4]
+        assert ids(cut) == [0, 1, 2, 3, "gap"]
+        # Stored content has no checks on the way, so the next member can be read as part of the cut one.
+        assert [x for x in ids(cut + pack(records[6:])) if x != "gap"] == [0, 1, 2, 3, 6, 7]
+        assert ids(first[:-8] + b"\0" * 8 + pack(records[6:])) == [0, 1, 2, 3, 4, 5, "gap", 6, 7]
+
+
 def test_personal_data_by_place_and_redaction(spark):
     """Addresses and numbers are made up for the test."""
     texts = ["a@b.com_x@y.org 1.2.3.4.5 \U0001F600 +49 (0)30 1234-5678 or 4111 1111 1111 1111", "", None, "1" * 50_000,
