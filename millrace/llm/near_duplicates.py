@@ -171,6 +171,29 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that a linked one with a smaller ``doc_id`` stands for."""
+    """``docs`` without the documents that a linked one with a smaller ``doc_id`` stands for.
+
+    Of rows equal in ``doc_id`` and text one is kept. A row without ``doc_id`` is dropped if a
+    row with one has its text, and of several such rows with equal texts one is kept; those that hold
+    no words all stay.
+    """
     copies = written(near_duplicates(docs, similarity).where("not kept").select("doc_id").distinct(), "copies")
-    return docs.join(small_side(copies, copies.count()), "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(small_side(copies, copies.count()), "doc_id", "left_anti").select(*docs.columns)
+    own = F.struct(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.md5("text"), F.lit("")).alias("print"))
+    compared = F.col("doc_id").isNotNull() | F.coalesce(F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(False))
+    texts = docs.where(compared).select(own.alias("own")).select("own.*")
+    repeated = written(texts.groupBy("id", "print").agg(F.count("*").alias("times"))
+                       .where("times > 1 or id is null"), "repeated-rows")
+    rows = repeated.count()
+    if not rows:
+        return left
+    nameless = repeated.where("id is null").select("print")
+    named = written(texts.where("id is not null").join(small_side(nameless, rows), "print", "left_semi")
+                    .select("print").distinct().withColumn("named", F.lit(True)), "named-texts")
+    repeated = written(repeated.join(named, "print", "left").select(
+        F.struct("id", "print").alias("same"), (F.col("id").isNull() & F.col("named").isNotNull()).alias("stood_for")), "repeated-rows")
+    left = left.withColumn("own", F.when(compared, own))
+    same = F.col("own").eqNullSafe(F.col("same"))
+    several = (left.join(small_side(repeated, rows), same).where("not stood_for").drop("same", "stood_for")
+               .dropDuplicates(["own"]))
+    return left.join(small_side(repeated, rows), same, "left_anti").unionByName(several).select(*docs.columns)

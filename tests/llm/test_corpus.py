@@ -64,6 +64,15 @@ def test_near_duplicates_are_the_links_of_all_pairs(spark, words):
             assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), group[row.doc_id])
 
 
+def test_one_row_is_kept_of_repeated_rows_and_of_equal_texts_without_id(spark, words):
+    first, second, third, near = (" ".join(words(60)) for _ in range(4))
+    rows = [(1, first), (1, first), (2, second), (3, second), (None, second), (None, third), (None, third), (None, first),
+            (4, near), (5, near + " end"), (None, near + " end"), (6, None), (6, None), (None, None), (None, " "), (None, " ")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [
+        (1, first), (2, second), (None, third), (4, near), (6, None), (None, None), (None, " "), (None, " ")]))
+
+
 def test_benchmark_passages_are_found_in_several_passes(spark, words, monkeypatch):
     items = [(str(i), words(n)) for i, n in enumerate([30, 13, 5, 1, 0, 40])]
     docs = []
