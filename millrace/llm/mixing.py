@@ -137,19 +137,43 @@ def planned_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed:
                        (F.col("whole") + F.col("part")).cast("int").alias("copies"))
 
 
+def dealt(rows: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with the ``copies`` of each group ``planned`` dealt over its ``alike`` rows.
+
+    Large groups are numbered in parts, so that no task holds one alone.
+    """
+    rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "alike-rows")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("row"), F.ceil(F.col("alike") / BLOCK)))
+    before = Window.partitionBy("planned").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = written(rows.groupBy("planned", "part").agg(F.count("*").alias("n"))
+                    .select(F.struct("planned", "part").alias("place"),
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")), "alike-parts")
+    within = Window.partitionBy("planned", "part").orderBy(F.xxhash64("text", F.lit(seed)), "row")
+    number = F.col("earlier") + F.col("number")
+    return (rows.withColumn("number", F.row_number().over(within))
+            .join(small_side(parts, parts.count()), F.struct("planned", "part").eqNullSafe(F.col("place")))
+            .withColumn("copies", F.floor(F.col("copies") / F.col("alike"))
+                        + (number <= F.col("copies") % F.col("alike")).cast("long")))
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
     """Each row of ``docs`` as often as its source's target asks for, with its own columns.
 
-    Rows alike in ``doc_id``, ``source`` and number of words get the same number of copies.
+    Rows alike in ``doc_id``, ``source`` and number of words share the copies planned for them.
     """
-    plan = written(planned_copies(docs, weights, seed).where("copies > 0")
-                   .groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies")), "copies")
-    plan = small_side(plan.select(F.struct("doc_id", "source", "size").alias("planned"), "copies"),
+    plan = written(planned_copies(docs, weights, seed).groupBy("doc_id", "source", "size")
+                   .agg(F.sum("copies").alias("copies"), F.count("*").alias("alike")).where("copies > 0"), "copies")
+    several = not plan.where("alike > 1").isEmpty()
+    plan = small_side(plan.select(F.struct("doc_id", "source", "size").alias("planned"), "copies", "alike"),
                       plan.count())
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "source", size)
-    return (docs.join(plan, own.eqNullSafe(F.col("planned")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    repeated = lambda rows: (rows.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+                             .select(*docs.columns))
+    rows = docs.join(plan, own.eqNullSafe(F.col("planned")))
+    if not several:
+        return repeated(rows)
+    return repeated(rows.where("alike = 1")).unionByName(repeated(dealt(rows.where("alike > 1"), seed)))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,15 @@ def test_mix_comes_near_its_targets_and_repeats(spark, words, monkeypatch):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_rows_alike_share_their_planned_copies(spark, words, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK", 300)
+    rows = [(None, " ".join(words(10)), "a") for _ in range(1000)] + [(i, " ".join(words(10)), "b") for i in range(350)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), (1, 2)).collect()
+    # A third of all 13,500 words, in rows of ten.
+    assert abs(sum(r.source == "a" for r in mixed) - 450) <= 5
+    assert abs(sum(r.source == "b" for r in mixed) - 900) <= 5
+
+
 def test_shards_are_contiguous_and_near_equal(spark, words):
     rows = [(i, " ".join(words(i % 50)), "a", None) for i in range(500)] + odd_rows()[:3]
     docs = spark.createDataFrame(rows, DOCS)
