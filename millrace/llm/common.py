@@ -26,6 +26,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_tidily(df: DataFrame, name: str) -> DataFrame:
+    """``written``, with the shuffle files of the write freed at once, for loops that write many tables.
+
+    ``df`` must not be used again, as Spark would have to repeat its shuffles.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(setting, None)
+    conf.set(setting, "true")
+    try:
+        return written(df, name)
+    finally:
+        conf.unset(setting) if before is None else conf.set(setting, before)
+
+
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """Mark ``df`` for broadcast if its known number of rows allows it."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
