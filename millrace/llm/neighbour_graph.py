@@ -19,20 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from millrace.llm.common import read_table, written, written_tidily
 
 #: Neighbours kept per vector, the best that are linked to, and links back from others.
-LIST, LINKS, BACK = 32, 24, 12
+LIST, LINKS, BACK = 32, 20, 10
 #: Vectors compared with each other in a rough order, and the number of orders.
 NEIGHBOURHOOD, ORDERS = 4096, 3
-#: Vectors, and queries, that look for neighbours together.
-BLOCK, QUERY_BLOCK = 2 * NEIGHBOURHOOD, 512
+#: Queries that look for neighbours together; vectors do so by neighbourhood. A task takes some at a time.
+QUERY_BLOCK, AT_A_TIME = 512, 512
 #: New neighbours of a vector whose own neighbours it looks at in one round.
-FOLLOWED = 12
+FOLLOWED = 8
 #: The graph is done when a round changes a smaller share of the lists' entries, or after so many rounds.
 SETTLED, ROUNDS = 0.05, 12
 #: Best candidates that a query keeps while it searches.
-BEAM = 200
+BEAM = 240
 #: Sampled vectors at which every search starts.
 ENTRIES = 2048
-STATE = "id long, block long, vector binary, found array<long>, scores array<float>, pending array<long>, entered int"
+STATE = "id long, block long, vector binary, found array<long>, scores array<float>, pending array<long>, entered int, asked array<long>"
 
 
 def none(kind: str = "long") -> Column:
@@ -41,7 +41,7 @@ def none(kind: str = "long") -> Column:
 
 def as_matrix(column, width: int) -> np.ndarray:
     """Vectors stored as half-precision bytes."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, width).astype(np.float32)
+    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, width)
 
 
 def flat(column) -> tuple[np.ndarray, np.ndarray]:
@@ -113,17 +113,19 @@ def beside(nodes: DataFrame, sample: np.ndarray, seed: int) -> DataFrame:
 
     def sides(batches):
         for batch in batches:
-            bits = as_matrix(batch.column("vector"), width) @ planes > cuts
+            bits = as_matrix(batch.column("vector"), width).astype(np.float32) @ planes > cuts
             yield batch.append_column("sides", pa.array(bits @ (1 << np.arange(24, dtype=np.int64)[::-1])))
 
     def compare(table: pa.Table) -> pa.Table:
-        vectors, ids = as_matrix(table["vector"], width), table["id"].to_numpy()
-        scores = vectors @ vectors.T
-        np.fill_diagonal(scores, -np.inf)
-        size = min(LIST, len(ids) - 1)
-        near = np.argpartition(-scores, size - 1, axis=1)[:, :size] if size else np.empty((len(ids), 0), int)
-        owner = np.repeat(np.arange(len(ids)), size)
-        return updated(table, owner, ids[near.ravel()], np.take_along_axis(scores, near, 1).ravel())
+        vectors, ids = as_matrix(table["vector"], width).astype(np.float32), table["id"].to_numpy()
+        size, near, best = min(LIST, len(ids) - 1), [], []
+        for low in range(0, len(ids) if size else 0, AT_A_TIME):
+            scores = vectors[low:low + AT_A_TIME] @ vectors.T
+            scores[np.arange(len(scores)), np.arange(low, low + len(scores))] = -np.inf
+            near.append(np.argpartition(scores, -size, axis=1)[:, -size:].ravel())
+            best.append(scores[np.repeat(np.arange(len(scores)), size), near[-1]])
+        near, best = np.concatenate([*near, np.empty(0, int)]), np.concatenate([*best, np.empty(0, np.float32)])
+        return updated(table, np.repeat(np.arange(len(ids)), size), ids[near], best)
 
     def updated(table, owner, ids, scores):
         old_owner, old = flat(table["found"])
@@ -145,9 +147,10 @@ def beside(nodes: DataFrame, sample: np.ndarray, seed: int) -> DataFrame:
 
 
 def linked(nodes: DataFrame) -> DataFrame:
-    """``id``, ``vector`` and ``links``: the best neighbours, and the nearest of those that a node is neighbour to."""
+    """``id``, ``vector`` and ``links``: the best neighbours, and the nearest of those that a node is a best neighbour to."""
     forth = F.slice("found", 1, LINKS)
-    pairs = nodes.select(F.col("id").alias("back"), F.explode(F.arrays_zip(forth.alias("id"), F.slice("scores", 1, LINKS).alias("score"))).alias("to"))
+    best = F.arrays_zip(F.slice("found", 1, BACK).alias("id"), F.slice("scores", 1, BACK).alias("score"))
+    pairs = nodes.select(F.col("id").alias("back"), F.explode(best).alias("to"))
     nearest = Window.partitionBy("id").orderBy(F.desc("score"), "back")
     back = (pairs.select("to.id", "to.score", "back").withColumn("rank", F.row_number().over(nearest))
             .where(F.col("rank") <= BACK).groupBy("id").agg(F.collect_list("back").alias("back")))
@@ -162,11 +165,22 @@ def looked(seekers: DataFrame, graph: DataFrame, width: int, keep: int, followed
     seekers are ``nodes`` of the graph, they pass over themselves.
     """
     def look(table: pa.Table, fetched: pa.Table) -> pa.Table:
-        n, fetched = table.num_rows, fetched.sort_by("id")
-        ids, vectors, queries = fetched["id"].to_numpy(), as_matrix(fetched["vector"], width), as_matrix(table["vector"], width)
+        fetched = fetched.sort_by("id")
+        ids, vectors, links = fetched["id"].to_numpy(), as_matrix(fetched["vector"], width), flat(fetched["links"])
+        starts = np.searchsorted(links[0], np.arange(len(ids) + 1))
+        parts = [look_at(table.slice(low, AT_A_TIME), ids, vectors, links[1], starts)
+                 for low in range(0, table.num_rows, AT_A_TIME)]
+        table = pa.concat_tables(parts)
+        # The first row that has pending nodes asks for all rows of the block.
+        owner, pending = flat(table["pending"])
+        asked = np.unique(pending)
+        return table.append_column("asked", lists(np.resize(owner[:1], len(asked)), asked, table.num_rows, pa.int64()))
+
+    def look_at(table, ids, vectors, links, starts):
+        n, queries = table.num_rows, as_matrix(table["vector"], width).astype(np.float32)
         (owner, pending), (old_owner, old), old_scores = flat(table["pending"]), flat(table["found"]), flat(table["scores"])[1]
         place = np.searchsorted(ids, pending)
-        scores = np.concatenate([np.einsum("ij,ij->i", queries[owner[i:i + 2**14]], vectors[place[i:i + 2**14]])
+        scores = np.concatenate([np.einsum("ij,ij->i", queries[owner[i:i + 2**14]], vectors[place[i:i + 2**14]].astype(np.float32))
                                  for i in range(0, len(owner), 2**14)] or [np.empty(0, np.float32)])
         ends = np.searchsorted(old_owner, np.arange(n), side="right")
         full = ends - np.searchsorted(old_owner, np.arange(n)) == keep
@@ -179,8 +193,6 @@ def looked(seekers: DataFrame, graph: DataFrame, width: int, keep: int, followed
         rank = np.arange(len(top)) - np.searchsorted(all_owner[top], all_owner[top])
         new = top >= len(old)
         entered = top[new & (rank < followed)]
-        source, links = flat(fetched["links"])
-        starts = np.searchsorted(source, np.arange(len(ids) + 1))
         at = place[better[entered - len(old)]]
         sizes = starts[at + 1] - starts[at]
         inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -196,9 +208,9 @@ def looked(seekers: DataFrame, graph: DataFrame, width: int, keep: int, followed
                          "pending": lists(wanted >> 48, wanted & 2**48 - 1, n, pa.int64()),
                          "entered": pa.array(np.bincount(all_owner[top[new]], minlength=n), pa.int32())})
 
-    asked = seekers.select(F.col("block").alias("place"), F.explode("pending").alias("id")).distinct()
+    asked = seekers.select(F.col("block").alias("place"), F.explode("asked").alias("id")).distinct()
     fetched = asked.join(graph, "id").select("place", "id", "vector", "links")
-    return written_tidily(seekers.groupBy("block").cogroup(fetched.groupBy("place")).applyInArrow(look, STATE), "looked")
+    return written_tidily(seekers.drop("asked").groupBy("block").cogroup(fetched.groupBy("place")).applyInArrow(look, STATE), "looked")
 
 
 def sampled(nodes: DataFrame, n: int, seed: int) -> list:
@@ -210,14 +222,14 @@ def sampled(nodes: DataFrame, n: int, seed: int) -> list:
 def neighbour_graph(nodes: DataFrame, width: int, seed: int = 7) -> DataFrame:
     """``id``, ``vector`` and ``links`` of every row of ``nodes``, whose vectors have ``width`` components."""
     n = nodes.count()
-    sample = as_matrix(pa.array([row["vector"] for row in sampled(nodes, n, seed)]), width)
+    sample = as_matrix(pa.array([row["vector"] for row in sampled(nodes, n, seed)]), width).astype(np.float32)
     nodes = nodes.select("id", "vector", none().alias("found"), none("float").alias("scores"))
     for order in range(ORDERS):
         nodes = beside(nodes, sample, seed + order)
     graph = written_tidily(linked(nodes), "graph")
-    seekers = nodes.select("id", F.floor(F.col("block") * NEIGHBOURHOOD / BLOCK).alias("block"), "vector",
+    seekers = nodes.select("id", "block", "vector",
                            *(F.slice(x, FOLLOWED + 1, LIST).alias(x) for x in ("found", "scores")),
-                           F.slice("found", 1, FOLLOWED).alias("pending"))
+                           *(F.slice("found", 1, FOLLOWED).alias(x) for x in ("pending", "asked")))
     for turn in range(ROUNDS):
         seekers = looked(seekers, graph, width, LIST, FOLLOWED, True)
         graph = written_tidily(linked(seekers), "graph")
@@ -232,18 +244,18 @@ def greedy_search(graph: DataFrame, queries: DataFrame, width: int, most: int, s
     The vectors at which all searches start are sampled by a hash, and no more than a few thousand.
     """
     rows = sampled(graph, graph.count(), seed)
-    entries, names = as_matrix(pa.array([row["vector"] for row in rows]), width), np.array([row["id"] for row in rows])
+    entries, names = as_matrix(pa.array([row["vector"] for row in rows]), width).astype(np.float32), np.array([row["id"] for row in rows])
     first = min(len(names), max(LIST, most))
 
     def start(batches):
         for batch in batches:
-            scores = as_matrix(batch.column("vector"), width) @ entries.T
+            scores = as_matrix(batch.column("vector"), width).astype(np.float32) @ entries.T
             near = np.argpartition(-scores, first - 1, axis=1)[:, :first]
             yield batch.append_column("pending", lists(np.repeat(np.arange(len(near)), first), names[near.ravel()], len(near), pa.int64()))
 
     seekers = queries.mapInArrow(start, "id long, vector binary, pending array<long>")
     seekers = in_order(seekers, ["pending", "id"], QUERY_BLOCK).select(
-        "id", "block", "vector", none().alias("found"), none("float").alias("scores"), "pending")
+        "id", "block", "vector", none().alias("found"), none("float").alias("scores"), "pending", F.col("pending").alias("asked"))
     done = []
     while True:
         seekers = looked(seekers, graph, width, max(BEAM, 2 * most), max(BEAM, 2 * most), False)
@@ -264,21 +276,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     """
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
-    rows = vectors.where(usable).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
+    rows = vectors.where(usable).select(F.col("vec_id").cast("long"), "vector")
     width = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
     if width is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = width["width"]
-    rows = rows.where(F.size("vector") == width).distinct()
+    rows = rows.where(F.size("vector") == width)
     # Of equal vectors no query needs more than the first k, and one more in place of itself.
-    first = rows.withColumn("rank", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))).where(F.col("rank") <= k + 1)
-    nodes = written(numbered(first.groupBy("vector").agg(F.collect_list("vec_id").alias("members")), "id"), "nodes")
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    first = rows.withColumn("rank", F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))).where(F.col("rank") <= k + 1)
+    nodes = written(numbered(first.groupBy("vector").agg(F.collect_set("vec_id").alias("members")), "id"), "nodes")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     graph = neighbour_graph(prepared(nodes, nodes.agg(F.max(length)).first()[0]), width + 1)
     asked = written(queries.where(usable & (F.size("vector") == width)).select(
-        F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<double>")).dropDuplicates(["id"]), "queries")
+        F.col("vec_id").cast("long").alias("id"), "vector").dropDuplicates(["id"]), "queries")
     found = greedy_search(graph, prepared(asked, None), width + 1, 2 * k + 1)
-    product = F.aggregate(F.zip_with("query", "vector", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    product = F.aggregate(F.zip_with("query", "vector", lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda total, x: total + x)
     scored = (found.join(asked.withColumnRenamed("vector", "query"), "id")
               .select(F.col("id").alias("query_id"), "query", F.explode("found").alias("id")).join(nodes, "id")
               .select("query_id", product.alias("score"), F.explode("members").alias("vec_id")).where("vec_id != query_id"))

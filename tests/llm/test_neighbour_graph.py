@@ -15,7 +15,7 @@ def exact(rows: list[tuple], query_id: int, vector: list[float], k: int) -> list
 
 def test_most_nearest_neighbours_are_found(spark, monkeypatch):
     monkeypatch.setattr(neighbour_graph, "NEIGHBOURHOOD", 128)
-    monkeypatch.setattr(neighbour_graph, "BLOCK", 256)
+    monkeypatch.setattr(neighbour_graph, "AT_A_TIME", 50)
     monkeypatch.setattr(neighbour_graph, "QUERY_BLOCK", 16)
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((12, 16))
