@@ -1,14 +1,13 @@
 """The sensor stream consumer: de-duplicate, validate and route messages, with counters.
 
-``readStream`` feeds micro-batches to ``foreachBatch``. Each micro-batch is handled by
-``check_batch``, a pure DataFrame function that is also used on stored messages as one batch,
-so a stream and a replay agree.
+``readStream`` feeds messages to a keyed state that knows the last arrival of each ``(sensor_id,
+timestamp text)`` pair and flags re-sends. ``foreachBatch`` judges the flagged messages with the same
+rules as stored messages, so a stream and a replay agree.
 
-De-duplication memory is a table of ``(sensor_id, timestamp text) -> latest arrival`` rows,
-partitioned by arrival date and micro-batch id. A micro-batch reads only the partitions of
-the last horizon (bounded by arrival time, not by key count) written by earlier micro-batches.
+The pairs lie in Spark's state store, dealt to hash buckets. Each bucket forgets pairs that arrived
+longer ago than the horizon, so the state is bounded by arrival time, not by key count.
 
-Every sink of a micro-batch -- accepted readings, rejects, counters and memory -- is written to
+Every sink of a micro-batch -- accepted readings, rejects and counters -- is written to
 partitions keyed by the micro-batch id with dynamic overwrite, so a retried micro-batch
 replaces its own output instead of appending it twice, and the streaming checkpoint resumes
 after a stop without losing or repeating a micro-batch.
@@ -16,12 +15,15 @@ after a stop without losing or repeating a micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime, timedelta
 from functools import reduce
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from millrace.functions import json_fields as J
 from millrace.functions import stream_rules as R
@@ -36,48 +38,58 @@ REJECT_COLUMNS = ["msg_partition", "msg_offset", "time", "sensor_id", "raw_data"
 ARRIVAL_COLUMNS = ["msg_partition", "msg_offset", "ingest_ts"]
 COUNTER_COLUMNS = ["processed", "valid", "duplicates", "missing_fields", "out_of_range",
                    "late_data", "other_errors"]
-MEMORY_SCHEMA = "pair_sensor string, pair_time string, last_arrival timestamp"
+# Buckets that share out the memory of arrivals; more buckets keep each small in a busier stream.
+MEMORY_BUCKETS = 64
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def arrival_order() -> list:
     return ["ingest_ts", "msg_partition", "msg_offset"]
 
 
-def check_batch(batch: DataFrame, memory: DataFrame | None = None,
-                horizon_hours: int = DEDUP_HORIZON_HOURS) -> DataFrame:
-    """Flag re-sends and validate every message of one batch.
+def with_pairs(batch: DataFrame) -> DataFrame:
+    """Messages with their fields, and the pair of texts that a re-send repeats.
 
-    A message is a re-send when its ``(sensor_id, timestamp)`` strings were seen on a message
-    that arrived at most ``horizon_hours`` earlier, in this batch or in ``memory``. Messages
-    lacking either string get their own key, so they never collide (and never form a hot key).
+    Messages lacking either text get their own pair, so they never collide (and never form a hot key).
     """
     v = J.parse(F.col("value"))
     p = batch.select("*", v.alias("_v"))
     p = p.select("*", *R.field_columns(F.col("_v"), F.col("value")))
     paired, sensor, stamp = R.dedup_pair()
     own = F.concat_ws(":", F.lit("#"), F.col("msg_partition"), F.col("msg_offset"))
-    p = p.select("*", paired.alias("_paired"),
-                 F.when(paired, sensor).otherwise(own).alias("pair_sensor"),
-                 F.when(paired, stamp).otherwise(F.lit("")).alias("pair_time"),
-                 R.event_time().alias("event_time"), R.missing_issues().alias("missing"))
+    return p.select("*", paired.alias("_paired"),
+                    F.when(paired, sensor).otherwise(own).alias("pair_sensor"),
+                    F.when(paired, stamp).otherwise(F.lit("")).alias("pair_time"))
+
+
+def flag_resends(batch: DataFrame, horizon_hours: int = DEDUP_HORIZON_HOURS) -> DataFrame:
+    """Messages of one batch with ``is_duplicate``.
+
+    A message is a re-send when its ``(sensor_id, timestamp)`` strings were seen on a message
+    that arrived at most ``horizon_hours`` earlier.
+    """
     w = Window.partitionBy("pair_sensor", "pair_time").orderBy(*arrival_order())
-    p = p.select("*", F.lag("ingest_ts").over(w).alias("_prev_here"))
-    if memory is not None:
-        last = memory.groupBy("pair_sensor", "pair_time").agg(
-            F.max("last_arrival").alias("_prev_before"))
-        p = p.join(last, ["pair_sensor", "pair_time"], "left")
-    else:
-        p = p.withColumn("_prev_before", F.lit(None).cast("timestamp"))
-    prev = F.coalesce(F.col("_prev_here"), F.col("_prev_before"))
-    dup = F.col("_paired") & prev.isNotNull() & (
-        F.col("ingest_ts") <= prev + F.expr(f"INTERVAL {int(horizon_hours)} HOURS"))
+    p = with_pairs(batch).select(*batch.columns, "_paired", F.lag("ingest_ts").over(w).alias("_prev"))
+    dup = F.col("_paired") & F.col("_prev").isNotNull() & (
+        F.col("ingest_ts") <= F.col("_prev") + F.expr(f"INTERVAL {int(horizon_hours)} HOURS"))
+    return p.select(*batch.columns, dup.alias("is_duplicate"))
+
+
+def judged(flagged: DataFrame) -> DataFrame:
+    """Messages with ``is_duplicate``, their fields, and the issues of those that are no re-sends."""
+    p = with_pairs(flagged).select("*", R.event_time().alias("event_time"), R.missing_issues().alias("missing"))
     fields = [c for c in p.columns if c[:2] in ("k_", "t_", "n_")] + ["is_obj", "missing"]
-    p = p.select("key", "value", "msg_partition", "msg_offset", "ingest_ts", "pair_sensor",
-                 "pair_time", "_paired", "event_time", *fields, dup.alias("is_duplicate"))
+    p = p.select("key", "value", "msg_partition", "msg_offset", "ingest_ts", "event_time", *fields, "is_duplicate")
     return p.select("*", F.when(~F.col("is_duplicate"), R.message_issues(F.col("ingest_ts")))
                     .alias("issues"))
 
 
+def check_batch(batch: DataFrame, horizon_hours: int = DEDUP_HORIZON_HOURS) -> DataFrame:
+    """Flag re-sends within one batch of stored messages and validate the others."""
+    return judged(flag_resends(batch, horizon_hours))
+
+
 def validated(checked: DataFrame) -> DataFrame:
     """Non-duplicate messages with their issues and validity."""
     return checked.filter(~F.col("is_duplicate")).select(
@@ -129,10 +141,52 @@ def counter_report(per_batch: DataFrame) -> DataFrame:
         pct_half_up(F.col("valid"), F.col("processed"), 1).alias("valid_pct"))
 
 
-def memory_rows(checked: DataFrame) -> DataFrame:
-    """Latest arrival per ``(sensor_id, timestamp)`` pair of one batch."""
-    return (checked.filter("_paired").groupBy("pair_sensor", "pair_time")
-            .agg(F.max("ingest_ts").alias("last_arrival")))
+class ArrivalMemory(StatefulProcessor):
+    """Flags re-sends in one bucket of pairs by the last arrival of each pair.
+
+    A bucket's pairs are one state value, read and written once per micro-batch, however many
+    messages it gets.
+    """
+
+    PAIR = ["pair_sensor", "pair_time"]
+
+    def __init__(self, horizon_hours: int) -> None:
+        self.horizon = pd.Timedelta(hours=horizon_hours)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pairs = handle.getValueState("pairs", "packed binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(rows), ignore_index=True)
+        both = new[[*self.PAIR, *arrival_order()]]
+        if self.pairs.exists():
+            known = pa.ipc.open_stream(self.pairs.get()[0]).read_pandas()
+            both = pd.concat([both, known], ignore_index=True)
+        # Known arrivals have no offset and come first among equal times.
+        both = both.sort_values(arrival_order(), na_position="first", kind="stable")
+        before = both.groupby(self.PAIR, sort=False)["ingest_ts"].shift()
+        again = (both["ingest_ts"] - before <= self.horizon).sort_index()
+        yield new.drop(columns=["bucket", *self.PAIR]).assign(is_duplicate=again[:len(new)].to_numpy())
+        last = both.drop_duplicates(self.PAIR, keep="last")
+        last = last[last["ingest_ts"] >= last["ingest_ts"].max() - self.horizon]
+        last = pa.Table.from_pandas(last.assign(msg_partition=None, msg_offset=None), preserve_index=False)
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, last.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
+            out.write_table(last)
+        self.pairs.update((packed.getvalue().to_pybytes(),))
+
+    def close(self) -> None:
+        pass
+
+
+def remember_arrivals(messages: DataFrame, horizon_hours: int = DEDUP_HORIZON_HOURS,
+                      buckets: int = MEMORY_BUCKETS) -> DataFrame:
+    """A stream of messages with ``is_duplicate``, told by what arrived in earlier micro-batches too."""
+    bucket = F.pmod(F.xxhash64("pair_sensor", "pair_time"), F.lit(buckets)).alias("bucket")
+    schema = messages.withColumn("is_duplicate", F.lit(False)).schema
+    pairs = with_pairs(messages).select(*messages.columns, "pair_sensor", "pair_time", bucket)
+    return pairs.groupBy("bucket").transformWithStateInPandas(
+        ArrivalMemory(horizon_hours), schema, outputMode="append", timeMode="None")
 
 
 # ---------------------------------------------------------------- the streaming job
@@ -156,47 +210,17 @@ class ConsumerTables:
     def counters(self) -> str:
         return f"{self.root}/quality_counters"
 
-    @property
-    def memory(self) -> str:
-        return f"{self.root}/dedup_memory"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def _recent_memory(spark: SparkSession, tables: ConsumerTables, batch_id: int,
-                   since: datetime) -> DataFrame | None:
-    """Pairs that earlier micro-batches saw from ``since`` on.
-
-    Only the folders of those days are listed and read, so the work does not grow with the
-    stream's age. One day more covers the clock's time zone.
-    """
-    first = (since - timedelta(days=1)).date().isoformat()
-    days = [d for d in lake.partition_values(spark, tables.memory, "arrival_date") if d >= first]
-    if not days:
-        return None
-    mem = (spark.read.schema(MEMORY_SCHEMA + ", arrival_date date, batch_id bigint")
-           .option("basePath", tables.memory)
-           .parquet(*[f"{tables.memory}/arrival_date={d}" for d in days]))
-    return mem.filter((F.col("batch_id") < batch_id)
-                      & (F.col("last_arrival") >= F.lit(since))).select(
-        "pair_sensor", "pair_time", "last_arrival")
-
-
-def process_micro_batch(tables: ConsumerTables, horizon_hours: int = DEDUP_HORIZON_HOURS):
-    """The ``foreachBatch`` body: check one micro-batch and write every sink for it."""
+def process_micro_batch(tables: ConsumerTables):
+    """The ``foreachBatch`` body: judge one micro-batch of flagged messages and write every sink for it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        use_utc(spark)
-        bounds = batch.agg(F.min("ingest_ts").alias("lo")).first()
-        if bounds.lo is None:
-            return
-        since = spark.range(1).select(
-            (F.lit(bounds.lo) - F.expr(f"INTERVAL {int(horizon_hours)} HOURS"))).first()[0]
-        memory = _recent_memory(spark, tables, batch_id, since)
-        checked = check_batch(batch, memory, horizon_hours).persist()
+        use_utc(batch.sparkSession)
+        checked = judged(batch).persist()
         try:
             bid = F.lit(batch_id).cast("bigint")
             lake.write_partitions(
@@ -207,9 +231,6 @@ def process_micro_batch(tables: ConsumerTables, horizon_hours: int = DEDUP_HORIZ
                 tables.rejects, ["date", "batch_id"])
             lake.write_partitions(counters(checked).withColumn("batch_id", bid),
                                   tables.counters, ["batch_id"])
-            lake.write_partitions(
-                memory_rows(checked).withColumn("arrival_date", F.to_date("last_arrival"))
-                .withColumn("batch_id", bid), tables.memory, ["arrival_date", "batch_id"])
         finally:
             checked.unpersist()
 
@@ -246,10 +267,15 @@ def run_consumer(spark: SparkSession, source_dir: str, tables: ConsumerTables,
                  pattern: str = "*.parquet", files_per_trigger: int | None = None,
                  horizon_hours: int = DEDUP_HORIZON_HOURS) -> None:
     """Consume every message available now, then stop (a restart resumes from the checkpoint)."""
-    query = (message_stream(spark, source_dir, pattern, files_per_trigger).writeStream
-             .foreachBatch(process_micro_batch(tables, horizon_hours))
-             .option("checkpointLocation", tables.checkpoint)
-             .trigger(availableNow=True).start())
+    flagged = remember_arrivals(message_stream(spark, source_dir, pattern, files_per_trigger), horizon_hours)
+    writer = (flagged.writeStream.foreachBatch(process_micro_batch(tables))
+              .option("checkpointLocation", tables.checkpoint).trigger(availableNow=True))
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)  # a query keeps the setting that it started with
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 

@@ -31,7 +31,7 @@ def test_results_follow_the_input(spark, small_dir, tmp_path, mode):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     try:
         for name in ("sensor_readings", "equipment", "maintenance_history", "failure_history"):
-            shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+            shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
         data = str(tmp_path)
         readings = spark.read.parquet(f"{small_dir}/sensor_readings.parquet")
         warehouse.sensor_fact_build(spark, data)
@@ -39,12 +39,12 @@ def test_results_follow_the_input(spark, small_dir, tmp_path, mode):
         ids = features.online_entities(spark, data).count()
         readings.where("hour(time) < 6").coalesce(1).write.parquet(f"{data}/new")
         part = next(x for x in os.listdir(f"{data}/new") if x.endswith(".parquet"))
-        shutil.copy(f"{data}/new/{part}", f"{data}/sensor_readings.parquet")
+        shutil.copyfile(f"{data}/new/{part}", f"{data}/sensor_readings.parquet")
         more = spark.read.parquet(f"{small_dir}/equipment.parquet")
         more = more.union(more.withColumn("equipment_id", F.concat("equipment_id", F.lit("b"))))
         more.coalesce(1).write.parquet(f"{data}/more")
         part = next(x for x in os.listdir(f"{data}/more") if x.endswith(".parquet"))
-        shutil.copy(f"{data}/more/{part}", f"{data}/equipment.parquet")
+        shutil.copyfile(f"{data}/more/{part}", f"{data}/equipment.parquet")
         assert 0 < warehouse.quality_kpis(spark, data).first()[0] < before
         assert features.online_entities(spark, data).count() > ids
     finally:

@@ -65,7 +65,7 @@ def test_stream_over_batches_and_restart_equals_one_batch(spark, small_dir, tmp_
 
 def test_retried_batch_does_not_double(spark, small_dir, tmp_path):
     tables = C.ConsumerTables(str(tmp_path / "sinks"))
-    batch = read_table(spark, small_dir, "sensor_messages")
+    batch = C.flag_resends(read_table(spark, small_dir, "sensor_messages"))
     handle = C.process_micro_batch(tables)
     handle(batch, 0)
     handle(batch, 0)
