@@ -32,8 +32,12 @@ def stg_sensor_readings(readings: DataFrame, now: str, run_id: str) -> DataFrame
     Exports overlap (each export carries a look-back window), so a reading can arrive more
     than once; exact repeats are kept once.
     """
-    distinct = readings.select(*READING_COLUMNS).dropDuplicates()
-    return distinct.select(
+    return named_readings(readings.select(*READING_COLUMNS).dropDuplicates(), now, run_id)
+
+
+def named_readings(readings: DataFrame, now: str, run_id: str) -> DataFrame:
+    """Every reading, repeats included, with the fact's column names, time parts and audit columns."""
+    return readings.select(
         F.col("time").alias("reading_timestamp"),
         F.to_date("time").alias("reading_date"),
         F.hour("time").cast("int").alias("reading_hour"),

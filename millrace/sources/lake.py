@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import use_utc
+from millrace.session import scratch_path, use_utc
 from millrace.sources.tables import table_path
 
 EXPORTER_VERSION = "1.0.0"
@@ -65,9 +65,9 @@ def input_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
 COMMITTED = "_COMMITTED"
 
 
-def commit(spark: SparkSession, path: str) -> None:
+def commit(spark: SparkSession, path: str, marker: str = COMMITTED) -> None:
     """Mark a version folder as completely written."""
-    fs, hpath = _jvm_path(spark, f"{path}/{COMMITTED}")
+    fs, hpath = _jvm_path(spark, f"{path}/{marker}")
     fs.create(hpath, True).close()
 
 
@@ -94,6 +94,19 @@ def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str],
      .option("compression", compression).partitionBy(*cols).parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, partition: dict[str, object]) -> None:
+    """Write ``df`` as one partition, in place of what it held before even if ``df`` has no rows."""
+    escape = df.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    write_table(df, "/".join([path, *(f"{name}={escape(str(value))}" for name, value in partition.items())]))
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared scratch folder and read again, for work that several branches of a plan need."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Publish a fully rebuilt table: old partitions go, whatever the session's overwrite mode."""
     if partition_col:
@@ -189,15 +202,30 @@ def jdbc_extract(spark: SparkSession, url: str, table: str, split_col: str,
 def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> DataFrame:
     """Publish a model as a session view (``kind='view'``) or a fully rebuilt table.
 
-    A view is re-planned on every read (staging models); a table is written to ``path`` and
-    read back (marts), so readers never see a half-written table of the same run.
+    A view stores no rows and is planned anew on every read (staging models). A table (marts) is
+    written aside as the next version under ``path`` and counts once it is complete, so readers keep
+    the version before while it is written, and after a rebuild that stopped.
     """
+    spark = df.sparkSession
     if kind == "view":
         df.createOrReplaceTempView(name)
-        return df.sparkSession.table(name)
+        return read_model(spark, name)
     if kind != "table" or not path:
         raise ValueError("a table needs kind='table' and a path")
-    write_table(df, path)
-    out = df.sparkSession.read.parquet(path)
-    out.createOrReplaceTempView(name)
-    return out
+    versions = partition_values(spark, path, "v")
+    target = f"{path}/v={int(versions[-1]) + 1 if versions else 1:05d}"
+    write_table(df, target)
+    commit(spark, target)
+    return read_model(spark, name, path)
+
+
+def read_model(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
+    """A published model by its name: the newest complete version of a table, or a view of current rows."""
+    if path:
+        versions = committed_values(spark, path, "v")
+        if not versions:
+            raise FileNotFoundError(f"{name} has no complete version under {path}")
+        spark.read.parquet(f"{path}/v={versions[-1]}").createOrReplaceTempView(name)
+    else:
+        spark.catalog.refreshTable(name)  # files that came or went since the view was made
+    return spark.table(name)

@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from millrace.operators import checks as C
 from millrace.operators import products as P
+from millrace.plans import models
 from millrace.sources import lake
 from millrace.sources.tables import read_table
 
 
-def test_feed_union_orders_by_feed_then_line(spark, small_dir):
-    feed = read_table(spark, small_dir, "product_feed")
-    a, b = feed.filter(F.col("line_id") % 2 == 0), feed.filter(F.col("line_id") % 2 == 1)
-    out = P.union_vendor_feeds([("second", b), ("first", a)]).orderBy("line_id").collect()
-    assert [r.feed for r in out] == ["second"] * b.count() + ["first"] * a.count()
-    assert len(out) == feed.count()
+def test_joined_feeds_are_numbered_in_feed_order(spark):
+    # Made-up lines, with ids beyond 2**40 that both feeds use.
+    lines = "line_id bigint, payload string"
+    a = spark.createDataFrame([(2**41 + i, f"a{i}") for i in range(50)], lines).repartition(4)
+    b = spark.createDataFrame([(2**41 + 7, ""), (3, "same"), (2**62, "same")], lines)
+    out = P.union_vendor_feeds([("second", b), ("none", a.limit(0)), ("first", a)]).orderBy("record_no").collect()
+    assert [tuple(r) for r in out[:4]] == [(3, 1, "second", 1, "same"), (2**41 + 7, 2, "second", 2, ""),
+                                           (2**62, 3, "second", 3, "same"), (2**41, 4, "first", 1, "a0")]
+    assert [(r.record_no, r.feed_line_no, r.raw_data) for r in out[3:]] == [(i + 4, i + 1, f"a{i}") for i in range(50)]
+    with pytest.raises(ValueError):
+        P.union_vendor_feeds([("none", a.limit(0))])
 
 
 def test_materialize_view_and_table(spark, small_dir, tmp_path):
@@ -25,10 +31,40 @@ def test_materialize_view_and_table(spark, small_dir, tmp_path):
     assert spark.table("stg_clean").count() == view.count() == clean.count()
     table = lake.materialize(clean.limit(3), "mart_clean", "table", str(tmp_path / "mart"))
     assert table.count() == 3
+    # A rebuild that stopped leaves a folder without its marker.
+    (tmp_path / "mart" / "v=00002").mkdir()
+    assert lake.read_model(spark, "mart_clean", str(tmp_path / "mart")).count() == 3
+    assert lake.materialize(clean.limit(2), "mart_clean", "table", str(tmp_path / "mart")).count() == 2
+    assert spark.table("mart_clean").count() == 2
     with pytest.raises(ValueError):
         lake.materialize(clean, "x", "table")
 
 
+def test_a_view_follows_its_source(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(3).write.parquet(source)
+    assert lake.materialize(spark.read.parquet(source), "followed", "view").count() == 3
+    spark.range(4).write.mode("append").parquet(source)
+    assert lake.read_model(spark, "followed").count() == 7
+
+
+def test_all_models_are_published_with_their_rows(spark, small_dir, tmp_path):
+    first, again = (models.warehouse_publish(spark, small_dir, str(tmp_path)).collect() for _ in range(2))
+    assert first == again
+    count = lambda table: read_table(spark, small_dir, table).count()
+    distinct = read_table(spark, small_dir, "sensor_readings").distinct().count()
+    events = count("maintenance_history") + count("failure_history")
+    rows = {r.model_name: (r.layer, r.kind, r.row_count) for r in first}
+    installed = rows["stg_equipment"][2]
+    assert 0 < installed <= count("equipment")
+    assert rows == {
+        "stg_products": ("staging", "view", count("clean_products")),
+        "stg_sensor_readings": ("staging", "view", count("sensor_readings")),
+        "stg_equipment": ("staging", "view", installed), "stg_maintenance_events": ("staging", "view", events),
+        "dim_products": ("marts", "table", count("clean_products")), "fct_sensor_readings": ("marts", "table", distinct),
+        "batch_equipment_features": ("features", "table", installed)}
+
+
 def test_suite_gate(spark):
     # Made-up suite reports for the test.
     ok = spark.createDataFrame([("a.b.not_null", 0, "pass")], "check_name string, failures bigint, status string")

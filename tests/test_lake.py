@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from millrace.plans import lake as LP
+from millrace.plans.products import CLEAN_BUCKETS
 from millrace.plans import stream as SP
 from millrace.sources.tables import read_table
 from oracle import assert_same
@@ -27,7 +28,7 @@ def test_inventory_counts_rows(spark, small_dir):
     for t in LP.INVENTORY_TABLES:
         assert inv[t].row_count == read_table(spark, small_dir, t).count()
         assert inv[t].size_bytes > 0
-    assert inv["clean_products"].partition_count == 0
+    assert 0 < inv["clean_products"].partition_count <= CLEAN_BUCKETS
     assert inv["raw_products"].partition_count > 1
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,48 @@ def test_landing_again_after_a_run_loses_nothing(spark, tmp_path):
     assert {r.product_id for r in zones.read_clean(spark).collect()} == {"p0", "p1"}
 
 
+def outcomes(spark, zones, run=None):
+    return {r.id: r.outcome for r in products.process_pending(spark, zones, "b", NOW, run).collect()}
+
+
+def test_a_corrected_feed_leaves_no_old_reject(spark, tmp_path):
+    zones = products.ProductZones(str(tmp_path))
+    products.land_batch(spark, landed(spark, [5, -1, 7]), zones, "b", NOW)
+    first = outcomes(spark, zones, run=1)
+    assert sorted(first.values()) == ["inserted", "inserted", "quarantined"] and zones.read_quarantine(spark).count() == 1
+    products.land_batch(spark, landed(spark, [5, 6, 7]), zones, "b", NOW)
+    assert set(outcomes(spark, zones, run=1).values()) == {"inserted"}
+    assert zones.read_quarantine(spark).count() == 0
+
+
+def test_a_stopped_run_reports_the_same_when_repeated(spark, tmp_path, monkeypatch):
+    zones = products.ProductZones(str(tmp_path))
+    products.land_batch(spark, landed(spark, [5, -1, 7]), zones, "b", NOW)
+    with monkeypatch.context() as stop:
+        stop.setattr(products.ProductZones, "mark_processed", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            outcomes(spark, zones)
+    assert zones.read_clean(spark).count() == 2
+    assert sorted(outcomes(spark, zones).values()) == ["inserted", "inserted", "quarantined"]
+    assert zones.read_clean(spark).count() == 2 and zones.read_quarantine(spark).count() == 1
+
+
+def test_a_run_writes_only_the_buckets_of_changed_products(spark, tmp_path):
+    zones = products.ProductZones(str(tmp_path / "zones"))
+    row = lambda i, price: (f"p{i}", "n", price, 1, "v", "c", None)
+    zones.publish_clean(spark, spark.createDataFrame([row(i, None) for i in range(500)], SCHEMAS["clean_products"]))
+    zones.upsert_clean(spark, spark.createDataFrame([row(7, Decimal(3)), row(900, Decimal(4))], SCHEMAS["clean_products"]))
+    assert 1 <= len(list((tmp_path / "zones/clean/v=00002").glob("bucket=*"))) <= 2
+    prices = {r.product_id: r.price for r in zones.read_clean(spark).collect()}
+    assert len(prices) == 501 and {k: v for k, v in prices.items() if v} == {"p7": 3, "p900": 4}
+    assert zones.read_clean(spark, 1).count() == 500
+
+
+def test_payloads_are_parsed_once(spark, small_dir):
+    checked = products.validate_products(spark, small_dir)
+    assert "parse_json" not in checked._jdf.queryExecution().toString()
+
+
 def test_a_stopped_write_is_no_version(spark, tmp_path):
     zones = products.ProductZones(str(tmp_path / "zones"))
     clean = spark.createDataFrame([("p", "n", None, 1, "v", "c", None)], SCHEMAS["clean_products"])
