@@ -45,6 +45,18 @@ def small_side(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns of ``docs``, and all others in one column ``rest`` that no step's own columns clash with."""
+    rest = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(c for c in docs.columns if c not in used)]
+    return docs.select(*used, F.struct(F.lit(True).alias("row"), *rest).alias("rest"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """The ``columns`` that ``packed`` put together, in their order; those ``used`` are taken as they are now."""
+    places = {c: i for i, c in enumerate(c for c in columns if c not in used)}
+    return rows.select(*(F.col(c) if c in used else F.col("rest").getField(f"c{places[c]}").alias(c) for c in columns))
+
+
 class WordHashes(dict):
     """64-bit hash of each word seen, remembered for up to ``limit`` words."""
 

@@ -6,11 +6,12 @@ also stands in an item. Where that run reaches the window length, the words are
 
 from __future__ import annotations
 
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from millrace.llm.common import read_table
+from millrace.llm.common import packed, read_table, unpacked
 
 WINDOW = 13
 #: Benchmark words per automaton; a larger benchmark is read in several passes over the documents.
@@ -176,8 +177,36 @@ def is_contaminated() -> F.Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents of which benchmark passages make up a twentieth or more."""
-    found = find_passages(docs, benchmark).withColumn("n_hit", hit_words())
-    return found.where(~is_contaminated()).select(*docs.columns)
+    found = find_passages(packed(docs, "text"), benchmark).withColumn("n_hit", hit_words())
+    return unpacked(found.where(~is_contaminated()), docs.columns, "text")
+
+
+def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` with every benchmark passage taken out of ``text``; the words around it stay as written.
+
+    Texts without passages stay as they are, null ones too.
+    """
+    def cut(batches):
+        for batch in batches:
+            texts = [without(text.as_py(), hits.as_py()) for text, hits in zip(batch.column("text"), batch.column("hits"))]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array(texts, batch.schema.field("text").type))
+
+    found = find_passages(packed(docs, "text"), benchmark).select("text", "rest", "hits")
+    return unpacked(found.mapInArrow(cut, found.schema), docs.columns, "text")
+
+
+def without(text: str | None, hits: list[dict]) -> str | None:
+    """``text`` without the stretches of words in ``hits``."""
+    if not hits:
+        return text
+    data = text.encode("utf-8", "surrogatepass")
+    words = [x.span() for x in re.finditer(rb"[^ \t-\r]+", data.translate(FOLD))]
+    kept, at = [], 0
+    for hit in hits:
+        kept.append(data[at:words[hit["start"]][0]])
+        at = words[hit["end"] - 1][1]
+    return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from millrace.llm.common import read_table, small_side, written
+from millrace.llm.common import packed, read_table, small_side, unpacked, written
 
 #: Documents that one task rounds at a time.
 BLOCK = 20_000
@@ -168,12 +168,15 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) ->
                       plan.count())
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "source", size)
+    columns, used = docs.columns, ("doc_id", "source", "text")
+    docs = packed(docs, *used)
     repeated = lambda rows: (rows.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
                              .select(*docs.columns))
+    result = lambda rows: unpacked(rows, columns, *used)
     rows = docs.join(plan, own.eqNullSafe(F.col("planned")))
     if not several:
-        return repeated(rows)
-    return repeated(rows.where("alike = 1")).unionByName(repeated(dealt(rows.where("alike > 1"), seed)))
+        return result(repeated(rows))
+    return result(repeated(rows.where("alike = 1")).unionByName(repeated(dealt(rows.where("alike > 1"), seed))))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from millrace.llm.common import (WordHashes, connected_components, local_roots, read_table,
-                                 shared_counts, shingle_hashes, small_side, written)
+from millrace.llm.common import (WordHashes, connected_components, local_roots, packed, read_table,
+                                 shared_counts, shingle_hashes, small_side, unpacked, written)
 
 SHINGLE = 5
 SKETCH = 40
@@ -177,6 +177,8 @@ def keep_one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     row with one has its text, and of several such rows with equal texts one is kept; those that hold
     no words all stay.
     """
+    columns, used = docs.columns, ("doc_id", "text")
+    docs = packed(docs, *used)
     copies = written(near_duplicates(docs, similarity).where("not kept").select("doc_id").distinct(), "copies")
     left = docs.join(small_side(copies, copies.count()), "doc_id", "left_anti").select(*docs.columns)
     own = F.struct(F.col("doc_id").cast("long").alias("id"), F.coalesce(F.md5("text"), F.lit("")).alias("print"))
@@ -186,7 +188,7 @@ def keep_one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                        .where("times > 1 or id is null"), "repeated-rows")
     rows = repeated.count()
     if not rows:
-        return left
+        return unpacked(left, columns, *used)
     nameless = repeated.where("id is null").select("print")
     named = written(texts.where("id is not null").join(small_side(nameless, rows), "print", "left_semi")
                     .select("print").distinct().withColumn("named", F.lit(True)), "named-texts")
@@ -196,4 +198,5 @@ def keep_one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     same = F.col("own").eqNullSafe(F.col("same"))
     several = (left.join(small_side(repeated, rows), same).where("not stood_for").drop("same", "stood_for")
                .dropDuplicates(["own"]))
-    return left.join(small_side(repeated, rows), same, "left_anti").unionByName(several).select(*docs.columns)
+    rest = left.join(small_side(repeated, rows), same, "left_anti").unionByName(several)
+    return unpacked(rest, columns, *used)

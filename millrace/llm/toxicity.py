@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from millrace.llm.common import read_table, written
+from millrace.llm.common import packed, read_table, unpacked, written
 
 #: Labelled documents that the terms and the model are learned from, at most.
 TRAINING_ROWS = 20_000
@@ -119,20 +119,16 @@ def features(text: str | None, lexicon: Lexicon) -> list[float]:
 
 
 def with_features(docs: DataFrame, terms: list[str]) -> DataFrame:
-    """``doc_id``, the columns named in ``FEATURES``, and the other columns but ``text``."""
-    rest = [c for c in docs.columns if c != "text"]
+    """``docs`` with the columns named in ``FEATURES``."""
 
     def run(batches):
         lexicon = Lexicon(terms)
         for batch in batches:
             rows = [features(x.as_py(), lexicon) for x in batch.column("text")]
             columns = [pa.array([r[i] for r in rows], pa.float64()) for i in range(len(FEATURES))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *columns],
-                                             names=[*rest, *FEATURES])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *FEATURES])
 
-    schema = docs.drop("text").schema
-    for name in FEATURES:
-        schema = schema.add(name, "double")
+    schema = docs.withColumns({name: F.lit(0.0) for name in FEATURES}).schema
     return docs.mapInArrow(run, schema)
 
 
@@ -168,7 +164,13 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     score as texts without abusive terms. Without labels of both kinds every score is the share
     of toxic labels. A column ``score`` of ``docs`` is replaced.
     """
-    docs = docs.drop("score", *FEATURES)
+    docs = docs.drop("score")
+    rows = scored(packed(docs, "doc_id", "text"), labels)
+    return unpacked(rows, [*docs.columns, "score"], "doc_id", "text", "score")
+
+
+def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``rest`` of ``docs`` with ``score``."""
     known = (labels.where(~held_out() & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     share = min(1.0, TRAINING_ROWS / max(1, known.count()))
@@ -179,21 +181,19 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if not terms:
         toxic = sample.agg(F.avg("toxic")).first()[0] or 0.0
         return docs.withColumn("score", F.lit(float(toxic)))
-    rows = written(with_features(sample, terms), "features")
+    rows = written(with_features(sample, terms).drop("text"), "features")
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     model = LogisticRegression(labelCol="toxic", regParam=1e-3, maxIter=30).fit(rows)
     margin = F.lit(float(model.intercept))
     for name, weight in zip(FEATURES, model.coefficients):
         margin = margin + F.col(name) * float(weight)
-    keep = [c for c in docs.columns]
-    scored = with_features(docs.withColumn("_text", F.col("text")), terms)
-    return (scored.withColumn("score", 1 / (1 + F.exp(-margin))).withColumnRenamed("_text", "text")
-            .select(*keep, "score"))
+    return with_features(docs, terms).withColumn("score", 1 / (1 + F.exp(-margin))).drop(*FEATURES)
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that are toxic more likely than not."""
-    return toxicity(docs, labels).where("score < 0.5").select(*docs.columns)
+    rows = scored(packed(docs, "doc_id", "text"), labels).where("score < 0.5")
+    return unpacked(rows, docs.columns, "doc_id", "text")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ does so within the unpacked content of a member too, and keeps what a damaged me
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -27,6 +28,9 @@ FILE_BYTES = 16_000_000
 GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 START = re.compile(re.escape(GZIP) + b"|" + re.escape(VERSION))
 PAGE = "urn:page:"
+#: Digests that are checked; archives may name others.
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
+CHUNKED = re.compile(rb"(?im)^transfer-encoding:[^\r\n]*chunked")
 READ = ("path string, offset long, end long, record_type string, page_id long, refers_to long, url string, "
         "payload_bytes long, payload_digest string, payload binary, problem string")
 
@@ -83,6 +87,16 @@ def packed_size(data: bytes, start: int, size: int) -> int:
     return at - start
 
 
+def matches(label: str, payload: bytes) -> bool:
+    """Whether ``payload`` has the digest ``kind:value``, in hex or base32; of an unknown kind it may have any."""
+    kind, _, value = label.partition(":")
+    name = kind.lower().replace("-", "")
+    if name not in DIGESTS:
+        return True
+    digest = hashlib.new(name, payload).digest()
+    return value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
+
+
 def parsed(data: bytes, start: int) -> tuple[dict, int]:
     """The record whose version line is at ``start`` and where it ends; raises if a check fails."""
     head_end = data.find(b"\r\n\r\n", start)
@@ -96,11 +110,14 @@ def parsed(data: bytes, start: int) -> tuple[dict, int]:
     end = head_end + 4 + int(size)
     if data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("record does not end where its length says")
-    body = data.find(b"\r\n\r\n", head_end + 4, end)
+    http = fields.get("content-type", "").lower().startswith("application/http")
+    body = data.find(b"\r\n\r\n", head_end + 4, end) if http else -1
     payload = data[body + 4:end] if body >= 0 else data[head_end + 4:end]
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    kind = fields.get("warc-type", "")
-    if kind != "revisit" and digest and hashlib.sha1(payload).hexdigest() != digest:
+    label = fields.get("warc-payload-digest", "")
+    digest, kind = label.removeprefix("sha1:"), fields.get("warc-type", "")
+    # The digest of a payload sent in chunks may have been taken before or after they were joined.
+    chunked = body >= 0 and CHUNKED.search(data, head_end + 4, body + 2)
+    if kind != "revisit" and not chunked and not matches(label, payload):
         raise ValueError("payload does not match its digest")
     number = lambda name: int(x) if (x := fields.get(name, "").strip("<>").removeprefix(PAGE)).isdecimal() else None
     return {"record_type": kind, "page_id": number("warc-record-id"), "refers_to": number("warc-refers-to"),

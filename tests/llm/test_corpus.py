@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import random
@@ -227,6 +228,25 @@ def test_one_damaged_record_costs_no_other_of_its_member():
         assert ids(first[:-8] + b"\0" * 8 + pack(records[6:])) == [0, 1, 2, 3, 4, 5, "gap", 6, 7]
 
 
+def test_records_of_other_archives_are_read():
+    """The records are made up for the test, in forms that public archives use."""
+    body = b"<p>one</p>\r\n\r\n<p>two</p>"
+    base32 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    def made(kind, content_type, digest, block):
+        head = (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Type: {content_type}\r\n"
+                f"{digest}Content-Length: {len(block)}\r\n\r\n")
+        return head.encode() + block + b"\r\n\r\n"
+    label = "WARC-Payload-Digest: "
+    good = [made("response", "application/http; msgtype=response", f"{label}{digest}\r\n", http + body) for digest in (
+        f"sha1:{base32}", f"SHA1:{base32.lower()}", f"sha1:{hashlib.sha1(body).hexdigest().upper()}",
+        f"sha256:{hashlib.sha256(body).hexdigest()}", "blake3:00")]
+    good += [made("resource", "text/html", f"{label}sha1:{base32}\r\n", body), made("resource", "text/html", "", body)]
+    assert [x.get("payload") for x in warc.salvage(b"".join(good))] == [body] * len(good)
+    wrong = made("resource", "text/html", f"{label}sha256:{'0' * 64}\r\n", body)
+    assert [x["record_type"] for x in warc.salvage(wrong + good[0])] == ["gap", "response"]
+
+
 def test_personal_data_by_place_and_redaction(spark):
     """Addresses and numbers are made up for the test."""
     texts = ["a@b.com_x@y.org 1.2.3.4.5 \U0001F600 +49 (0)30 1234-5678 or 4111 1111 1111 1111", "", None, "1" * 50_000,
