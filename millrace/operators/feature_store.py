@@ -37,6 +37,21 @@ STORE_SCHEMA = "key string, value string, expires_at timestamp"
 # ---------------------------------------------------------------- offline
 
 
+def served(store: DataFrame, names: list[str] | None) -> list[str]:
+    """The columns that a read of ``names`` gives beside ``equipment_id``."""
+    return [n for n in (names or ["feature_date"] + DEFAULT_FEATURES) if n in store.columns and n != "equipment_id"]
+
+
+def valid_at(history: DataFrame, as_of: str, ids: list[str] | None = None,
+             names: list[str] | None = None) -> DataFrame:
+    """Like ``features_as_of``, from validity periods: one filter, and no grouping of an equipment's past."""
+    day = F.lit(as_of).cast("date")
+    rows = history.where((F.col("feature_date") <= day) & (F.col("valid_until") > day))
+    if ids:
+        rows = rows.where(F.col("equipment_id").isin(ids))
+    return rows.select("equipment_id", *served(history, names))
+
+
 def features_as_of(store: DataFrame, as_of: str, ids: DataFrame | None = None,
                    names: list[str] | None = None) -> DataFrame:
     """Newest snapshot per equipment on or before ``as_of``; no staleness limit.
@@ -44,8 +59,7 @@ def features_as_of(store: DataFrame, as_of: str, ids: DataFrame | None = None,
     ``ids`` (a frame with ``equipment_id``) restricts the entities; ``None`` means all.
     Unknown names are ignored and ``equipment_id`` always comes first.
     """
-    wanted = [n for n in (names or ["feature_date"] + DEFAULT_FEATURES)
-              if n in store.columns and n != "equipment_id"]
+    wanted = served(store, names)
     rows = store.filter(F.col("feature_date") <= F.lit(as_of).cast("date"))
     if ids is not None:
         rows = rows.join(ids.select("equipment_id").distinct(), "equipment_id", "left_semi")

@@ -127,15 +127,18 @@ def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42) -> D
 
 #: Row sampling depends on the partitions, so their number is fixed and the model repeatable.
 TRAINING_PARTITIONS = 4
+#: The session setting that asks for another number, for clusters and large training sets.
+PARTITIONS_SETTING = "spark.millrace.training.partitions"
 
 
 def train_gbt(train: DataFrame, pos_weight: float,
-              partitions: int = TRAINING_PARTITIONS) -> GBTClassificationModel:
+              partitions: int | None = None) -> GBTClassificationModel:
     """Fit the boosted trees with positive rows weighted by ``pos_weight``.
 
     Every boosting round scans the training rows a few times, so they are cached once, in
-    ``partitions`` tasks; a large cluster can ask for more.
+    ``partitions`` tasks, by default as many as the session's ``PARTITIONS_SETTING`` says.
     """
+    partitions = partitions or int(train.sparkSession.conf.get(PARTITIONS_SETTING, str(TRAINING_PARTITIONS)))
     data = train.select(array_to_vector("features").alias("features"),
                         F.col("label").cast("double").alias("label"),
                         F.when(F.col("label") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0))

@@ -8,8 +8,9 @@ complete version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.functions.numeric import ts_utc
 from millrace.operators import checks as C
@@ -28,6 +29,8 @@ TTL = 86400
 DAILY_TTL = 172800
 REPLAY_FIRST = "2026-09-02"
 REPLAY_LAST = "2026-10-01"
+# Days that a replay applies in one job.
+DAYS_AT_ONCE = 10
 
 
 def build_offline_store(spark: SparkSession, data_dir: str, path: str,
@@ -41,6 +44,44 @@ def build_offline_store(spark: SparkSession, data_dir: str, path: str,
         F.col("feature_date").isin(*[F.lit(d).cast("date") for d in dates]))
 
 
+class FeatureHistory:
+    """Features with the period in which they were an equipment's newest, from dated snapshots.
+
+    ``closed/valid_until=DATE`` holds the rows replaced on that date, ``open/as_of=DATE`` those not
+    replaced by then. A day's new snapshot reads and writes only open rows. It counts once its open
+    folder is marked as written, so a stopped run changes nothing and can be repeated.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def newest(self) -> str | None:
+        days = lake.committed_values(self.spark, f"{self.root}/open", "as_of")
+        return days[-1] if days else None
+
+    def add(self, snapshot: DataFrame, day: str) -> None:
+        """Take in the ``snapshot`` of ``day``, which must be later than those before."""
+        newest = self.newest()
+        if newest and day <= newest:
+            raise ValueError(f"the history already reaches {newest}, so {day} cannot be added")
+        before = self.spark.read.parquet(f"{self.root}/open/as_of={newest}") if newest else snapshot.limit(0)
+        ids = snapshot.select("equipment_id")
+        lake.write_table(before.join(ids, "equipment_id", "left_semi").select(*snapshot.columns),
+                         f"{self.root}/closed/valid_until={day}")
+        lake.write_table(snapshot.unionByName(before.join(ids, "equipment_id", "left_anti")),
+                         f"{self.root}/open/as_of={day}")
+        lake.commit(self.spark, f"{self.root}/open/as_of={day}")
+
+    def read(self) -> DataFrame:
+        """One row per equipment and snapshot, valid from ``feature_date`` until before ``valid_until``."""
+        newest = self.newest()
+        still = self.spark.read.parquet(f"{self.root}/open/as_of={newest}")
+        schema = T.StructType([*still.schema, T.StructField("valid_until", T.DateType())])
+        closed = self.spark.read.schema(schema).parquet(f"{self.root}/closed")
+        return (closed.where(F.col("valid_until") <= F.lit(newest).cast("date"))
+                .unionByName(still.withColumn("valid_until", F.lit("9999-12-31").cast("date"))))
+
+
 def feature_input(spark: SparkSession, data_dir: str) -> str:
     """The version of the tables that equipment features are computed from."""
     return lake.input_version(spark, data_dir, ["equipment", "maintenance_history", "failure_history"])
@@ -57,11 +98,14 @@ def _store(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
 
 def features_as_of(spark, data_dir, as_of: str = QUERY_DATE, ids: list[str] | None = None,
                    names: list[str] | None = None, store: str | None = None):
-    s = _store(spark, data_dir, store)
-    id_frame = None
-    if ids:
-        id_frame = spark.createDataFrame([(i,) for i in ids], "equipment_id string")
-    return S.features_as_of(s, as_of, id_frame, names)
+    """Each equipment's newest features on or before ``as_of``, read from the history of the store."""
+    path = store or store_path(spark, data_dir)
+    snapshots = build_offline_store(spark, data_dir, path)
+    history = FeatureHistory(spark, f"{path}-history")
+    newest = history.newest() or ""
+    for day in (d for d in STORE_DATES if d > newest):
+        history.add(snapshots.where(F.col("feature_date") == F.lit(day).cast("date")), day)
+    return S.valid_at(history.read(), as_of, ids, names)
 
 
 def feature_dates(spark, data_dir, store: str | None = None):
@@ -83,21 +127,29 @@ class OnlineStore:
     """Versioned ``(key, value, expires_at)`` table under ``root``.
 
     Each version folder is ``v=NNNNN``; an optional ``tag`` names what the version applied (for
-    example a publication date), so a replay can tell which days are done.
+    example a publication date), so a replay can tell which days are done. Within a version, keys are
+    dealt to ``buckets`` folders by their hash, so that a lookup opens only the folders of its keys.
+    The number of buckets must stay the same as long as the store lives.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        self.spark, self.root, self.buckets = spark, root, buckets
+
+    def bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     def versions(self) -> list[str]:
         return lake.committed_values(self.spark, self.root, "v")
 
-    def read(self) -> DataFrame:
+    def read(self, keys: list[str] | None = None) -> DataFrame:
+        """The newest version, or of it only the entries of ``keys``."""
         versions = self.versions()
-        if not versions:
+        if not versions or keys == []:
             return self.spark.createDataFrame([], S.STORE_SCHEMA)
-        return (self.spark.read.schema(S.STORE_SCHEMA)
-                .parquet(f"{self.root}/v={versions[-1]}"))
+        rows = self.spark.read.schema(f"{S.STORE_SCHEMA}, bucket int").parquet(f"{self.root}/v={versions[-1]}")
+        if keys is not None:
+            rows = rows.where(F.col("bucket").isin(*[self.bucket(F.lit(k)) for k in keys]) & F.col("key").isin(*keys))
+        return rows.drop("bucket")
 
     def applied_tags(self) -> set[str]:
         return {v.split("_", 1)[1] for v in self.versions() if "_" in v}
@@ -108,7 +160,8 @@ class OnlineStore:
 
     def write(self, df: DataFrame, tag: str | None = None) -> None:
         path = f"{self.root}/v={self.next_number():05d}" + (f"_{tag}" if tag else "")
-        df.write.mode("error").parquet(path)
+        rows = df.withColumn("bucket", self.bucket(F.col("key")))
+        rows.hint("rebalance", "bucket").write.mode("error").partitionBy("bucket").parquet(path)
         lake.commit(self.spark, path)
 
 
@@ -160,12 +213,13 @@ def daily_feature_release(spark, data_dir, as_of: str = EP.AS_OF, root: str | No
 def online_lookup(spark, data_dir, ids: list[str] | None = None, now: str = READ_TIME,
                   root: str | None = None):
     store = published_store(spark, data_dir, root)
+    keys = None if ids is None else [S.KEY_PREFIX + i for i in ids]
     if ids is None:
         id_frame = (read_table(spark, data_dir, "equipment").select("equipment_id")
                     .unionByName(spark.createDataFrame([("EQ-NOPE",)], "equipment_id string")))
     else:
         id_frame = spark.createDataFrame([(i,) for i in ids], "equipment_id string")
-    return S.lookup(store.read(), id_frame, ts_utc(now))
+    return S.lookup(store.read(keys), id_frame, ts_utc(now))
 
 
 def online_entities(spark, data_dir, now: str = READ_TIME, root: str | None = None):
@@ -191,17 +245,26 @@ def replay(spark: SparkSession, data_dir: str, store: OnlineStore, first: str, l
     """Apply each day's publication in date order, one store version per day.
 
     Sequential upserts have a closed form: after day ``d`` a key holds its latest publication
-    on or before ``d`` (or its value in the store the replay started from). So every pending
-    day's version comes from one plan -- publications of all days from one feature plan, each
-    paired with the versions before the key's next one -- and is written in one job, one version folder
-    per day. Days already applied (named by their version tags) are skipped, so a stopped
-    replay resumes at the next unapplied date. Returns the dates applied by this call.
+    on or before ``d`` (or its value in the store the replay started from). So the versions of
+    ``DAYS_AT_ONCE`` pending days come from one plan each. Days already applied (named by their
+    version tags) are skipped, so a stopped replay resumes at the next unapplied date and repeats
+    that many days at most. Returns the dates applied by this call.
     """
     wanted = [r[0].isoformat() for r in E.as_of_dates(spark, first, last).collect()]
     done = store.applied_tags()
     todo = [d for d in wanted if d not in done]
-    if not todo:
-        return []
+    for low in range(0, len(todo), DAYS_AT_ONCE):
+        apply_days(spark, data_dir, store, todo[low:low + DAYS_AT_ONCE], ttl, publish_hour)
+    return todo
+
+
+def apply_days(spark: SparkSession, data_dir: str, store: OnlineStore, todo: list[str], ttl: int,
+               publish_hour: str) -> None:
+    """Write one store version for each of the days ``todo``.
+
+    The publications of all days come from one feature plan, and each is paired with the versions
+    before its key's next one.
+    """
     start = store.next_number()
     names = spark.createDataFrame(
         [(d, f"{start + i:05d}_{d}") for i, d in enumerate(todo)], "day string, v string") \
@@ -221,11 +284,10 @@ def replay(spark: SparkSession, data_dir: str, store: OnlineStore, first: str, l
     following = F.lead("pub_day").over(Window.partitionBy("key").orderBy("pub_day"))
     out = (every.withColumn("until", F.coalesce(following, F.lit("9999-12-31").cast("date")))
            .join(F.broadcast(names), (F.col("pub_day") <= F.col("day")) & (F.col("day") < F.col("until")))
-           .select("key", "value", "expires_at", "v"))
-    lake.write_partitions(out, store.root, "v", sort_within=["key"])
+           .select("key", "value", "expires_at", "v", store.bucket(F.col("key")).alias("bucket")))
+    lake.write_partitions(out, store.root, ["v", "bucket"], sort_within=["key"])
     for i, day in enumerate(todo):
         lake.commit(store.spark, f"{store.root}/v={start + i:05d}_{day}")
-    return todo
 
 
 def online_store_replay(spark, data_dir, root: str | None = None):

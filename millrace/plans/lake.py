@@ -81,10 +81,11 @@ def table_inventory(spark, data_dir, root: str | None = None):
 
 def extract_table(spark: SparkSession, source: str, table: str, split_col: str,
                   partitions: int, properties: dict | None = None) -> DataFrame:
-    """Read a relational table in ``partitions`` parallel slices of ``split_col``.
+    """Read a relational table in parallel.
 
-    ``source`` is a JDBC URL (one range query per slice, bounds taken from the table) or a
-    folder of Parquet tables exported from the database, which is sliced the same way.
+    ``source`` is a JDBC URL (one range query for each of ``partitions`` slices of ``split_col``,
+    bounds taken from the table) or a folder of Parquet tables exported from the database, whose
+    scan is parallel as it is.
     """
     if source.startswith("jdbc:"):
         bounds = spark.read.jdbc(
@@ -92,14 +93,16 @@ def extract_table(spark: SparkSession, source: str, table: str, split_col: str,
             properties=properties or {}).first()
         return lake.jdbc_extract(spark, source, table, split_col, int(bounds.lo or 0),
                                  int(bounds.hi or 0) + 1, partitions, properties)
-    df = read_table(spark, source, table)
-    return df.repartitionByRange(partitions, split_col)
+    return read_table(spark, source, table)
 
 
 def relational_table_extract(spark, data_dir, table: str = "raw_products",
                              split_col: str = "id", partitions: int = 8):
+    """The rows of ``table`` with the number of the range of ``split_col`` that each lies in, for writers that split by it."""
     out = extract_table(spark, data_dir, table, split_col, partitions)
-    return out.select(F.spark_partition_id().alias("slice"), *out.columns)
+    low, high = out.agg(F.min(split_col), F.max(split_col)).first()
+    number = F.width_bucket(split_col, F.lit(low), F.lit((high or 0) + 1), F.lit(partitions)) - 1
+    return out.select(F.coalesce(number, F.lit(0)).cast("int").alias("slice"), *out.columns)
 
 
 # ---------------------------------------------------------------- the same results in SQL

@@ -201,7 +201,8 @@ def equipment_risk_requests(spark, data_dir, ids: list[str] | None = None, now:
               else spark.createDataFrame([(i,) for i in ids], "equipment_id string"))
     wanted = wanted.filter("equipment_id is not null").distinct()
     keys = wanted.select(F.concat(F.lit(S.KEY_PREFIX), "equipment_id").alias("key"))
-    store = FP.published_store(spark, data_dir, store_root).read().join(keys, "key", "left_semi")
+    asked = None if ids is None else [S.KEY_PREFIX + i for i in ids if i is not None]
+    store = FP.published_store(spark, data_dir, store_root).read(asked).join(keys, "key", "left_semi")
     scored = score_online(spark, store, now, registry)
     return wanted.join(scored, "equipment_id", "left").select(
         "equipment_id", F.col("score_source").isNotNull().alias("found"), "failure_probability", "risk_tier",

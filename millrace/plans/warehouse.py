@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import ts_utc
 from millrace.operators import dashboard as dash
+from millrace.operators import rollups
 from millrace.operators import warehouse as wh
 from millrace.session import scratch_path, shared_path
 from millrace.sources import lake
@@ -136,6 +137,31 @@ def hourly_sensor_pattern(spark, data_dir):
     return dash.hourly_sensor_pattern(_fact(spark, data_dir))
 
 
+def hourly_pattern_by_day(spark, data_dir, root: str | None = None):
+    """The hourly sensor pattern from stored daily figures; only days after the last stored one are read.
+
+    ``root`` is where the figures are kept from run to run. A day must be complete when it is added.
+    Each run adds one folder, which counts once its marker is written; a repeated run replaces what a
+    stopped one has left.
+    """
+    if root is None:
+        root = shared_path(spark, "hours", lake.input_version(spark, data_dir, ["sensor_readings"]))
+    loads = lake.committed_values(spark, f"{root}/days", "through")
+    stored = lambda name, schema: (
+        spark.read.schema(schema).parquet(*[f"{root}/{name}/through={x}" for x in loads]) if loads
+        else spark.createDataFrame([], schema))
+    fact = _fact(spark, data_dir)
+    if loads:
+        fact = fact.where(F.col("reading_date") > F.lit(loads[-1]).cast("date"))
+    last = fact.agg(F.max("reading_date")).first()[0]
+    if last is not None:
+        lake.write_table(rollups.new_numbers(fact, stored("numbers", rollups.NUMBERS)), f"{root}/numbers/through={last}")
+        loads.append(str(last))
+        lake.write_table(rollups.hours_by_day(fact, stored("numbers", rollups.NUMBERS)), f"{root}/days/through={last}")
+        lake.commit(spark, f"{root}/days/through={last}")
+    return rollups.pattern_of_days(stored("days", rollups.DAYS))
+
+
 def latest_readings(spark, data_dir, n: int = 10):
     """The newest readings; only the newest rows are de-duplicated, never the whole history."""
     readings = read_table(spark, data_dir, "sensor_readings").select(*wh.READING_COLUMNS)

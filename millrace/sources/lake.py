@@ -45,24 +45,40 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
 
 
 def input_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
-    """A text that changes with the name, size or change time of any file of ``tables``.
+    """A text that changes whenever one of ``tables`` is written.
 
-    Stores derived from the tables are kept under it, so a changed input gets stores of its own.
+    Stores derived from the tables are kept under it, so a changed input gets stores of its own. A
+    table's folder is known by the marker that each write renews, whatever its number of files; only
+    the files of a folder without a marker are looked at one by one.
     """
-    parts = [data_dir]
-    for table in tables:
-        fs, hpath = _jvm_path(spark, table_path(data_dir, table))
-        files = fs.listFiles(hpath, True)
-        found = []
-        while files.hasNext():
-            status = files.next()
-            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
-        parts += sorted(found)
-    return "\n".join(parts)
+    return "\n".join([data_dir, *(table_version(spark, table_path(data_dir, t)) for t in tables)])
+
+
+def table_version(spark: SparkSession, path: str) -> str:
+    fs, hpath = _jvm_path(spark, path)
+    if not fs.exists(hpath):
+        return f"{path} missing"
+    described = lambda s: f"{s.getPath()} {s.getLen()} {s.getModificationTime()}"
+    status = fs.getFileStatus(hpath)
+    if status.isFile():
+        return described(status)
+    markers = [_jvm_path(spark, f"{path}/{name}")[1] for name in (WRITTEN, COMMITTED)]
+    found = [described(fs.getFileStatus(m)) for m in markers if fs.exists(m)]
+    if found:
+        # Object stores keep no change time of folders; elsewhere it also tells of files put there by hand.
+        if fs.getUri().getScheme() in ("file", "hdfs"):
+            found.append(described(status))
+        return "\n".join(found)
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        found.append(described(files.next()))
+    return "\n".join(sorted(found))
 
 
 # Readers take only versions that hold this file; Spark's own marker is missing from some writes.
 COMMITTED = "_COMMITTED"
+# Spark's own marker of a finished write.
+WRITTEN = "_SUCCESS"
 
 
 def commit(spark: SparkSession, path: str, marker: str = COMMITTED) -> None:
@@ -92,6 +108,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols: str | list[str],
         out = out.sortWithinPartitions(*cols, *sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", compression).partitionBy(*cols).parquet(path))
+    commit(df.sparkSession, path, WRITTEN)  # replacing single partitions leaves the table's marker as it was
 
 
 def replace_partition(df: DataFrame, path: str, partition: dict[str, object]) -> None:

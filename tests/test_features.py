@@ -78,6 +78,6 @@ def test_replay_in_one_plan_equals_sequential_merges(spark, small_dir, tmp_path)
     FP.replay(spark, small_dir, one, days[0], days[-1])
     assert one.versions() == seq.versions()
     for v in seq.versions():
-        a = spark.read.parquet(f"{seq.root}/v={v}").collect()
+        a = spark.read.parquet(f"{seq.root}/v={v}").select("key", "value", "expires_at").collect()
         b = spark.read.parquet(f"{one.root}/v={v}").select("key", "value", "expires_at").collect()
         assert sorted(map(tuple, a)) == sorted(map(tuple, b))
