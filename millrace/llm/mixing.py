@@ -4,7 +4,8 @@ A source's target divided by its size is the number of copies that each of its d
 get, a whole part and a fraction. Rounding pairs two fractions at a time and moves words between
 them at random until one is whole, so every document keeps its expected copies and the source keeps
 its words. Blocks of a source are rounded in parallel; the one fraction each leaves goes to the next
-level of a reduction tree, where a draw rounds the last one.
+level of a reduction tree. Of the document that keeps a fraction at the end, the mix takes the first
+words of a copy, so that each source gives as many words as its target asks for.
 """
 
 from __future__ import annotations
@@ -17,12 +18,11 @@ from millrace.llm.common import packed, read_table, small_side, unpacked, writte
 
 #: Documents that one task rounds at a time.
 BLOCK = 20_000
-#: A source's last block is rounded anew until its words are this near to their target, as a share of
-#: it, or it has been tried this often.
-NEAR, TRIES = 0.002, 64
 #: A source is repeated at most this often.
 MOST_COPIES = 3
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word and the white space before it.
+SPACED_WORD = r"[\x20\x09-\x0D]*" + WORD
 
 
 def pivotal_rounding(parts: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -81,35 +81,20 @@ def uniform(*columns: object) -> F.Column:
 
 
 def round_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Round one block, and keep the result whose words are nearest to their target.
-
-    Large documents come first, so that those that trade copies are of like size. Where ``last``
-    is set, no level follows, and a draw rounds the fraction that is left.
-    """
+    """Round one block; large documents come first, so that those that trade words are of like size."""
     rows = rows.sort_values(["size", "draw", "doc_id"], ascending=False, kind="stable")
-    parts, sizes = rows["part"].to_numpy(), rows["size"].to_numpy()
-    target = sizes @ (rows["whole"].to_numpy() + parts)
     random = np.random.default_rng((rows["draw"].to_numpy() * 2**40).astype(np.int64))
-    best, least = parts, np.inf
-    for _ in range(TRIES):
-        out = pivotal_rounding(parts, np.maximum(sizes, 0.001), random.random(len(rows)))
-        if rows["last"].iloc[0]:
-            out = np.where(out % 1 > 0, random.random() < out, out)
-        error = abs(sizes @ (out - parts))
-        if error < least:
-            best, least = out, error
-        if least <= NEAR * target:
-            break
-    return rows.assign(part=best).drop(columns=["block", "last"])
+    parts = pivotal_rounding(rows["part"].to_numpy(), np.maximum(rows["size"].to_numpy(), 0.001), random.random(len(rows)))
+    return rows.assign(part=parts).drop(columns="block")
 
 
 def planned_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` per row of ``docs``.
+    """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``words`` per row of ``docs``.
 
     ``size`` is the number of words, 0 for a null text; rows without a source form a source of
-    their own. The same rows and seed give the same copies. Documents of a source without any
-    words get no copy. Where one document holds over a third of its source's words, whole copies can
-    miss the target by up to half of that document.
+    their own. ``copies`` are whole, and ``words`` is how many words of one more copy are taken, above 0
+    for one document of a source at most. The same rows and seed give the same plan. Documents of a
+    source without any words get no copy.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = written(docs.select(F.col("doc_id").cast("long"), "source", size.alias("size")), "sizes")
@@ -124,21 +109,23 @@ def planned_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed:
     while left:
         blocks = F.ceil(F.col("rows") / BLOCK)
         rows = (rows.withColumn("draw", uniform("doc_id", "size", F.lit(seed), F.lit(level)))
-                .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed + level)), blocks))
-                .withColumn("last", blocks == 1))
-        fields = rows.drop("block", "last").schema
+                .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed + level)), blocks)))
+        fields = rows.drop("block").schema
         rows = written(rows.groupBy("source", "block").applyInPandas(round_block, fields), "rounded")
         done.append(rows.where("part in (0, 1)"))
         rows = rows.where("part not in (0, 1)").drop("draw").withColumn("rows", blocks)
         left, level = 0 if left <= BLOCK else -(-left // BLOCK), level + 1
     for level_rows in done:
         rows = rows.unionByName(level_rows.drop("draw"))
+    words = F.round(F.col("size") * (F.col("part") % 1)).cast("long")
+    full = (words > 0) & (words == F.col("size"))
     return rows.select("doc_id", "source", "size", "source_size", "target",
-                       (F.col("whole") + F.col("part")).cast("int").alias("copies"))
+                       (F.floor(F.col("whole") + F.col("part")) + full.cast("int")).cast("int").alias("copies"),
+                       F.when(full, 0).otherwise(words).alias("words"))
 
 
 def dealt(rows: DataFrame, seed: int) -> DataFrame:
-    """``rows`` with the ``copies`` of each group ``planned`` dealt over its ``alike`` rows.
+    """``rows`` with the ``copies`` and ``words`` of each group ``planned`` dealt over its ``alike`` rows.
 
     Large groups are numbered in parts, so that no task holds one alone.
     """
@@ -152,6 +139,7 @@ def dealt(rows: DataFrame, seed: int) -> DataFrame:
     number = F.col("earlier") + F.col("number")
     return (rows.withColumn("number", F.row_number().over(within))
             .join(small_side(parts, parts.count()), F.struct("planned", "part").eqNullSafe(F.col("place")))
+            .withColumn("words", F.when(number == F.col("copies") % F.col("alike") + 1, F.col("words")).otherwise(0))
             .withColumn("copies", F.floor(F.col("copies") / F.col("alike"))
                         + (number <= F.col("copies") % F.col("alike")).cast("long")))
 
@@ -159,18 +147,24 @@ def dealt(rows: DataFrame, seed: int) -> DataFrame:
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
     """Each row of ``docs`` as often as its source's target asks for, with its own columns.
 
-    Rows alike in ``doc_id``, ``source`` and number of words share the copies planned for them.
+    Rows alike in ``doc_id``, ``source`` and number of words share the copies planned for them. One
+    document of a source can come once more with only its first words, to meet the target.
     """
     plan = written(planned_copies(docs, weights, seed).groupBy("doc_id", "source", "size")
-                   .agg(F.sum("copies").alias("copies"), F.count("*").alias("alike")).where("copies > 0"), "copies")
+                   .agg(F.sum("copies").alias("copies"), F.sum("words").alias("words"), F.count("*").alias("alike"))
+                   .where("copies > 0 or words > 0"), "copies")
     several = not plan.where("alike > 1").isEmpty()
-    plan = small_side(plan.select(F.struct("doc_id", "source", "size").alias("planned"), "copies", "alike"),
+    plan = small_side(plan.select(F.struct("doc_id", "source", "size").alias("planned"), "copies", "words", "alike"),
                       plan.count())
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "source", size)
     columns, used = docs.columns, ("doc_id", "source", "text")
     docs = packed(docs, *used)
-    repeated = lambda rows: (rows.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)), F.lit(1),
+                                       F.col("words").cast("int")), "")
+    times = F.col("copies") + (F.col("words") > 0).cast("long")
+    repeated = lambda rows: (rows.where(times > 0).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), times)))
+                             .withColumn("text", F.when(F.col("copy") > F.col("copies"), first_words).otherwise(F.col("text")))
                              .select(*docs.columns))
     result = lambda rows: unpacked(rows, columns, *used)
     rows = docs.join(plan, own.eqNullSafe(F.col("planned")))
@@ -183,4 +177,4 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of all documents takes from each, sources weighing 1, 2 and 3 in turn."""
     plan = planned_copies(read_table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target",
-                       (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+                       (F.col("size") * F.col("copies") + F.col("words")).alias("taken"), "source", "copies")

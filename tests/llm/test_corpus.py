@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -117,7 +118,26 @@ def test_mix_comes_near_the_target_of_a_source_with_one_large_document(spark, wo
     plan = mixing.planned_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     for source in "ab":
         own = [r for r in plan if r.source == source]
-        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) < 10
+        assert abs(sum(r["size"] * r.copies + r.words for r in own) - own[0].target) < 1
+
+
+def test_every_document_gets_its_expected_copies_over_many_seeds():
+    sizes, share = [900, 300, 40, 30, 20, 9, 5, 1], 0.3
+    rows = pd.DataFrame({"doc_id": range(8), "size": sizes, "part": share, "block": 0})
+    tries = [mixing.round_block(rows.assign(draw=np.random.default_rng(i).random(8))).sort_values("doc_id")["part"]
+             for i in range(3000)]
+    assert np.abs(np.mean(tries, axis=0) - share).max() < 0.05
+
+
+def test_mix_takes_the_planned_words(spark, words):
+    rows = [(i, "\n " + " \t".join(words(5 + i % 30)), "abc"[i % 3]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = {r.doc_id: r["size"] * r.copies + r.words for r in mixing.planned_copies(docs).collect()}
+    texts, taken = {r[0]: r[1] for r in rows}, dict.fromkeys(plan, 0)
+    for r in mixing.mix(docs).collect():
+        assert texts[r.doc_id].startswith(r.text)
+        taken[r.doc_id] += len(r.text.split())
+    assert taken == plan
 
 
 def test_mix_comes_near_its_targets_and_repeats(spark, words, monkeypatch):
@@ -128,7 +148,7 @@ def test_mix_comes_near_its_targets_and_repeats(spark, words, monkeypatch):
     assert len(plan) == len(rows) and sorted(map(str, plan)) == sorted(map(str, mixing.planned_copies(docs).collect()))
     for source in "abc":
         own = [r for r in plan if r.source == source]
-        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) < 30
+        assert abs(sum(r["size"] * r.copies + r.words for r in own) - own[0].target) < 1
         assert max(r.copies for r in own) <= 3
     assert mixing.mix(docs).columns == docs.columns
     assert mixing.mix(docs.limit(0)).count() == 0
