@@ -1,16 +1,17 @@
 """Exact highest inner products for many queries, by a uniform threshold in three phases.
 
-First every partition gives the ``k`` best scores of its own candidates; the k-th best of all of
-them is a safe cutoff. Then every partition collects the candidates that can still reach it: a sum
-over ``SLICES`` parts of a vector is at least the cutoff only if one part is at least the cutoff
-divided by ``SLICES``. At last their scores are added up exactly and the best are kept.
+First a part of the candidates is scored, and every partition gives the ``k`` best of its own; the
+k-th best of all of them is a safe cutoff for a query. Then every partition collects those of the
+other candidates that reach the cutoff, so few entries travel. At last what floating point could
+round is added up in whole numbers, and the best are kept. No pair is scored in two phases.
 
-Queries are taken in blocks, and each block meets all candidates where these lie.
+Queries are taken in large blocks, and each block meets all candidates where these lie.
 """
 
 from __future__ import annotations
 
 import itertools
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -18,86 +19,91 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from millrace.llm.common import read_table, written
 
-#: Queries sent to the executors at a time, and candidates compared with them at a time.
+#: Components of the queries sent to the executors at a time.
+QUERY_VALUES = 4_000_000
+#: Queries and candidates multiplied at a time.
 QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 1024
-SLICES = 4
-LOWEST = -2**62
+#: One candidate in this many, by a hash of its id, is scored in the first phase.
+FIRST_SHARE = 16
+#: Sums of products below this are exact in double precision.
+EXACT = 2.0**53
 
 
 def scaled(vector: str, factor: int) -> Column:
     """Whole numbers ``floor(factor * x)``; null if the vector or a component is null or not finite.
 
-    Components beyond 2^52 after scaling count as not finite.
+    Numbers beyond the range of a long become the nearest long.
     """
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * factor))
-    fits = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double") * factor) < 2.0**52, F.lit(False)))
-    return F.when(fits, whole)
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    return F.when(finite, whole)
 
 
-def chunks(batches, queries: np.ndarray, query_ids: np.ndarray):
-    """Candidates as wide as the queries: ids, vectors, and where a query meets itself."""
-    width = queries.shape[1]
+def chunks(batches, width: int):
+    """Ids and vectors of the candidates that have ``width`` components."""
     for batch in batches:
         lists = batch.column("vector")
-        ids, sizes = batch.column("vec_id").to_numpy(), np.diff(lists.offsets.to_numpy())
-        wide = np.flatnonzero(sizes == width)
-        starts = lists.offsets.to_numpy()[wide]
+        ids, offsets = batch.column("vec_id").to_numpy(), lists.offsets.to_numpy()
+        wide = np.flatnonzero(np.diff(offsets) == width)
         values = lists.values.to_numpy(zero_copy_only=False)
         for low in range(0, len(wide), CANDIDATE_BLOCK):
-            part = slice(low, low + CANDIDATE_BLOCK)
-            vectors = values[starts[part, None] + np.arange(width)]
-            yield ids[wide[part]], vectors, query_ids[:, None] == ids[wide[part]]
-
-
-def exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
-    """The fastest number type that holds every product sum exactly."""
-    most = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
-    return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+            part = wide[low:low + CANDIDATE_BLOCK]
+            yield ids[part], values[offsets[part, None] + np.arange(width)]
 
 
 def best(owner: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The ``k`` highest scores of each owner, ties to the smaller id."""
-    order = np.lexsort((ids, -scores, owner))
+    order = np.lexsort((ids, ~scores, owner))
     owner, ids, scores = owner[order], ids[order], scores[order]
     first = np.searchsorted(owner, owner)
     kept = np.arange(len(owner)) - first < k
     return owner[kept], ids[kept], scores[kept]
 
 
-def local_scores(queries: np.ndarray, query_ids: np.ndarray, k: int):
-    """Phase one: the best scores among a partition's own candidates."""
-    def run(batches):
-        top = np.full((len(queries), k), LOWEST, np.int64)
-        for _, vectors, own in chunks(batches, queries, query_ids):
-            kind = exact_type(queries, vectors)
-            scores = queries.astype(kind) @ vectors.T.astype(kind)
-            scores[own] = LOWEST
-            if scores.shape[1] > k:
-                scores = np.partition(scores, scores.shape[1] - k, axis=1)[:, -k:]
-            top = np.sort(np.hstack([top, scores.astype(np.int64)]), axis=1)[:, -k:]
-        query, place = np.nonzero(top > LOWEST)
-        yield pa.RecordBatch.from_arrays([pa.array(query.astype(np.int32)), pa.array(top[query, place])],
-                                         names=["query", "score"])
-    return run
+def exact_score(query: np.ndarray, vector: np.ndarray) -> int:
+    """The inner product in whole numbers, or the nearest long."""
+    return min(max(sum(map(mul, query.tolist(), vector.tolist())), -2**63), 2**63 - 1)
+
 
+def reaching(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, cutoffs: np.ndarray, k: int):
+    """Query, place and exact score of all pairs that can be among a query's ``k`` best.
 
-def sufficient_entries(queries: np.ndarray, query_ids: np.ndarray, cutoffs: np.ndarray, k: int):
-    """Phases two and three: candidates with a part above the uniform threshold, scored exactly."""
-    cuts = np.array_split(np.arange(queries.shape[1]), SLICES)
+    ``own`` marks pairs that do not count. Where floating point can round, a pair stays if it
+    reaches the cutoff within the possible error.
+    """
+    width = queries.shape[1]
+    sizes = [np.abs(x.astype(float)).max(axis=1, initial=0) for x in (queries, vectors)]
+    most = sizes[0].max(initial=0) * sizes[1].max(initial=0) * width
+    kind = np.float32 if most < 2**24 else np.float64
+    scores = queries.astype(kind) @ vectors.T.astype(kind)
+    scores[own] = -np.inf
+    error = 0 if most < EXACT else np.outer(*sizes) * ((width + 4)**2 / EXACT)
+    if scores.shape[1] > k and np.isneginf(cutoffs).any():
+        cutoffs = np.maximum(cutoffs, np.partition(scores - error if most >= EXACT else scores, -k, axis=1)[:, -k])
+    highest = scores + error if most >= EXACT else scores
+    query, place = np.nonzero((highest >= cutoffs.astype(kind)[:, None]) & ~own)
+    rounded = sizes[0][query] * sizes[1][place] * width >= EXACT
+    found = np.where(rounded, 0, scores[query, place]).astype(np.int64)
+    found[rounded] = [exact_score(queries[q], vectors[v]) for q, v in zip(query[rounded], place[rounded])]
+    return query, place, found
+
+
+def local_entries(queries: np.ndarray, query_ids: np.ndarray, cutoffs: np.ndarray, k: int):
+    """A partition's ``k`` best candidates for each query, without those that miss its cutoff."""
+    blocks = [slice(low, low + QUERY_BLOCK) for low in range(0, len(queries), QUERY_BLOCK)]
 
     def run(batches):
-        found = (np.empty(0, np.int64),) * 3
-        for ids, vectors, own in chunks(batches, queries, query_ids):
-            kind = exact_type(queries, vectors)
-            parts = [queries[:, cut].astype(kind) @ vectors[:, cut].T.astype(kind) for cut in cuts]
-            likely = np.maximum.reduce(parts) >= (cutoffs / SLICES)[:, None]
-            query, place = np.nonzero(likely & ~own)
-            scores = sum(part[query, place].astype(np.int64) for part in parts)
-            kept = scores >= cutoffs[query]
-            entries = query[kept], ids[place[kept]], scores[kept]
-            found = best(*(np.concatenate(x) for x in zip(found, entries)), k)
-        yield pa.RecordBatch.from_arrays([pa.array(query_ids[found[0]]), pa.array(found[1]), pa.array(found[2])],
-                                         names=["query_id", "vec_id", "score"])
+        found = [(np.empty(0, np.int64),) * 3 for _ in blocks]
+        for ids, vectors in chunks(batches, queries.shape[1]):
+            for i, block in enumerate(blocks):
+                own = query_ids[block, None] == ids
+                query, place, scores = reaching(queries[block], vectors, own, cutoffs[block], k)
+                if len(query):
+                    found[i] = best(*map(np.concatenate, zip(found[i], (query, ids[place], scores))), k)
+        for block, (query, ids, scores) in zip(blocks, found):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(query + block.start, pa.int32()), pa.array(query_ids[block][query]), pa.array(ids),
+                 pa.array(scores)], names=["query", "query_id", "vec_id", "score"])
     return run
 
 
@@ -108,26 +114,24 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     no part, and vectors meet only others of the same length. Candidates with the query's own id
     are left out. Of queries with equal ids one counts; candidates with equal ids count each.
     """
-    candidates = candidates.where("vec_id is not null and vector is not null").select("vec_id", "vector")
+    candidates = (candidates.where("vec_id is not null and vector is not null").select("vec_id", "vector")
+                  .withColumn("first", F.pmod(F.xxhash64("vec_id"), F.lit(FIRST_SHARE)) == 0))
+    first = written(candidates.where("first").drop("first"), "first-candidates")
+    others = written(candidates.where("not first").drop("first"), "other-candidates")
     queries = (queries.where("vec_id is not null and vector is not null").dropDuplicates(["vec_id"])
                .select(F.size("vector").alias("width"), "vec_id", "vector").orderBy("width", "vec_id"))
-    spark, results = candidates.sparkSession, []
-    by_score = Window.partitionBy("query").orderBy(F.desc("score"))
-    for _, rows in itertools.groupby(queries.toLocalIterator(), key=lambda row: row["width"]):
-        while block := list(itertools.islice(rows, QUERY_BLOCK)):
+    entries = first.sparkSession.createDataFrame([], "query int, query_id long, vec_id long, score long")
+    schema, by_score = entries.schema, Window.partitionBy("query").orderBy(F.desc("score"))
+    for width, rows in itertools.groupby(queries.toLocalIterator(), key=lambda row: row["width"]):
+        while block := list(itertools.islice(rows, max(1, QUERY_VALUES // max(1, width)))):
             ids = np.array([r["vec_id"] for r in block], np.int64)
             vectors = np.array([r["vector"] for r in block], np.int64).reshape(len(block), -1)
-            lists = candidates.mapInArrow(local_scores(vectors, ids, k), "query int, score long")
-            cutoffs = np.full(len(block), LOWEST, np.int64)
+            cutoffs = np.full(len(block), -np.inf)
+            lists = written(first.mapInArrow(local_entries(vectors, ids, cutoffs, k), schema), "local-lists")
             for row in lists.withColumn("place", F.row_number().over(by_score)).where(F.col("place") == k).collect():
                 cutoffs[row["query"]] = row["score"]
-            results.append(written(candidates.mapInArrow(
-                sufficient_entries(vectors, ids, cutoffs, k), "query_id long, vec_id long, score long"), "entries"))
-    if not results:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    entries = results[0]
-    for more in results[1:]:
-        entries = entries.union(more)
+            more = written(others.mapInArrow(local_entries(vectors, ids, cutoffs, k), schema), "entries")
+            entries = entries.union(lists).union(more)
     ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (entries.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -183,33 +183,53 @@ def write_in_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int
 
     def write(batches):
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
-        store.create_dir(root)
-        part, out, current = f"{root}/_{TaskContext.get().taskAttemptId()}.part", None, None
-        name = lambda number: f"tokens-{number:06d}.bin"
+        part, out = f"{root}/_{TaskContext.get().taskAttemptId()}.part", None
         for batch in batches:
+            if not len(batch):
+                continue
             slots = batch.column("slot").to_numpy()
-            for slot, block in zip(slots.tolist(), batch.column("ids")):
-                if slot // file_rows != current:
-                    if out:
-                        out.close()
-                        store.move(part, f"{root}/{name(current)}")
-                    current, out = slot // file_rows, store.open_output_stream(part, compression=None)
+            if not out:
+                store.create_dir(root)
+                name, out = file_name(slots[0] // file_rows), store.open_output_stream(part, compression=None)
+            for block in batch.column("ids"):
                 out.write(block.as_buffer())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("slot"), pa.array([name(x) for x in (slots // file_rows).tolist()], pa.string()),
-                 pa.array(slots % file_rows * 2 * length), batch.column("sequence"), batch.column("doc_ids")],
+                [batch.column("slot"), pa.array([name] * len(batch)), pa.array(slots % file_rows * 2 * length),
+                 batch.column("sequence"), batch.column("doc_ids")],
                 names=["slot", "file", "offset", "sequence", "doc_ids"])
         if out:
             out.close()
-            store.move(part, f"{root}/{name(current)}")
+            store.move(part, f"{root}/{name}")
 
     placed = docs.mapInArrow(place, "slot long, sequence long, doc_ids array<long>, ids binary")
     files = max(1, -(-total // file_rows))
-    ordered = (placed.repartition(files, F.floor(F.col("slot") / file_rows)).sortWithinPartitions("slot"))
+    # Each file is the range of places that one partition holds.
+    ordered = (placed.repartitionById(files, F.floor(F.col("slot") / file_rows).cast("int"))
+               .sortWithinPartitions("slot"))
     return written(ordered.mapInArrow(
         write, "slot long, file string, offset long, sequence long, doc_ids array<long>"), "placed")
 
 
+def file_name(number: int) -> str:
+    return f"tokens-{number:06d}.bin"
+
+
+def read_in_training_order(folder: str, first: int = 0, length: int = LENGTH,
+                           file_rows: int = FILE_ROWS) -> Iterator[np.ndarray]:
+    """The sequences in ``folder`` from the place ``first`` on, so that a stopped training run can go on.
+
+    ``length`` and ``file_rows`` are those that the files were written with.
+    """
+    store, root = pyarrow.fs.FileSystem.from_uri(folder)
+    number, at = first // file_rows, first % file_rows * 2 * length
+    while store.get_file_info(f"{root}/{file_name(number)}").type == pyarrow.fs.FileType.File:
+        with store.open_input_file(f"{root}/{file_name(number)}") as file:
+            file.seek(min(at, file.size()))
+            while block := file.read(2 * length):
+                yield np.frombuffer(block, "<u2")
+        number, at = number + 1, 0
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files in training order and tell where each sequence stands.
 

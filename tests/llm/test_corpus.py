@@ -212,6 +212,24 @@ def test_top_scores_with_ties_and_unusable_vectors(spark):
     assert got == want
 
 
+def test_top_scores_of_many_blocks_and_of_numbers_that_floating_point_rounds(spark, monkeypatch):
+    for name, size in {"QUERY_VALUES": 60, "QUERY_BLOCK": 7, "CANDIDATE_BLOCK": 16}.items():
+        monkeypatch.setattr(top_k, name, size)
+    random = np.random.default_rng(5)
+    whole = {i: [int(x) for x in random.integers(-2**20, 2**20, 4)] for i in range(150)}
+    whole |= {i: [2**30 + int(x) for x in random.integers(0, 3, 4)] for i in range(150, 170)}
+    whole |= {170: [2**62, 0, 0, 1], 171: [-2**62, 5, 0, 0], 172: [2**63 - 1] * 4}
+    vectors = spark.createDataFrame(list(whole.items()), "vec_id long, vector array<long>").repartition(3)
+    got = {tuple(r) for r in top_k.top_k(vectors.where("vec_id % 5 = 0"), vectors, 6).collect()}
+    want = set()
+    for i in range(0, 173, 5):
+        scores = {j: sum(a * b for a, b in zip(whole[i], v)) for j, v in whole.items() if j != i}
+        top = sorted((-min(max(x, -2**63), 2**63 - 1), j) for j, x in scores.items())[:6]
+        want |= {(i, rank, j, -score) for rank, (score, j) in enumerate(top, 1)}
+    assert got == want
+    assert top_k.top_k(vectors.limit(0), vectors, 6).count() == top_k.top_k(vectors, vectors.limit(0), 6).count() == 0
+
+
 def test_archives_are_read_past_damage(spark, tmp_path):
     """The damaged bytes are made up for the test."""
     pages = [(i, f"http://a/{i} b", f"<p>{i}</p>" * 200) for i in range(6)] + [(6, None, None), (7, "u", "<p>5</p>" * 200)]
@@ -323,6 +341,10 @@ def test_tokens_come_back_from_their_places(spark, words, tmp_path):
     ids = np.concatenate([np.fromfile(tmp_path / r.file, "<u2", 64, offset=r.offset) for r in placed])
     texts = [bytes(x[x < 256].astype(np.uint8)).decode() for x in np.split(ids, np.flatnonzero(ids == 256))]
     assert sorted(filter(None, texts)) == sorted(t for _, t, *_ in rows if t)
+    in_order = ids.reshape(-1, 64)[np.argsort([r.slot for r in placed])]
+    for first in (0, 19, 20, 47, len(placed)):
+        rest = list(training_order.read_in_training_order(str(tmp_path), first, length=64, file_rows=20))
+        assert np.array_equal(np.reshape(rest, (-1, 64)), in_order[first:])
 
 
 def test_texts_encoded_by_the_block_equal_texts_encoded_alone(monkeypatch):
