@@ -12,12 +12,13 @@ its own task, which returns links rather than pairs.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from millrace.llm.common import (WordHashes, connected_components, local_roots, packed, read_table,
                                  shared_counts, shingle_hashes, small_side, unpacked, written)
@@ -73,14 +74,17 @@ def list_keys(distinct: DataFrame, similarity: float) -> DataFrame:
             .select("key.value", "doc_id", "n_shingles"))
 
 
-def in_blocks(rows: DataFrame, key: str, blocks: str) -> DataFrame:
-    """Repeat each row for every pair of blocks of its key that its own block belongs to."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col(blocks))
-    return (rows.withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)))
+def in_blocks(rows: DataFrame, own: Column, first: Column, blocks: Column) -> DataFrame:
+    """Repeat each row for every pair of its ``own`` block with one of the blocks from ``first`` on."""
+    return (rows.withColumn("own", own.cast("long"))
+            .withColumn("other", F.explode(F.sequence(first.cast("long"), blocks.cast("long") - 1)))
             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
 
 
+def dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.greatest(F.col(blocks), F.lit(1)))
+
+
 def candidate_links(keys: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """Links between documents whose sketches suggest ``similarity``; a superset of the real ones."""
     lists = written(keys.groupBy("value").agg(F.count("*").alias("members")).where("members > 1"), "lists")
@@ -108,19 +112,56 @@ def candidate_links(keys: DataFrame, distinct: DataFrame, similarity: float) ->
 
     long_lists = (keys.join(lists.where(F.col("members") > SHORT_LIST), "value")
                   .withColumn("blocks", F.ceil(F.col("members") / BLOCK_ROWS)))
-    cells = in_blocks(long_lists, "value", "blocks").join(distinct.select("doc_id", "sketch"), "doc_id")
+    cells = in_blocks(long_lists, dealt("blocks"), F.lit(0), F.col("blocks")).join(distinct.select("doc_id", "sketch"), "doc_id")
     return near.union(cells.select("value", "low", "high", "doc_id", "sketch")
                       .groupBy("value", "low", "high").applyInPandas(compare, "a long, b long"))
 
 
+def blocks_of(chosen: Column) -> Column:
+    """Blocks that the ``chosen`` documents of a group fill."""
+    return F.greatest(F.ceil(F.count_if(chosen) / BLOCK_ROWS),
+                      F.ceil(F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES))
+
+
+def links_to_first(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: documents ``b`` linked with the first one of their group, ``a``, itself included."""
+    first = written(docs.join(groups.where("node = component").select("node"), F.col("doc_id") == F.col("node"))
+                    .select(F.col("node").alias("component"), F.col("text").alias("first"))
+                    .dropDuplicates(["component"]), "first-texts")
+
+    def compare(batches):
+        hashes = WordHashes()
+        shingles = lru_cache(16)(lambda text: shingle_hashes(text, SHINGLE, hashes))
+        for batch in batches:
+            linked = []
+            for text, other in zip(batch.column("text"), batch.column("first")):
+                mine, theirs = shingle_hashes(text.as_py(), SHINGLE, hashes), shingles(other.as_py())
+                shared = len(np.intersect1d(mine, theirs, assume_unique=True))
+                linked.append(100 * shared >= percent * (len(mine) + len(theirs) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    return (docs.join(groups, F.col("doc_id") == F.col("node")).join(first, "component")
+            .select(F.col("component").alias("a"), F.col("node").alias("b"), "text", "first")
+            .mapInArrow(compare, "a long, b long").distinct())
+
+
 def confirmed_links(docs: DataFrame, groups: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
-    """Links between documents of one candidate group whose full shingle sets are similar enough."""
+    """Links between documents of one candidate group whose full shingle sets are similar enough.
+
+    In a group of several blocks, each document is compared with the first one. Those linked with
+    it need no comparison among themselves, only with the others.
+    """
     percent = round(similarity * 100)
     groups = groups.join(distinct.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    sizes = groups.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_ROWS),
-                   F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    groups = written(groups.join(sizes, "component").select("node", "component", "blocks"), "groups")
+    large = groups.groupBy("component").agg(blocks_of(F.lit(True)).alias("blocks")).where("blocks > 1")
+    large = written(groups.join(large, "component").select("node", "component"), "large-groups")
+    near = written(links_to_first(docs, large, percent), "links-to-first")
+    groups = (groups.join(near.select(F.col("b").alias("node"), F.lit(True).alias("near")), "node", "left")
+              .withColumn("near", F.col("near").isNotNull()))
+    sizes = groups.groupBy("component").agg(blocks_of(F.col("near")).alias("near_blocks"),
+                                            blocks_of(~F.col("near")).alias("other_blocks")).where("other_blocks > 0")
+    groups = written(groups.join(sizes, "component")
+                     .select("node", "component", "near", "near_blocks", "other_blocks"), "groups")
     texts = docs.join(small_side(groups, groups.count()), F.col("doc_id") == F.col("node"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -133,8 +174,13 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, distinct: DataFrame, sim
         ids = rows["doc_id"].to_numpy()
         return pd.DataFrame({"a": local_roots(linked, ids), "b": ids}).query("a != b")
 
-    return (in_blocks(texts, "component", "blocks").select("component", "low", "high", "doc_id", "text")
-            .groupBy("component", "low", "high").applyInPandas(compare, "a long, b long"))
+    # Blocks of documents near the first one come before those of the others.
+    own = F.when(F.col("near"), dealt("near_blocks")).otherwise(F.col("near_blocks") + dealt("other_blocks"))
+    partners = F.when(F.col("near"), F.col("near_blocks")).otherwise(0)
+    cells = in_blocks(texts, own, partners, F.col("near_blocks") + F.col("other_blocks"))
+    return near.where("a != b").union(
+        cells.select("component", "low", "high", "doc_id", "text")
+        .groupBy("component", "low", "high").applyInPandas(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -34,7 +34,9 @@ def odd_rows():
             (904, "same text twice", "b", None), (904, "same text twice", "b", None), (None, "no id", "b", None)]
 
 
-def test_near_duplicates_are_the_links_of_all_pairs(spark, words):
+@pytest.mark.parametrize("block", [1000, 16])
+def test_near_duplicates_are_the_links_of_all_pairs(spark, words, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block)
     base = words(200)
     rows = [(i, " ".join(words(120)), "a", None) for i in range(30)]
     for i in range(90):  # a long list of near copies, each with some words changed
