@@ -4,7 +4,8 @@ Addresses, numbers, cards and phones that follow their exact form are always rep
 generators propose everything of a similar shape. An exact find says that its proposal is right, but
 a proposal without one may be right too, such as a phone number without its country. So the trees see
 only form and surroundings that the exact patterns leave open, and proposals are reported that score
-like exact finds which the trees have not seen. Everything runs as column expressions.
+like the exact finds. Trees and least scores come from the proposals of all texts. Everything runs as
+column expressions.
 """
 
 from __future__ import annotations
@@ -41,8 +42,8 @@ EXACT = {"address": "email", "number": "phone"}
 CONTEXT = 16
 #: Finds of one text that are handled together.
 BLOCK = 256
-#: Documents that the trees are learned from, at most, and the share of unseen exact finds that must pass.
-TRAINING_ROWS, PASSING = 20_000, 0.98
+#: The share of exact finds that must reach the least score.
+PASSING = 0.98
 FOUND = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
@@ -162,35 +163,33 @@ def learn(docs: DataFrame) -> dict[str, tuple[GBTClassificationModel, float]]:
     """For each name of ``WIDE``, trees that score proposals and the least score to report.
 
     The trees tell proposals with an exact find from all others, both kinds weighing the same however
-    often they occur. Every fourth sampled document is kept from them; the least score is the one that
-    ``PASSING`` of the exact finds there reach. Names without exact finds to learn from are left out.
+    often they occur. The least score is the one that ``PASSING`` of the exact finds reach. Proposals of
+    equal form count together, so the trees see every one in far fewer rows. Names without exact finds to
+    learn from are left out.
     """
-    share = min(1.0, TRAINING_ROWS / max(1, docs.count()))
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**40))
-    sample = with_spans(docs.select("text").where(draw < int(share * 2**40)))
     judged = F.concat(*(bound(searchable(F.col(EXACT[name])), lambda exact: F.transform(proposals(name), lambda x: F.struct(
         F.lit(name).alias("name"), overlaps(x["find"], exact).cast("int").alias("label"),
         x["values"].alias("values")))) for name in WIDE))
-    rows = written(sample.select((draw % 4 == 0).alias("kept"), F.explode(judged).alias("x"))
-                   .select("kept", "x.*"), "proposals")
-    sizes = {(r["name"], r["label"]): r["count"] for r in rows.where("not kept").groupBy("name", "label").count().collect()}
+    rows = written(with_spans(docs.select("text")).select(F.explode(judged).alias("x")).select("x.*")
+                   .groupBy("name", "label", "values").count(), "proposals")
+    sizes = {(r["name"], r["label"]): r["size"]
+             for r in rows.groupBy("name", "label").agg(F.sum("count").alias("size")).collect()}
     learned = {}
     for name in WIDE:
         if not (sizes.get((name, 0)) and sizes.get((name, 1))):
             continue
         mine = rows.where(F.col("name") == name)
-        weight = F.when(F.col("label") == 1, sizes[name, 0] / sizes[name, 1]).otherwise(1.0)
+        weight = F.col("count") * F.when(F.col("label") == 1, sizes[name, 0] / sizes[name, 1]).otherwise(1.0)
         names = [f"f{i}" for i in range(len(features(name, F.col("x"))))]
-        seen = mine.where("not kept").select("label", weight.alias("weight"),
-                                             *(F.col("values")[i].alias(n) for i, n in enumerate(names)))
+        seen = mine.select("label", weight.alias("weight"), *(F.col("values")[i].alias(n) for i, n in enumerate(names)))
         model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=5).fit(
             VectorAssembler(inputCols=names, outputCol="features").transform(seen))
-        levels = (mine.where("kept and label = 1").groupBy(margin(model, F.col("values")).alias("margin"))
-                  .count().orderBy(F.desc("margin")).collect())
-        total, passed = sum(level["count"] for level in levels), 0
+        levels = (mine.where("label = 1").groupBy(margin(model, F.col("values")).alias("margin"))
+                  .agg(F.sum("count").alias("size")).orderBy(F.desc("margin")).collect())
+        passed = 0
         for level in levels:
-            passed += level["count"]
-            if passed >= PASSING * total:
+            passed += level["size"]
+            if passed >= PASSING * sizes[name, 1]:
                 learned[name] = model, level["margin"]
                 break
     return learned

@@ -322,6 +322,16 @@ def test_other_ways_to_write_personal_data_are_found_however_frequent(spark):
         assert not [x.value for r in found if not r[wanted] for x in r[kind]]
 
 
+def test_personal_data_is_learned_from_every_text(spark):
+    """A single text among many shows how phones are written. The numbers are made up for the test."""
+    texts = F.when(F.col("id") == 7, "ring +1 (202) 555-0143 today").otherwise(
+        F.concat(F.lit("item 2024-01-15 number "), "id"))
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), texts.alias("text"))
+    docs = docs.union(spark.createDataFrame([(-1, "ring (202) 555-0178 today")], docs.schema))
+    found = personal_data.personal_data(docs).where("size(number) > 0").collect()
+    assert [(r.doc_id, [x.value for x in r.number]) for r in found] == [(-1, ["(202) 555-0178"])]
+
+
 def test_preferences_share_their_longest_prompt(spark):
     """The turns are made up for the test."""
     turns = "conv_id long, turn long, role string, text string"
