@@ -63,6 +63,13 @@ def test_stream_over_batches_and_restart_equals_one_batch(spark, small_dir, tmp_
     assert_same(C.read_arrivals(spark, tables), SP.SENSOR_STREAM_DEDUP_SQL, small_dir)
 
 
+@pytest.mark.parametrize("tasks", [8, 12, 16])
+def test_buckets_of_the_duplicate_memory_spread_over_tasks(spark, tasks):
+    """Tasks get whole buckets, so few buckets leave one task with far more messages than the others."""
+    buckets = spark.range(C.MEMORY_BUCKETS).select(F.expr(f"pmod(hash(id), {tasks})").alias("task"))
+    assert buckets.groupBy("task").count().agg(F.max("count")).first()[0] <= 1.5 * C.MEMORY_BUCKETS / tasks
+
+
 def test_retried_batch_does_not_double(spark, small_dir, tmp_path):
     tables = C.ConsumerTables(str(tmp_path / "sinks"))
     batch = C.flag_resends(read_table(spark, small_dir, "sensor_messages"))
