@@ -70,6 +70,15 @@ def test_buckets_of_the_duplicate_memory_spread_over_tasks(spark, tasks):
     assert buckets.groupBy("task").count().agg(F.max("count")).first()[0] <= 1.5 * C.MEMORY_BUCKETS / tasks
 
 
+def test_message_fields_are_looked_up_once(spark, small_dir):
+    """Looking a field up anew for each of its uses costs more than all other steps together."""
+    checked = C.judged(C.flag_resends(read_table(spark, small_dir, "sensor_messages")))
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    # Once to tell re-sends, by two fields, and once to judge.
+    assert plan.count("$.temperature, VariantType") == 1
+    assert plan.count("$.timestamp, VariantType") == 2
+
+
 def test_retried_batch_does_not_double(spark, small_dir, tmp_path):
     tables = C.ConsumerTables(str(tmp_path / "sinks"))
     batch = C.flag_resends(read_table(spark, small_dir, "sensor_messages"))
