@@ -70,6 +70,11 @@ def test_buckets_of_the_duplicate_memory_spread_over_tasks(spark, tasks):
     assert buckets.groupBy("task").count().agg(F.max("count")).first()[0] <= 1.5 * C.MEMORY_BUCKETS / tasks
 
 
+def test_buckets_of_the_duplicate_memory_stay_small():
+    """A task holds all messages of a bucket at once: of 100 million, no more than some 200,000."""
+    assert 100_000_000 / C.MEMORY_BUCKETS <= 200_000
+
+
 def test_message_fields_are_looked_up_once(spark, small_dir):
     """Looking a field up anew for each of its uses costs more than all other steps together."""
     checked = C.judged(C.flag_resends(read_table(spark, small_dir, "sensor_messages")))
