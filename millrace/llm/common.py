@@ -57,19 +57,36 @@ def unpacked(rows: DataFrame, columns: list[str], *used: str) -> DataFrame:
     return rows.select(*(F.col(c) if c in used else F.col("rest").getField(f"c{places[c]}").alias(c) for c in columns))
 
 
-class WordHashes(dict):
-    """64-bit hash of each word seen, remembered for up to ``limit`` words."""
+class Remembered(dict):
+    """What ``look_up`` says of each word asked for.
 
-    def __init__(self, limit: int = 500_000) -> None:
+    Only words asked for lately are remembered, at most twice ``LIMIT``. Most distinct words of a corpus
+    stand in it once, so keeping more of them costs memory in every task and saves little time.
+    """
+
+    LIMIT = 50_000
+
+    def __init__(self) -> None:
         super().__init__()
-        self.limit = limit
+        self.older = {}
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
+    def __missing__(self, word):
+        if len(self) >= self.LIMIT:
+            self.older = dict(self)
             self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = self[word] = self.older[word] if word in self.older else self.look_up(word)
         return value
 
+    def look_up(self, word):
+        raise NotImplementedError
+
+
+class WordHashes(Remembered):
+    """64-bit hash of each word."""
+
+    def look_up(self, word: bytes) -> int:
+        return xxhash.xxh64_intdigest(word)
+
 
 def shingle_hashes(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct 63-bit hashes of the text's word shingles.
@@ -132,7 +149,12 @@ def local_roots(linked: np.ndarray, names: np.ndarray) -> np.ndarray:
     return names[roots]
 
 
-def shared_counts(rows: list[np.ndarray], width: int = 4096) -> np.ndarray:
+def by_rows(test, n: int, step: int = 128) -> np.ndarray:
+    """The boolean matrix of ``n`` rows whose stretches ``test`` gives for a slice; only one is worked on at a time."""
+    return np.concatenate([test(slice(low, low + step)) for low in range(0, n, step)])
+
+
+def shared_counts(rows: list[np.ndarray], width: int = 1024) -> np.ndarray:
     """Matrix of the number of values that each two of the sorted, distinct arrays share."""
     n = len(rows)
     owner = np.repeat(np.arange(n), [len(r) for r in rows])

@@ -20,7 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from millrace.llm.common import (WordHashes, connected_components, local_roots, packed, read_table,
+from millrace.llm.common import (WordHashes, by_rows, connected_components, local_roots, packed, read_table,
                                  shared_counts, shingle_hashes, small_side, unpacked, written)
 
 SHINGLE = 5
@@ -106,9 +106,11 @@ def candidate_links(keys: DataFrame, distinct: DataFrame, similarity: float) ->
         rows = rows.drop_duplicates("doc_id")
         kept = [np.unique(x) for x in rows["sketch"]]
         sizes = np.array([len(x) for x in kept])
-        need = np.minimum(least_shared(similarity), np.floor(np.maximum.outer(sizes, sizes) * similarity))
+        shared = shared_counts(kept)
+        need = lambda part: np.minimum(least_shared(similarity), np.floor(np.maximum.outer(sizes[part], sizes) * similarity))
+        linked = by_rows(lambda part: shared[part] >= need(part), len(sizes))
         ids = rows["doc_id"].to_numpy()
-        return pd.DataFrame({"a": local_roots(shared_counts(kept) >= need, ids), "b": ids}).query("a != b")
+        return pd.DataFrame({"a": local_roots(linked, ids), "b": ids}).query("a != b")
 
     long_lists = (keys.join(lists.where(F.col("members") > SHORT_LIST), "value")
                   .withColumn("blocks", F.ceil(F.col("members") / BLOCK_ROWS)))
@@ -169,8 +171,10 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, distinct: DataFrame, sim
         hashes = WordHashes()
         sets = [shingle_hashes(x, SHINGLE, hashes) for x in rows["text"]]
         sizes = np.array([len(x) for x in sets])
-        shared = shared_counts(sets).astype(np.int64)
-        linked = 100 * shared >= percent * (np.add.outer(sizes, sizes) - shared)
+        shared = shared_counts(sets)
+        # Similar sets share at least ``percent`` of the union, so of both sizes together less what is shared.
+        linked = by_rows(lambda part: (100 + percent) * shared[part].astype(np.int64)
+                         >= percent * np.add.outer(sizes[part], sizes), len(sizes))
         ids = rows["doc_id"].to_numpy()
         return pd.DataFrame({"a": local_roots(linked, ids), "b": ids}).query("a != b")
 

@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from millrace.llm.common import packed, read_table, unpacked, written
+from millrace.llm.common import Remembered, packed, read_table, unpacked, written
 
 #: Labelled documents that the terms and the model are learned from, at most.
 TRAINING_ROWS = 20_000
@@ -34,28 +34,25 @@ REPORTING = frozenset("said says called quoted word dit appelle mot sagte nannte
 FEATURES = ("abuse", "misspelled", "quoted", "share", "distinct")
 
 
-class Lexicon(dict):
-    """What each word seen is: ``(term, edits)`` or None. Looks new words up in a trie of terms.
+class Lexicon(Remembered):
+    """What each word is: ``(term, edits)`` or None. Looks new words up in a trie of terms.
 
     A term that ends in ``*`` is a stem and matches every word that begins with it.
     """
 
     END, STEM, TERM = "", "*", "term"
 
-    def __init__(self, terms: list[str], limit: int = 500_000) -> None:
+    def __init__(self, terms: list[str]) -> None:
         super().__init__()
-        self.limit, self.trie = limit, {}
+        self.trie = {}
         for term in terms:
             node = self.trie
             for letter in term.removesuffix(self.STEM):
                 node = node.setdefault(letter, {})
             node[self.STEM if term.endswith(self.STEM) else self.END] = {self.TERM: term}
 
-    def __missing__(self, word: str) -> tuple[str, int] | None:
-        if len(self) >= self.limit:
-            self.clear()
-        found = self[word] = self._exact(word) or (self._near(word) if len(word) >= EDIT_LENGTH else None)
-        return found
+    def look_up(self, word: str) -> tuple[str, int] | None:
+        return self._exact(word) or (self._near(word) if len(word) >= EDIT_LENGTH else None)
 
     def _exact(self, word: str) -> tuple[str, int] | None:
         node = self.trie

@@ -13,10 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from millrace.llm import (decontamination, mixing, near_duplicates, personal_data, preferences, sharding, top_k,
                           toxicity, training_order, warc)
+from millrace.llm.common import WordHashes
 
 DOCS = "doc_id long, text string, source string, score string"
 
@@ -188,6 +190,15 @@ def test_terms_within_one_edit_and_quotation():
     assert toxicity.features(None, lexicon) == [0.0] * len(toxicity.FEATURES)
 
 
+def test_tasks_remember_a_bounded_number_of_words():
+    hashes, lexicon = WordHashes(), toxicity.Lexicon(["villain"])
+    for i in range(250_000):
+        assert hashes[b"w%d" % i] == xxhash.xxh64_intdigest(b"w%d" % i)
+        assert lexicon[f"w{i}"] is None and lexicon["villain"] == ("villain", 0)
+    assert len(hashes) + len(hashes.older) <= 100_000
+    assert len(lexicon) + len(lexicon.older) <= 100_000
+
+
 def test_toxicity_is_learned_from_labels(spark, words):
     """The abusive words are made up for the test."""
     rows = [(i, " ".join(words(20) + ["grumblesnout"] * (i % 4 == 0)), "a", "kept") for i in range(400)] + odd_rows()
