@@ -1,66 +1,68 @@
-"""Approximate nearest neighbours by largest inner product, over a graph built by NN-descent.
+"""Approximate nearest neighbours by largest inner product, over graphs built by NN-descent.
 
-Every vector first finds neighbours among those beside it in a few rough orders. Then it looks, round
-by round, at the neighbours of its new neighbours, which a join brings to it, and keeps the best, until
-few lists change. A query takes the same steps over the finished graph, greedily: it starts at a
-few sampled vectors and follows the links of the best found so far until none of them is new.
+The vectors are dealt evenly to a fixed number of parts, and each part has a graph of its own. In it every
+vector first finds neighbours among those beside it in a few rough orders. Then it looks, round by round, at
+the neighbours of its new neighbours and keeps the best, until few lists change. A query searches the graph
+of every part greedily: it starts at some vectors of the part and follows the links of the best found so
+far until none of them is new. The best of all parts are its neighbours.
 
-Vectors that look for neighbours travel in blocks, so that what several of them ask for is sent once.
+So a vector travels once to its part and a query once to each part, however many vectors there are.
 """
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from millrace.llm.common import read_table, written, written_tidily
 
-#: Neighbours kept per vector, the best that are linked to, and links back from others.
+#: Parts with a graph of their own. Only where these would hold more vectors than one task should, there are more.
+PARTS, PART_SIZE = 32, 250_000
+#: Neighbours kept per vector while a graph is built, the best that are linked to, and links back from others.
 LIST, LINKS, BACK = 32, 20, 10
 #: Vectors compared with each other in a rough order, and the number of orders.
 NEIGHBOURHOOD, ORDERS = 4096, 3
-#: Queries that look for neighbours together; vectors do so by neighbourhood. A task takes some at a time.
-QUERY_BLOCK, AT_A_TIME = 512, 512
+#: Queries that a task searches for together, and vectors of a part that look for neighbours together.
+QUERY_BLOCK, AT_A_TIME = 128, 512
 #: New neighbours of a vector whose own neighbours it looks at in one round.
 FOLLOWED = 8
-#: The graph is done when a round changes a smaller share of the lists' entries, or after so many rounds.
+#: A graph is done when a round changes a smaller share of the lists' entries, or after so many rounds.
 SETTLED, ROUNDS = 0.05, 12
-#: Best candidates that a query keeps while it searches.
-BEAM = 240
-#: Sampled vectors at which every search starts.
-ENTRIES = 2048
-STATE = "id long, block long, vector binary, found array<long>, scores array<float>, pending array<long>, entered int, asked array<long>"
+#: Best candidates that a query keeps while it searches a part.
+BEAM = 80
+#: Vectors of a part at which every search starts.
+ENTRIES = 256
 
 
-def none(kind: str = "long") -> Column:
-    return F.array().cast(f"array<{kind}>")
+def as_matrix(column, width: int) -> np.ndarray:
+    """Vectors stored as half-precision bytes, in single precision."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, width).astype(np.float32)
 
 
-def as_matrix(column, width: int) -> np.ndarray:
-    """Vectors stored as half-precision bytes."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, width)
+def lists(values: np.ndarray, kept: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """A column of lists: the ``kept`` entries of each row of a matrix."""
+    ends = np.concatenate([[0], np.cumsum(kept.sum(axis=1))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[kept], kind))
 
 
-def flat(column) -> tuple[np.ndarray, np.ndarray]:
-    """The row number and the value of every entry of a column of lists."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.value_parent_indices().to_numpy(), column.flatten().to_numpy()
+def chosen(places: np.ndarray, *matrices: np.ndarray) -> list[np.ndarray]:
+    """The entries of each matrix at each row's ``places``."""
+    return [np.take_along_axis(matrix, places, axis=1) for matrix in matrices]
 
 
-def lists(owner: np.ndarray, values: np.ndarray, rows: int, kind: pa.DataType) -> pa.Array:
-    """The reverse of ``flat``, for entries in order of their row."""
-    ends = np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, kind))
+def largest(scores: np.ndarray, keep: int) -> np.ndarray:
+    """Places of the ``keep`` largest entries of each row, in no order."""
+    return np.argpartition(-scores, keep - 1, axis=1)[:, :keep] if keep < scores.shape[1] else np.argsort(-scores, axis=1)
 
 
-def ranked(owner: np.ndarray, scores: np.ndarray, keep: int) -> np.ndarray:
-    """Positions of the ``keep`` best entries of each row, best first."""
-    order = np.lexsort((-scores, owner))
-    sorted_owner = owner[order]
-    return order[np.arange(len(order)) - np.searchsorted(sorted_owner, sorted_owner) < keep]
+def best(found: np.ndarray, scores: np.ndarray, keep: int) -> list[np.ndarray]:
+    """The ``keep`` best different nodes of each row and their scores, best first."""
+    found, scores = chosen(np.argsort(found, axis=1), found, scores)
+    scores[:, 1:][found[:, 1:] == found[:, :-1]] = -np.inf
+    found, scores = chosen(largest(scores, keep), found, scores)
+    return chosen(np.argsort(-scores, axis=1), found, scores)
 
 
 def prepared(vectors: DataFrame, longest: float | None) -> DataFrame:
@@ -96,173 +98,147 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
             .withColumn(name, F.col("start") + F.col("place").bitwiseAND(2**33 - 1)).drop("part", "start", "place"))
 
 
-def in_order(rows: DataFrame, order: list[str], block: int) -> DataFrame:
-    """``rows`` with ``block``: the number of the stretch of ``block`` rows in ``order`` that holds the row."""
-    ranged = rows.drop("block").repartitionByRange(*order).sortWithinPartitions(*order)
-    return numbered(ranged, "block").withColumn("block", F.floor(F.col("block") / block))
-
-
-def beside(nodes: DataFrame, sample: np.ndarray, seed: int) -> DataFrame:
-    """Update every node's list with the best of its neighbourhood in one rough order.
+def beside(vectors: np.ndarray, random: np.random.Generator, neighbourhood: int, at_a_time: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every vector's nearest others of its neighbourhood in one rough order, and their scores.
 
-    The order compares on which sides of random planes through the middle of ``sample`` vectors lie.
+    The order compares on which sides of random planes through the middle of the vectors lie.
     """
-    width = sample.shape[1]
-    planes = np.random.default_rng(seed).standard_normal((width, 24)).astype(np.float32)
-    cuts = np.median(sample @ planes, axis=0)
-
-    def sides(batches):
-        for batch in batches:
-            bits = as_matrix(batch.column("vector"), width).astype(np.float32) @ planes > cuts
-            yield batch.append_column("sides", pa.array(bits @ (1 << np.arange(24, dtype=np.int64)[::-1])))
-
-    def compare(table: pa.Table) -> pa.Table:
-        vectors, ids = as_matrix(table["vector"], width).astype(np.float32), table["id"].to_numpy()
-        size, near, best = min(LIST, len(ids) - 1), [], []
-        for low in range(0, len(ids) if size else 0, AT_A_TIME):
-            scores = vectors[low:low + AT_A_TIME] @ vectors.T
-            scores[np.arange(len(scores)), np.arange(low, low + len(scores))] = -np.inf
-            near.append(np.argpartition(scores, -size, axis=1)[:, -size:].ravel())
-            best.append(scores[np.repeat(np.arange(len(scores)), size), near[-1]])
-        near, best = np.concatenate([*near, np.empty(0, int)]), np.concatenate([*best, np.empty(0, np.float32)])
-        return updated(table, np.repeat(np.arange(len(ids)), size), ids[near], best)
-
-    def updated(table, owner, ids, scores):
-        old_owner, old = flat(table["found"])
-        owner, ids = np.concatenate([old_owner, owner]), np.concatenate([old, ids])
-        scores = np.concatenate([flat(table["scores"])[1], scores])
-        order = np.lexsort((ids, owner))
-        again = np.zeros(len(order), bool)
-        again[1:] = (np.diff(owner[order]) == 0) & (np.diff(ids[order]) == 0)
-        owner, ids, scores = (x[order][~again] for x in (owner, ids, scores))
-        top = ranked(owner, scores, LIST)
-        n = table.num_rows
-        return pa.table({"block": table["block"], "id": table["id"], "vector": table["vector"],
-                         "found": lists(owner[top], ids[top], n, pa.int64()),
-                         "scores": lists(owner[top], scores[top], n, pa.float32())})
-
-    kind = "id long, vector binary, found array<long>, scores array<float>"
-    placed = in_order(nodes.select("id", "vector", "found", "scores").mapInArrow(sides, kind + ", sides long"), ["sides", "id"], NEIGHBOURHOOD)
-    return written_tidily(placed.groupBy("block").applyInArrow(compare, "block long, " + kind), "beside")
-
-
-def linked(nodes: DataFrame) -> DataFrame:
-    """``id``, ``vector`` and ``links``: the best neighbours, and the nearest of those that a node is a best neighbour to."""
-    forth = F.slice("found", 1, LINKS)
-    best = F.arrays_zip(F.slice("found", 1, BACK).alias("id"), F.slice("scores", 1, BACK).alias("score"))
-    pairs = nodes.select(F.col("id").alias("back"), F.explode(best).alias("to"))
-    nearest = Window.partitionBy("id").orderBy(F.desc("score"), "back")
-    back = (pairs.select("to.id", "to.score", "back").withColumn("rank", F.row_number().over(nearest))
-            .where(F.col("rank") <= BACK).groupBy("id").agg(F.collect_list("back").alias("back")))
-    return nodes.select("id", "vector", forth.alias("forth")).join(back, "id", "left").select(
-        "id", "vector", F.array_union("forth", F.coalesce("back", none())).alias("links"))
-
-
-def looked(seekers: DataFrame, graph: DataFrame, width: int, keep: int, followed: int, nodes: bool) -> DataFrame:
-    """Let every seeker look at its ``pending`` nodes, keep the best found, and note where to look next.
-
-    That is at the links of the nodes that entered its list, of the ``followed`` best places. Where the
-    seekers are ``nodes`` of the graph, they pass over themselves.
+    sides = vectors @ random.standard_normal((vectors.shape[1], 24)).astype(np.float32)
+    order = np.argsort((sides > np.median(sides, axis=0)) @ (1 << np.arange(24)), kind="stable")
+    groups = np.array_split(order, -(-len(order) // neighbourhood))
+    size = min(LIST, len(groups[-1]) - 1)
+    found, scores = np.empty((len(order), size), np.int32), np.empty((len(order), size), np.float32)
+    for group in groups if size else []:
+        for low in range(0, len(group), at_a_time):
+            rows = group[low:low + at_a_time]
+            products = vectors[rows] @ vectors[group].T
+            products[np.arange(len(rows)), np.arange(low, low + len(rows))] = -np.inf
+            near = largest(products, size)[:, :size]
+            found[rows], scores[rows] = group[near], chosen(near, products)[0]
+    return found, scores
+
+
+def linked(found: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Links of every node: its best neighbours, and the nearest of those that it is a best neighbour to.
+
+    Where there are fewer, the node itself fills the row.
     """
-    def look(table: pa.Table, fetched: pa.Table) -> pa.Table:
-        fetched = fetched.sort_by("id")
-        ids, vectors, links = fetched["id"].to_numpy(), as_matrix(fetched["vector"], width), flat(fetched["links"])
-        starts = np.searchsorted(links[0], np.arange(len(ids) + 1))
-        parts = [look_at(table.slice(low, AT_A_TIME), ids, vectors, links[1], starts)
-                 for low in range(0, table.num_rows, AT_A_TIME)]
-        table = pa.concat_tables(parts)
-        # The first row that has pending nodes asks for all rows of the block.
-        owner, pending = flat(table["pending"])
-        asked = np.unique(pending)
-        return table.append_column("asked", lists(np.resize(owner[:1], len(asked)), asked, table.num_rows, pa.int64()))
-
-    def look_at(table, ids, vectors, links, starts):
-        n, queries = table.num_rows, as_matrix(table["vector"], width).astype(np.float32)
-        (owner, pending), (old_owner, old), old_scores = flat(table["pending"]), flat(table["found"]), flat(table["scores"])[1]
-        place = np.searchsorted(ids, pending)
-        scores = np.concatenate([np.einsum("ij,ij->i", queries[owner[i:i + 2**14]], vectors[place[i:i + 2**14]].astype(np.float32))
-                                 for i in range(0, len(owner), 2**14)] or [np.empty(0, np.float32)])
-        ends = np.searchsorted(old_owner, np.arange(n), side="right")
-        full = ends - np.searchsorted(old_owner, np.arange(n)) == keep
-        worst = np.full(n, -np.inf, np.float32)
-        worst[full] = old_scores[ends[full] - 1]
-        better = np.flatnonzero(scores > worst[owner])
-        all_owner, found = np.concatenate([old_owner, owner[better]]), np.concatenate([old, pending[better]])
-        scores = np.concatenate([old_scores, scores[better]])
-        top = ranked(all_owner, scores, keep)
-        rank = np.arange(len(top)) - np.searchsorted(all_owner[top], all_owner[top])
-        new = top >= len(old)
-        entered = top[new & (rank < followed)]
-        at = place[better[entered - len(old)]]
-        sizes = starts[at + 1] - starts[at]
-        inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        # A seeker's number and a node's share one whole number, so that sorting finds repeated pairs.
-        pair = lambda owners, nodes: owners.astype(np.int64) << 48 | nodes
-        wanted = np.unique(pair(np.repeat(all_owner[entered], sizes), links[np.repeat(starts[at], sizes) + inside]))
-        own = pair(np.arange(n), table["id"].to_numpy()) if nodes else np.empty(0, np.int64)
-        known = np.sort(np.concatenate([pair(owner, pending), pair(old_owner, old), own]))
-        wanted = wanted[known[np.minimum(np.searchsorted(known, wanted), len(known) - 1)] != wanted] if len(known) else wanted
-        return pa.table({"id": table["id"], "block": table["block"], "vector": table["vector"],
-                         "found": lists(all_owner[top], found[top], n, pa.int64()),
-                         "scores": lists(all_owner[top], scores[top], n, pa.float32()),
-                         "pending": lists(wanted >> 48, wanted & 2**48 - 1, n, pa.int64()),
-                         "entered": pa.array(np.bincount(all_owner[top[new]], minlength=n), pa.int32())})
-
-    asked = seekers.select(F.col("block").alias("place"), F.explode("asked").alias("id")).distinct()
-    fetched = asked.join(graph, "id").select("place", "id", "vector", "links")
-    return written_tidily(seekers.drop("asked").groupBy("block").cogroup(fetched.groupBy("place")).applyInArrow(look, STATE), "looked")
-
-
-def sampled(nodes: DataFrame, n: int, seed: int) -> list:
-    """About ``ENTRIES`` rows chosen by a hash of their id, and never none."""
-    chosen = nodes.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(max(1, n // ENTRIES))) == 0)
-    return chosen.limit(4 * ENTRIES).collect() or nodes.limit(1).collect()
+    links = np.repeat(np.arange(len(found), dtype=np.int32)[:, None], LINKS + BACK, axis=1)
+    links[:, :min(LINKS, found.shape[1])] = found[:, :LINKS]
+    to, back = found[:, :BACK].ravel(), np.repeat(np.arange(len(found)), min(BACK, found.shape[1]))
+    order = np.lexsort((-scores[:, :BACK].ravel(), to))
+    to, back = to[order], back[order]
+    rank = np.arange(len(to)) - np.searchsorted(to, to)
+    links[to[rank < BACK], LINKS + rank[rank < BACK]] = back[rank < BACK]
+    return links
+
+
+def descended(vectors: np.ndarray, seed: int, neighbourhood: int, at_a_time: int) -> np.ndarray:
+    """The links of every one of a part's ``vectors``."""
+    random = np.random.default_rng(seed)
+    found, scores = best(*beside(vectors, random, neighbourhood, at_a_time), LIST)
+    if len(vectors) <= neighbourhood:  # all were compared with all
+        return linked(found, scores)
+    for _ in range(ORDERS - 1):
+        more = beside(vectors, random, neighbourhood, at_a_time)
+        found, scores = best(np.hstack([found, more[0]]), np.hstack([scores, more[1]]), LIST)
+    new = np.ones(found.shape, bool)
+    for _ in range(ROUNDS):
+        links = linked(found, scores)
+        for low in range(0, len(vectors), at_a_time):
+            rows = slice(low, low + at_a_time)
+            old, followed = found[rows].copy(), np.argsort(~new[rows], axis=1, kind="stable")[:, :FOLLOWED]
+            asked = links[chosen(followed, old)[0]].reshape(len(old), -1)
+            products = (vectors[asked] @ vectors[rows][:, :, None])[:, :, 0]
+            products[asked == np.arange(low, low + len(asked))[:, None]] = -np.inf
+            found[rows], scores[rows] = best(np.hstack([old, asked]), np.hstack([scores[rows], products]), old.shape[1])
+            new[rows] = (found[rows][:, :, None] != old[:, None]).all(axis=2)
+        if new.sum() <= SETTLED * new.size:
+            break
+    return linked(found, scores)
+
+
+def searched(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, keep: int) -> list[np.ndarray]:
+    """The ``keep`` best nodes that each query finds in a part, and their scores, best first; -inf where there are fewer."""
+    n, size = len(queries), len(vectors)
+    entries = np.arange(0, size, max(1, -(-size // ENTRIES)))
+    seen = np.zeros((n, size), bool)
+    seen[:, entries] = True
+    seen = seen.ravel()
+    found, scores = np.repeat(entries[None], n, axis=0), queries @ vectors[entries].T
+    new = np.ones(found.shape, bool)
+    while True:
+        found, scores, new = chosen(largest(scores, keep), found, scores, new)
+        owner, place = np.nonzero(new & (scores > -np.inf))
+        # A query's number and a node's share one whole number, so that sorting finds repeated pairs.
+        asked = (owner[:, None] * size + links[found[owner, place]]).ravel()
+        asked = np.sort(asked[~seen[asked]])
+        asked = asked[np.diff(asked, prepend=-1) > 0]
+        if not len(asked):
+            return chosen(np.argsort(-scores, axis=1), found, scores)
+        seen[asked] = True
+        owner, node = np.divmod(asked, size)
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        more, products = np.zeros((n, place.max() + 1), np.int64), np.full((n, place.max() + 1), -np.inf, np.float32)
+        more[owner, place] = node
+        for low in range(0, len(owner), 2**14):
+            some = slice(low, low + 2**14)
+            products[owner[some], place[some]] = np.einsum("ij,ij->i", queries[owner[some]], vectors[node[some]])
+        found, scores = np.hstack([found, more]), np.hstack([scores, products])
+        new = np.hstack([np.zeros_like(new), np.ones(more.shape, bool)])
 
 
 def neighbour_graph(nodes: DataFrame, width: int, seed: int = 7) -> DataFrame:
-    """``id``, ``vector`` and ``links`` of every row of ``nodes``, whose vectors have ``width`` components."""
-    n = nodes.count()
-    sample = as_matrix(pa.array([row["vector"] for row in sampled(nodes, n, seed)]), width).astype(np.float32)
-    nodes = nodes.select("id", "vector", none().alias("found"), none("float").alias("scores"))
-    for order in range(ORDERS):
-        nodes = beside(nodes, sample, seed + order)
-    graph = written_tidily(linked(nodes), "graph")
-    seekers = nodes.select("id", "block", "vector",
-                           *(F.slice(x, FOLLOWED + 1, LIST).alias(x) for x in ("found", "scores")),
-                           *(F.slice("found", 1, FOLLOWED).alias(x) for x in ("pending", "asked")))
-    for turn in range(ROUNDS):
-        seekers = looked(seekers, graph, width, LIST, FOLLOWED, True)
-        graph = written_tidily(linked(seekers), "graph")
-        if turn and seekers.agg(F.sum("entered")).first()[0] <= SETTLED * LIST * n:
-            break
-    return graph
+    """``part``, ``id``, ``vector`` and ``links`` of every row of ``nodes``, whose vectors have ``width`` components.
 
+    The ids are numbers without large gaps, such as those of ``numbered``, and deal the rows evenly to the parts.
+    """
+    parts = max(PARTS, -(-nodes.count() // PART_SIZE))
 
-def greedy_search(graph: DataFrame, queries: DataFrame, width: int, most: int, seed: int = 7) -> DataFrame:
-    """``id`` of every query (``id``, ``vector``) and ``found``: at least ``most`` near nodes, if there are so many.
+    def run(batches):
+        part = pa.Table.from_batches(batches, schema).sort_by("id")
+        if part.num_rows:
+            ids = part["id"].to_numpy()
+            links = ids[descended(as_matrix(part["vector"], width), seed, NEIGHBOURHOOD, AT_A_TIME)]
+            yield from part.append_column("links", lists(links, np.ones(links.shape, bool), pa.int64())).to_batches(10_000)
 
-    The vectors at which all searches start are sampled by a hash, and no more than a few thousand.
-    """
-    rows = sampled(graph, graph.count(), seed)
-    entries, names = as_matrix(pa.array([row["vector"] for row in rows]), width).astype(np.float32), np.array([row["id"] for row in rows])
-    first = min(len(names), max(LIST, most))
+    schema = pa.schema([("part", pa.int32()), ("id", pa.int64()), ("vector", pa.binary())])
+    dealt = nodes.select((F.col("id") % parts).cast("int").alias("part"), "id", "vector").repartitionById(parts, "part")
+    return written_tidily(dealt.mapInArrow(run, "part int, id long, vector binary, links array<long>"), "graph")
 
-    def start(batches):
+
+def greedy_search(graph: DataFrame, queries: DataFrame, width: int, most: int) -> DataFrame:
+    """``id`` of every query (``id``, ``vector``) and ``found``: the ``most`` nearest nodes found, if there are so many."""
+    parts = graph.agg(F.max("part")).first()[0] + 1
+
+    def run(batches):
+        # The nodes of the part come first, in order of their ids, and then the queries.
+        nodes, ids = [], None
         for batch in batches:
-            scores = as_matrix(batch.column("vector"), width).astype(np.float32) @ entries.T
-            near = np.argpartition(-scores, first - 1, axis=1)[:, :first]
-            yield batch.append_column("pending", lists(np.repeat(np.arange(len(near)), first), names[near.ravel()], len(near), pa.int64()))
-
-    seekers = queries.mapInArrow(start, "id long, vector binary, pending array<long>")
-    seekers = in_order(seekers, ["pending", "id"], QUERY_BLOCK).select(
-        "id", "block", "vector", none().alias("found"), none("float").alias("scores"), "pending", F.col("pending").alias("asked"))
-    done = []
-    while True:
-        seekers = looked(seekers, graph, width, max(BEAM, 2 * most), max(BEAM, 2 * most), False)
-        done.append(seekers.where("size(pending) = 0").select("id", F.slice("found", 1, most).alias("found")))
-        seekers = seekers.where("size(pending) > 0")
-        if seekers.isEmpty():
-            return functools.reduce(DataFrame.union, done)
+            is_node = batch.column("links").is_valid()
+            asked = batch.filter(pc.invert(is_node))
+            if ids is None:
+                nodes.append(batch.filter(is_node))
+                if asked.num_rows:
+                    part = pa.Table.from_batches(nodes)
+                    ids, vectors = part["id"].to_numpy(), as_matrix(part["vector"], width)
+                    links = np.searchsorted(ids, pc.list_flatten(part["links"]).to_numpy()).astype(np.int32).reshape(len(ids), LINKS + BACK)
+                    nodes = part = None
+            for low in range(0, asked.num_rows, QUERY_BLOCK):
+                some = asked.slice(low, QUERY_BLOCK)
+                found, scores = searched(vectors, links, as_matrix(some.column("vector"), width), max(BEAM, most))
+                kept = (scores > -np.inf) & (np.arange(scores.shape[1]) < most)
+                yield pa.RecordBatch.from_arrays([some.column("id"), lists(ids[found], kept, pa.int64()), lists(-scores, kept, pa.float32())],
+                                                 names=["id", "found", "far"])
+
+    everywhere = queries.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "id", "vector", F.lit(None).alias("links"))
+    dealt = (graph.select("part", "id", "vector", "links").union(everywhere).repartitionById(parts, "part")
+             .sortWithinPartitions(F.col("links").isNull(), "id"))
+    near = dealt.mapInArrow(run, "id long, found array<long>, far array<float>").groupBy("id").agg(
+        F.collect_list(F.struct("found", "far")).alias("parts"))
+    pairs = F.flatten(F.transform("parts", lambda part: F.zip_with(
+        part["far"], part["found"], lambda far, node: F.struct(far.alias("far"), node.alias("node")))))
+    return written_tidily(near.select("id", F.slice(F.sort_array(pairs), 1, most)["node"].alias("found")), "found")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:

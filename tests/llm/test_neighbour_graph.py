@@ -55,3 +55,44 @@ def test_few_or_no_vectors(spark):
     assert neighbour_graph.nearest_neighbours(one, one, 20).collect() == []
     none = three.where("vec_id = 9")
     assert neighbour_graph.nearest_neighbours(none, three, 20).collect() == []
+
+
+def test_rows_brought_together_grow_with_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "NEIGHBOURHOOD", 64)
+    monkeypatch.setattr(neighbour_graph, "QUERY_BLOCK", 16)
+    frame, made = type(spark.range(1)), []
+    join, map_in_arrow = frame.join, frame.mapInArrow
+
+    def counted_join(self, *args, **kwargs):
+        joined = join(self, *args, **kwargs)
+        made.append(joined.count())
+        return joined
+
+    def counted_map(self, *args, **kwargs):
+        made.append(self.count())
+        return map_in_arrow(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "join", counted_join)
+    monkeypatch.setattr(frame, "mapInArrow", counted_map)
+    totals = []
+    for n in (400, 1600):
+        values = np.random.default_rng(5).standard_normal((n, 16))
+        table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(values)], "vec_id long, vector array<double>")
+        neighbour_graph.nearest_neighbours(table, table.where("vec_id % 20 = 0"), 5)
+        totals.append(sum(made))
+        made.clear()
+    assert totals[1] <= 4.4 * totals[0]
+
+
+def test_graph_of_several_neighbourhoods_links_near_vectors():
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((20, 12))[rng.integers(0, 20, 2000)] + rng.standard_normal((2000, 12)) * 0.5
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    links = neighbour_graph.descended(vectors, 7, 256, 100)
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    nearest = np.argsort(-products, axis=1)[:, :10]
+    assert np.mean([np.isin(near, to).mean() for near, to in zip(nearest, links)]) >= 0.95
+    found, scores = neighbour_graph.searched(vectors, links, vectors[:100], 40)
+    assert (np.diff(scores, axis=1) <= 0).all() and (found[:, 0] == np.arange(100)).all()
+    assert np.mean([np.isin(near, to).mean() for near, to in zip(nearest[:100], found)]) >= 0.95
